@@ -53,3 +53,42 @@ def test_exact_quantiles_interpolate_and_survive_hot_values(spark):
     assert got["y"] == (None, None, None)
     got = exact_quantiles(df.unionByName(hot), ["x"], [0.5]).first()["q50"]
     assert got == 7.0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_normalize_names_matches_reference(spark, request, which):
+    from kirana.plans import listing_loads
+    data_dir = request.getfixturevalue(which)
+    got = rows_of_spark(listing_loads.normalize_names(spark, data_dir))
+    want = rows_of_duck(duck(data_dir), reference_sql("normalize_names"))
+    assert_same_rows(got, want, f"normalize_names on {which}")
+
+
+def test_ragged_delimited_file(spark, tmp_path):
+    """Made-up export folder with ragged, quoted and excluded files."""
+    from kirana.plans import listing_loads
+    root = tmp_path / "exports"
+    (root / "ex1").mkdir(parents=True)
+    (root / "ex1" / "a b.csv.csv").write_text(
+        'Product_ID\t Title \tprice\n1\t"multi\nline"\t10\n\n2\tshort\n3\tlong\t5\t\n'
+        '4\t"say ""hi"""\tNA\n5\t"a\tb"\t7\n', encoding="utf-8")
+    (root / "ex1" / "Combined_dataset.csv").write_text('title,product_id\nx,9\n"y,z",8\n',
+                                                       encoding="utf-8")
+    (root / "ex1" / "notes.txt").write_text("not data\n", encoding="utf-8")
+    (root / "ex2").mkdir()
+    (root / "ex2" / "b.csv").write_text("price\tproduct_id\tcolour\n3\t6\tred\n", encoding="utf-8")
+    got = listing_loads.folder_listing_load(spark, str(root))
+    rows = sorted(tuple(r) for r in got.collect())
+    # export columns in their usual order first, unknown ones after
+    assert got.columns == ["file_name", "line_no", "source_file", "product_id", "title",
+                           "colour", "price"]
+    assert rows == [
+        ("ex1/a b.csv.csv", 2, "a b", "1", "multi\nline", None, "10"),
+        ("ex1/a b.csv.csv", 5, "a b", "2", "short", None, None),
+        ("ex1/a b.csv.csv", 7, "a b", "4", 'say "hi"', None, None),
+        ("ex1/a b.csv.csv", 8, "a b", "5", "a\tb", None, "7"),
+        ("ex2/b.csv", 2, "b", "6", None, "red", "3"),
+    ]
+    combined = listing_loads.combined_listing_load(spark, str(root))
+    assert sorted(tuple(r) for r in combined.collect()) == [
+        ("ex1/Combined_dataset.csv", 2, "9", "x"), ("ex1/Combined_dataset.csv", 3, "8", "y,z")]
