@@ -54,23 +54,47 @@ def relative_name(file_path, root: str):
     return F.regexp_extract(decoded, re.escape(_path_of(root)) + r"/(.*)$", 1)
 
 
-def numbered_lines(spark: SparkSession, root: str, glob: str = "*",
-                   exclude: str | None = None) -> DataFrame:
-    """(file_name, block, line_no, text) for every line of the matching files.
+def raw_lines(spark: SparkSession, root: str, glob: str = "*",
+              exclude: str | None = None) -> DataFrame:
+    """Lines of the matching files under ``root`` with their split position.
 
-    ``file_name`` is relative to ``root``; ``glob`` matches base names and
-    ``exclude`` drops files whose path contains it. Unreadable files are
-    skipped. Line numbers count from 1 within each file.
+    Unreadable files are skipped. See ``tag_lines`` for the columns.
     """
-    raw = (spark.read.option("lineSep", "\n").option("pathGlobFilter", glob)
-           .option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
-           .text(root)
-           .select(relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("_seq"),
-                   F.col("value").alias("text")))
+    text = (spark.read.option("lineSep", "\n").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
+            .text(root))
+    return tag_lines(text, root, exclude)
+
+
+def tag_lines(text: DataFrame, root: str, exclude: str | None = None) -> DataFrame:
+    """(file_name, block, _seq, text) from a text scan (batch or micro-batch).
+
+    The file path and split start come from the scan's ``_metadata``, or
+    from ``_path`` and ``_block`` columns when a streaming query selected
+    them before its sink. ``_seq`` increases along the lines of each split,
+    which is all the numbering needs; it must be taken directly over the
+    scan.
+    """
+    if "_path" in text.columns:
+        path, block = F.col("_path"), F.col("_block")
+    else:
+        path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    raw = text.select(relative_name(path, root).alias("file_name"),
+                      block.alias("block"),
+                      F.monotonically_increasing_id().alias("_seq"),
+                      F.col("value").alias("text"))
     if exclude:
         raw = raw.where(~F.col("file_name").contains(exclude))
+    return raw
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """(file_name, block, line_no, text) with line numbers from 1 per file.
+
+    Each split's lines are numbered from its first ``_seq``; splits are
+    offset by the line counts of the file's earlier splits (one row per
+    split, so the offsets table stays small).
+    """
     splits = (raw.groupBy("file_name", "block")
               .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
@@ -83,6 +107,16 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*",
                     "text"))
 
 
+def numbered_lines(spark: SparkSession, root: str, glob: str = "*",
+                   exclude: str | None = None) -> DataFrame:
+    """(file_name, block, line_no, text) for every line of the matching files.
+
+    ``file_name`` is relative to ``root``; ``glob`` matches base names and
+    ``exclude`` drops files whose path contains it.
+    """
+    return number_lines(raw_lines(spark, root, glob, exclude))
+
+
 def csv_records(lines: DataFrame, quote: str = '"') -> DataFrame:
     """Join lines into records: (file_name, line_no of the first line, record).
 
@@ -153,14 +187,19 @@ class LoadReport:
 
 def parse_export(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
                  exclude: str | None = None, quote: str = '"') -> tuple[DataFrame, list[str]]:
-    """Data records of every matching file with their header and a length flag.
+    """Data records of every matching file; see ``parse_lines``."""
+    return parse_lines(numbered_lines(spark, root, glob, exclude), sep, quote)
+
+
+def parse_lines(lines: DataFrame, sep: str, quote: str = '"') -> tuple[DataFrame, list[str]]:
+    """Data records of numbered lines with their file's header and a length flag.
 
     Returns (records, names): records has file_name, line_no, ``_fields``,
     ``_header`` (the file's normalised names) and ``_too_long``; names lists
     every header name seen, in first-seen order. Only header-sized
     statistics (the widest header and the distinct names) reach the driver.
     """
-    records = csv_records(numbered_lines(spark, root, glob, exclude), quote)
+    records = csv_records(lines, quote)
     headers = records.where(F.col("line_no") == 1)
     # separators + 1 bounds the field count of a header from above
     widest = (headers.agg(F.max(F.size(F.split("record", re.escape(sep), -1))).alias("n"))
@@ -190,15 +229,24 @@ def load_delimited(spark: SparkSession, root: str, sep: str, glob: str = "*.csv"
     nulls; fields equal to a missing-value token become null.
     """
     body, columns = parse_export(spark, root, sep, glob, exclude, quote)
+    return named_values(body, columns, tokens), columns
+
+
+def named_values(body: DataFrame, columns: list[str],
+                 tokens: list[str] | None = None) -> DataFrame:
+    """(file_name, line_no, one column per name) from parsed records.
+
+    Records longer than their header are left out; a field equal to a
+    missing-value token becomes null.
+    """
     tokens = tokens if tokens is not None else MISSING_TOKENS
 
     def value_of(name):
         pos = F.array_position("_header", F.lit(name))
         return null_if_missing(F.when(pos > 0, F.element_at("_fields", pos.cast("int"))), tokens)
 
-    out = (body.where(~F.col("_too_long"))
-           .select("file_name", "line_no", *[value_of(c).alias(c) for c in columns]))
-    return out, columns
+    return (body.where(~F.col("_too_long"))
+            .select("file_name", "line_no", *[value_of(c).alias(c) for c in columns]))
 
 
 def load_report(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
