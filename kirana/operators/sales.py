@@ -389,3 +389,29 @@ def top_categories_by_units(lines: DataFrame, products: DataFrame) -> DataFrame:
             .groupBy("category")
             .agg(F.sum("_units").cast("bigint").alias("units_sold"))
             .orderBy(F.desc_nulls_last("units_sold"), F.asc_nulls_first("category")))
+
+
+def monthly_active_buyers(orders: DataFrame, rsd: float = 0.01,
+                          exact_below: int = 100) -> DataFrame:
+    """Distinct buyers per calendar month, estimated, and order rows exactly.
+
+    The estimate is a HyperLogLog++ sketch per month (mergeable, so the
+    aggregate stays partial before the shuffle). Months whose estimate is
+    small are recounted exactly: they hold few distinct buyers, so the
+    exact distinct count of those months is cheap, and small counts come
+    out exact instead of approximately right.
+    """
+    month = F.trunc("order_date", "month").cast("date").alias("month_start")
+    dated = orders.where(F.col("order_date").isNotNull()).select(month, "customer_id")
+    sketch = (dated.groupBy("month_start")
+              .agg(F.approx_count_distinct("customer_id", rsd).alias("_approx"),
+                   F.count(F.lit(1)).alias("order_rows")))
+    # 2x margin: with a 1% standard error no month of fewer than
+    # ``exact_below`` buyers is estimated at twice that.
+    small = sketch.where(F.col("_approx") < 2 * exact_below).select("month_start")
+    exact = (dated.join(F.broadcast(small), "month_start", "left_semi")
+             .groupBy("month_start").agg(F.count_distinct("customer_id").alias("_exact")))
+    return (sketch.join(exact, "month_start", "left")
+            .select("month_start",
+                    F.coalesce("_exact", "_approx").cast("bigint").alias("active_buyers"),
+                    "order_rows"))

@@ -144,3 +144,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_categories_by_units(t.order_lines(spark, data_dir),
                                          t.products(spark, data_dir))
+
+
+def approx_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_active_buyers(t.order_headers(spark, data_dir))

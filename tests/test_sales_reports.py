@@ -28,3 +28,22 @@ def test_report_matches_reference(spark, request, which, name):
     got = rows_of_spark(getattr(sales_reports, name)(spark, data_dir))
     want = rows_of_duck(duck(data_dir), reference_sql(name))
     assert_same_rows(got, want, f"{name} on {which}")
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_monthly_active_buyers_close_to_exact(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {r["month_start"]: (r["active_buyers"], r["order_rows"])
+           for r in sales_reports.approx_monthly_active_buyers(spark, data_dir).collect()}
+    exact = duck(data_dir).execute(
+        "SELECT date_trunc('month', order_date)::DATE, COUNT(DISTINCT customer_id), COUNT(*) "
+        "FROM order_headers WHERE order_date IS NOT NULL GROUP BY 1").fetchall()
+    assert len(got) == len(exact)
+    within = 0
+    for month, buyers, rows in exact:
+        approx, got_rows = got[month]
+        assert got_rows == rows
+        if buyers < 100:
+            assert approx == buyers
+        within += abs(approx - buyers) <= 0.05 * buyers
+    assert within >= 0.95 * len(exact)
