@@ -146,19 +146,24 @@ def audit(tables: dict[str, DataFrame], rules: list[TableRules] = STORE_RULES) -
     return out.distinct()
 
 
-def kept_and_rejected(df: DataFrame, rules: TableRules,
-                      parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split the distinct rows of ``df`` into kept rows and rejected rows.
+def checked_rows(df: DataFrame, rules: TableRules,
+                 parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of ``df`` with ``_rules``, the rules each one breaks.
 
     Exact repeated rows collapse to one first; a key that still repeats
     rejects all of its rows. References are checked against ``parents``,
-    which should hold the parents' kept rows.
+    which should hold the parents' kept rows. A row is kept when
+    ``_rules`` is empty.
     """
-    distinct = df.select(*rules.columns).distinct()
-    checked = with_rule_failures(distinct, rules, parents)
-    kept = checked.where(F.size("_rules") == 0).drop("_rules")
-    rejected = checked.where(F.size("_rules") > 0)
-    return kept, rejected
+    return with_rule_failures(df.select(*rules.columns).distinct(), rules, parents)
+
+
+def kept_and_rejected(df: DataFrame, rules: TableRules,
+                      parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split ``checked_rows`` into kept rows and rejected rows with rules."""
+    checked = checked_rows(df, rules, parents)
+    return (checked.where(F.size("_rules") == 0).drop("_rules"),
+            checked.where(F.size("_rules") > 0))
 
 
 def row_counts(tables: dict[str, DataFrame], prefix: str = "rows:") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import normalize_name
-from kirana.sources.delimited import load_delimited, load_report
+from kirana.sources.delimited import named_values, parse_export, report_of
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,9 @@ def source_file_name(file_name):
 
 def combined_listing_load(spark: SparkSession, root: str) -> DataFrame:
     """Records of every combined (comma-separated) export file under ``root``."""
-    df, columns = load_delimited(spark, root, ",", glob=COMBINED_FILE)
-    report = load_report(spark, root, ",", glob=COMBINED_FILE)
+    body, columns = parse_export(spark, root, ",", glob=COMBINED_FILE)
+    df = named_values(body, columns)
+    report = report_of(body, columns)
     log.info("combined listing files: %d files, %d rows, %d columns, %d malformed lines dropped",
              report.files, report.rows, report.columns, report.dropped_records)
     return df.select("file_name", "line_no", *_ordered(columns))
@@ -51,11 +52,11 @@ def folder_listing_load(spark: SparkSession, root: str) -> DataFrame:
     ``source_file`` is the base name without ".csv". Files are stacked by
     column name; a column a file lacks is null.
     """
-    df, columns = load_delimited(spark, root, "\t", glob="*.csv", exclude=COMBINED_FILE)
-    out = df.select("file_name", "line_no",
+    body, columns = parse_export(spark, root, "\t", glob="*.csv", exclude=COMBINED_FILE)
+    out = named_values(body, columns).select("file_name", "line_no",
                     source_file_name(F.col("file_name")).alias("source_file"),
                     *_ordered(columns))
-    report = load_report(spark, root, "\t", glob="*.csv", exclude=COMBINED_FILE)
+    report = report_of(body, columns)
     sources = out.agg(F.count_distinct("source_file").alias("n")).first()["n"]
     log.info("listing folder: %d files merged, %d rows, %d columns, %d distinct source files, "
              "%d malformed lines dropped", report.files, report.rows, report.columns + 1,

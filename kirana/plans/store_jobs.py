@@ -34,9 +34,15 @@ def load_store(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     kept: dict[str, DataFrame] = {}
     counts = []
     for rules in quality.STORE_RULES:
-        keep, reject = quality.kept_and_rejected(raw[rules.name], rules, kept)
-        keep.write.mode("overwrite").parquet(f"{out_dir}/{rules.name}")
-        reject.write.mode("overwrite").parquet(f"{out_dir}/rejected/{rules.name}")
+        # evaluate the rules once: write every distinct row with its broken
+        # rules, then split that table into kept and rejected rows
+        checked = quality.checked_rows(raw[rules.name], rules, kept)
+        checked.write.mode("overwrite").parquet(f"{out_dir}/checked/{rules.name}")
+        checked = spark.read.parquet(f"{out_dir}/checked/{rules.name}")
+        (checked.where(F.size("_rules") == 0).drop("_rules")
+         .write.mode("overwrite").parquet(f"{out_dir}/{rules.name}"))
+        (checked.where(F.size("_rules") > 0)
+         .write.mode("overwrite").parquet(f"{out_dir}/rejected/{rules.name}"))
         kept[rules.name] = spark.read.parquet(f"{out_dir}/{rules.name}")
         rejected = spark.read.parquet(f"{out_dir}/rejected/{rules.name}")
         for kind, df in (("rows_in", raw[rules.name]), ("rows_kept", kept[rules.name]),

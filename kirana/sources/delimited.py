@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import MISSING_TOKENS, normalize_name, null_if_missing
+from kirana.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -199,7 +200,10 @@ def parse_lines(lines: DataFrame, sep: str, quote: str = '"') -> tuple[DataFrame
     every header name seen, in first-seen order. Only header-sized
     statistics (the widest header and the distinct names) reach the driver.
     """
-    records = csv_records(lines, quote)
+    # Records feed three passes (header width, header names, body), so they
+    # are materialised once in the checkpoint folder.
+    ensure_checkpoint_dir(lines.sparkSession)
+    records = csv_records(lines, quote).checkpoint(eager=True)
     headers = records.where(F.col("line_no") == 1)
     # separators + 1 bounds the field count of a header from above
     widest = (headers.agg(F.max(F.size(F.split("record", re.escape(sep), -1))).alias("n"))
@@ -253,6 +257,11 @@ def load_report(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
                 exclude: str | None = None, quote: str = '"') -> LoadReport:
     """Files read, records kept, columns and records dropped as too long."""
     body, columns = parse_export(spark, root, sep, glob, exclude, quote)
+    return report_of(body, columns)
+
+
+def report_of(body: DataFrame, columns: list[str]) -> LoadReport:
+    """Load figures of parsed records (see ``parse_lines``)."""
     row = body.agg(F.count_distinct("file_name").alias("files"),
                    F.count(F.when(~F.col("_too_long"), 1)).alias("rows"),
                    F.count(F.when(F.col("_too_long"), 1)).alias("dropped")).first()
