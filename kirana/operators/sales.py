@@ -101,12 +101,24 @@ def orders_with_customers(orders: DataFrame, buyers: DataFrame) -> DataFrame:
 
 
 def customers_with_orders(buyers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each buyer with each of their orders; buyers without orders keep one row."""
-    return (buyers.select("customer_id", "first_name", "last_name")
-            .join(orders.select("customer_id", "order_id", "order_date", "status"),
-                  "customer_id", "left")
-            .select("customer_id", "first_name", "last_name", "order_id",
-                    "order_date", "status"))
+    """Each buyer with each of their orders; buyers without orders keep one row.
+
+    Written as an inner join plus the buyers that have no order (an anti
+    join against the distinct ordering customers) instead of a left join:
+    adaptive execution can split a skewed key (one account placing a large
+    share of orders) on either side of an inner join, but not on the
+    non-preserved side of an outer join.
+    """
+    names = buyers.select("customer_id", "first_name", "last_name")
+    placed = orders.select("customer_id", "order_id", "order_date", "status")
+    paired = names.join(placed, "customer_id", "inner")
+    ordering = placed.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    lonely = (names.join(ordering, "customer_id", "left_anti")
+              .select("customer_id", "first_name", "last_name",
+                      F.lit(None).cast("bigint").alias("order_id"),
+                      F.lit(None).cast("date").alias("order_date"),
+                      F.lit(None).cast("string").alias("status")))
+    return paired.select(*lonely.columns).unionByName(lonely)
 
 
 def order_line_details(orders: DataFrame, lines: DataFrame,
