@@ -18,8 +18,9 @@ smallest consumption (only batches already accepted) and the largest
 accepted; one that does not fit even in the best case is rejected. The
 earliest undecided batch always sees an exact bracket, so every round
 decides at least one batch, and in practice a handful of rounds decide
-all of them. Each round is a pair of windows partitioned by product and
-by id, and its decisions are written to the work folder, which both cuts
+all of them. Each round is a running sum per product (range-partitioned,
+so a best-selling product is spread over many tasks) and a window per id
+(ids repeat rarely), and its decisions are written to the work folder, which both cuts
 the lineage and lets a restarted run continue from the last round.
 """
 
@@ -30,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.running import running_totals
 from kirana.session import ensure_checkpoint_dir
 
 ACCEPT, REJECT = "accepted", "rejected"
@@ -219,14 +221,14 @@ def _one_round(state: DataFrame, usage: DataFrame, ids: DataFrame) -> DataFrame:
     accepted = F.col("state") == F.lit(ACCEPT)
     open_or_accepted = F.col("state").isNull() | accepted
 
-    by_product = Window.partitionBy("product_id").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    u = usage.join(s, "batch_id")
-    low = F.coalesce(F.sum(F.when(accepted, F.col("units"))).over(by_product), F.lit(0))
-    high = F.coalesce(F.sum(F.when(open_or_accepted, F.col("units"))).over(by_product), F.lit(0))
+    # units taken by earlier batches of the same product: only accepted ones
+    # (best case) and accepted or undecided ones (worst case)
+    u = running_totals(usage.join(s, "batch_id"), ["product_id"], order,
+                       {"_low": F.when(accepted, F.col("units")),
+                        "_high": F.when(open_or_accepted, F.col("units"))})
     stock_rows = (u.select("batch_id", "state",
-                           (F.col("stock_qty") - high - F.col("units") >= 0).alias("_fits_worst"),
-                           (F.col("stock_qty") - low - F.col("units") < 0).alias("_short_best"))
+                           (F.col("stock_qty") - F.col("_high") - F.col("units") >= 0).alias("_fits_worst"),
+                           (F.col("stock_qty") - F.col("_low") - F.col("units") < 0).alias("_short_best"))
                   .where(F.col("state").isNull())
                   .groupBy("batch_id")
                   .agg(F.min(F.col("_fits_worst").cast("int")).alias("_fits"),
