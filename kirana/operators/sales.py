@@ -427,3 +427,23 @@ def monthly_active_buyers(orders: DataFrame, rsd: float = 0.01,
             .select("month_start",
                     F.coalesce("_exact", "_approx").cast("bigint").alias("active_buyers"),
                     "order_rows"))
+
+
+def repeat_buyer_share(orders: DataFrame, status: str = "Delivered") -> DataFrame:
+    """Per month: buyers with a delivered order, those with two or more, and
+    the repeat share in percent.
+
+    Orders are counted per (month, buyer) first -- a partial aggregate, so
+    a buyer with a large share of orders is one row per task -- and then
+    per month.
+    """
+    month = F.trunc("order_date", "month").cast("date").alias("month_start")
+    per_buyer = (orders.where((F.col("status") == F.lit(status))
+                              & F.col("order_date").isNotNull()
+                              & F.col("customer_id").isNotNull())
+                 .groupBy(month, "customer_id").agg(F.count(F.lit(1)).alias("_orders")))
+    return (per_buyer.groupBy("month_start")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"))
+            .withColumn("repeat_share_pct",
+                        F.lit(100.0) * F.col("repeat_buyers") / F.col("buyers")))

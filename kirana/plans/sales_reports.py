@@ -148,3 +148,7 @@ def top_categories_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_active_buyers(t.order_headers(spark, data_dir))
+
+
+def repeat_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.repeat_buyer_share(t.order_headers(spark, data_dir))
