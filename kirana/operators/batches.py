@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.changes import append_rows, decrement_stock
 from kirana.operators.running import running_totals
 from kirana.session import ensure_checkpoint_dir
 
@@ -287,15 +288,9 @@ def apply_accepted(decisions: DataFrame, orders: DataFrame, items: DataFrame,
     new_items = (items.join(ok, "batch_id", "left_semi")
                  .select("item_id", "order_id", "product_id", "quantity", "unit_price",
                          "discount_pct"))
-    taken = (new_items.groupBy("product_id")
-             .agg(F.sum("quantity").cast("bigint").alias("_taken")))
-    lowered = (products.join(taken, "product_id", "left")
-               .withColumn("stock_qty", (F.col("stock_qty") - F.coalesce("_taken", F.lit(0)))
-                           .cast("int"))
-               .drop("_taken"))
-    return (store_orders.select(*new_orders.columns).unionByName(new_orders),
-            store_lines.select(*new_items.columns).unionByName(new_items),
-            lowered)
+    return (append_rows(store_orders.select(*new_orders.columns), new_orders),
+            append_rows(store_lines.select(*new_items.columns), new_items),
+            decrement_stock(products, new_items))
 
 
 def stock_changes(decisions: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -26,7 +26,22 @@ LISTING_KEY_COLUMNS = ["product_id", "title", "rating", "ratings_count",
 IMPUTED_NUMERIC = ["product_id", "discount", "rating", "ratings_count"]
 
 
-# --- projections and filters ------------------------------------------------
+# --- names, projections and filters -----------------------------------------
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Trim and lower-case column names (inner spaces stay).
+
+    Raises ValueError when two columns would get the same name, instead of
+    silently keeping an ambiguous table.
+    """
+    names = [c.strip().lower() for c in df.columns]
+    seen: dict[str, str] = {}
+    for old, new in zip(df.columns, names):
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
+        seen[new] = old
+    return df.toDF(*names)
+
 
 def select_present(df: DataFrame, wanted: list[str], keep_first: str | None = "row_no") -> DataFrame:
     """Keep ``keep_first`` and the wanted columns that exist, in wanted order."""
@@ -112,6 +127,18 @@ def keep_first_by_key(df: DataFrame, key: str = "product_id", order: str = "row_
             .select(*df.columns))
 
 
+def renumber_rows(df: DataFrame, order: str = "row_no", name: str = "position") -> DataFrame:
+    """Add consecutive positions from 0 in ``order``.
+
+    Uses the range-partitioned running count, so no single task numbers the
+    whole table (a window without a partition would).
+    """
+    from kirana.operators.running import running_totals
+    return (running_totals(df.withColumn("_all", F.lit(0)), ["_all"], [order],
+                           {name: F.lit(1)})
+            .drop("_all"))
+
+
 def assign_quantity(key, low: int = 1, high: int = 5, seed: int = 42):
     """Repeatable integer from ``low`` to ``high`` derived from a key.
 

@@ -142,3 +142,33 @@ def profile(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
                     F.col("non_null").cast("bigint"), F.col("nulls").cast("bigint"),
                     "null_pct", "mean", "std", "min", "q1", "median", "q3", "max")
             .orderBy("position"))
+
+
+def list_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """(position, column_name) with positions from 1; schema only."""
+    rows = [(i + 1, c) for i, c in enumerate(_columns(df, exclude))]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string")
+
+
+def column_types(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """(column_name, data_type) as ``DataFrame.dtypes`` names them; schema only."""
+    rows = [(c, t) for c, t in df.dtypes if c not in exclude]
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")
+
+
+def missing_report(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Columns that have nulls: null count and share (half to even, 2 places),
+    most nulls first. One aggregate over the table."""
+    cols = _columns(df, exclude)
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, nulls bigint, null_pct double")
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    long = wide.select("_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
+        for i, c in enumerate(cols)])).alias("_c")).select("_rows", "_c.*")
+    return (long.where(F.col("nulls") > 0)
+            .select("column_name", "nulls",
+                    F.bround(F.lit(100.0) * F.col("nulls") / F.col("_rows"), 2).alias("null_pct"))
+            .orderBy(F.desc("nulls"), F.asc("column_name")))
