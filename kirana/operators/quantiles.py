@@ -52,20 +52,26 @@ _RUNNING_SCHEMA = T.StructType([
 ])
 
 
-def _running_counts(batches):
-    """Running count before each row within one sorted partition."""
-    from pyspark import TaskContext
-    pid = TaskContext.get().partitionId()
-    carried: dict[str, int] = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        starts = pdf.groupby("column_name", sort=False)["cnt"].cumsum() - pdf["cnt"]
-        offsets = pdf["column_name"].map(lambda c: carried.get(c, 0))
-        out = pdf.assign(_pid=pid, _local_before=(starts + offsets).astype("int64"))
-        for name, total in pdf.groupby("column_name", sort=False)["cnt"].sum().items():
-            carried[name] = carried.get(name, 0) + int(total)
-        yield out[["column_name", "value", "cnt", "_pid", "_local_before"]]
+def _running_counts():
+    """Running count before each row within one sorted partition.
+
+    Built as a closure so it is shipped to executors by value and does not
+    need this package installed there.
+    """
+    def run(batches):
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        carried: dict[str, int] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            starts = pdf.groupby("column_name", sort=False)["cnt"].cumsum() - pdf["cnt"]
+            offsets = pdf["column_name"].map(lambda c: carried.get(c, 0))
+            out = pdf.assign(_pid=pid, _local_before=(starts + offsets).astype("int64"))
+            for name, total in pdf.groupby("column_name", sort=False)["cnt"].sum().items():
+                carried[name] = carried.get(name, 0) + int(total)
+            yield out[["column_name", "value", "cnt", "_pid", "_local_before"]]
+    return run
 
 
 def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -82,7 +88,7 @@ def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
     ranged = (counts.repartitionByRange(parts, "column_name", "value")
               .sortWithinPartitions("column_name", "value")
-              .mapInPandas(_running_counts, _RUNNING_SCHEMA))
+              .mapInPandas(_running_counts(), _RUNNING_SCHEMA))
     # ``ranged`` is read twice (totals, then rows), so keep it once.
     ranged = ranged.checkpoint(eager=True)
     totals = ranged.groupBy("column_name", "_pid").agg(F.sum("cnt").alias("_part_total"))

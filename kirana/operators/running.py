@@ -24,6 +24,7 @@ from kirana.session import ensure_checkpoint_dir
 
 
 def _local_running(names: list[str]):
+    """Per-partition running sums; a closure, so executors get it by value."""
     def run(batches):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()

@@ -91,25 +91,33 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_listings(t.listings(spark, data_dir), ORDER)
 
 
-def listing_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the listings, write them as CSV and report what was written.
+def export_clean_listings(listings: DataFrame, base: str):
+    """Clean ``listings``, write them under ``base`` and report.
 
-    The cleaned rows are materialised once as Parquet in the session's
-    work folder; the CSV export, the report and the returned DataFrame all
-    read that copy instead of re-running the cleaning.
+    The cleaned rows are materialised once as Parquet (``base/cleaned``);
+    the CSV export (``base/csv``), the report and the returned DataFrame all
+    read that copy instead of re-running the cleaning. Returns
+    (cleaned rows, cleaning report, export report).
     """
-    listings = t.listings(spark, data_dir)
+    spark = listings.sparkSession
     medians = cleaning.column_medians(
         listings, [c for c in cleaning.IMPUTED_NUMERIC if c in listings.columns])
     report = cleaning.cleaning_report(listings, ORDER, medians)
-    base = work_dir(spark, "listing-clean")
-    cleaning.clean_listings(listings, ORDER, medians).write.parquet(f"{base}/cleaned")
+    cleaning.clean_listings(listings, ORDER, medians).write.mode("overwrite").parquet(
+        f"{base}/cleaned")
     cleaned = spark.read.parquet(f"{base}/cleaned")
     exported = export_csv(cleaned, f"{base}/csv", rows=report.rows_out)
     log.info("listing export: %d rows in, %d exact copies removed, %d repeated "
              "product ids removed; wrote %d rows x %d columns, %d bytes to %s",
              report.rows_in, report.removed_as_copies, report.removed_as_repeated_keys,
              exported.rows, exported.columns, exported.bytes_written, exported.path)
+    return cleaned, report, exported
+
+
+def listing_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the listings, write them as CSV and report what was written."""
+    cleaned, _, _ = export_clean_listings(t.listings(spark, data_dir),
+                                          work_dir(spark, "listing-clean"))
     return cleaned
 
 

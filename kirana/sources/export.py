@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 # Spark's CSV writer trims values and escapes quotes with a backslash by
 # default; these options keep values untouched and quote the standard way.
+# An empty string is written as "" and a null as nothing, so the two stay
+# apart when the file is read back.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -92,3 +92,18 @@ def test_ragged_delimited_file(spark, tmp_path):
     combined = listing_loads.combined_listing_load(spark, str(root))
     assert sorted(tuple(r) for r in combined.collect()) == [
         ("ex1/Combined_dataset.csv", 2, "9", "x"), ("ex1/Combined_dataset.csv", 3, "8", "y,z")]
+
+
+def test_clean_export_writes_a_csv_that_reads_back(spark, small_dir, tmp_path):
+    from kirana.sources import tables as t
+    from kirana.sources.export import CSV_WRITE_OPTIONS
+    cleaned, report, exported = listing_reports.export_clean_listings(
+        t.listings(spark, small_dir), str(tmp_path / "out"))
+    n = cleaned.count()
+    assert exported.rows == n == report.rows_out
+    assert report.rows_in >= report.rows_after_row_dedup >= report.rows_out
+    assert exported.columns == 15 and exported.bytes_written > 0
+    # a quoted "" is an empty string and an empty field is null
+    back = (spark.read.options(**CSV_WRITE_OPTIONS).option("nullValue", "\u0000")
+            .schema(cleaned.schema).csv(exported.path))
+    assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
