@@ -53,6 +53,14 @@ BATCH_SCHEMA = T.StructType([
     T.StructField("lines", LINE_TYPE),
 ])
 
+DECISION_SCHEMA = ("batch_id long, batch_start timestamp, accepted boolean, "
+                   "orders long, items long, units long")
+ORDER_SCHEMA = ("order_id long, customer_id long, order_date date, status string, "
+                "total_amount decimal(12,2)")
+ITEM_SCHEMA = ("item_id long, order_id long, product_id long, quantity int, "
+               "unit_price decimal(10,2), discount_pct decimal(5,2)")
+TAKEN_SCHEMA = "product_id long, units long"
+
 
 class BatchStreamState:
     """Epoch-keyed state of the batch stream, stored under ``state_dir``."""
@@ -85,15 +93,12 @@ class BatchStreamState:
 
     def decisions(self, epochs: list[int] | None = None) -> DataFrame:
         epochs = self.committed() if epochs is None else epochs
-        return self._read("decisions", epochs, "batch_id long, batch_start timestamp, accepted boolean, "
-                                               "orders long, items long, units long")
+        return self._read("decisions", epochs, DECISION_SCHEMA)
 
     def _added(self, epochs):
-        orders = self._read("orders", epochs, "order_id long, customer_id long, order_date date, "
-                                              "status string, total_amount decimal(12,2)")
-        items = self._read("items", epochs, "item_id long, order_id long, product_id long, quantity int, "
-                                            "unit_price decimal(10,2), discount_pct decimal(5,2)")
-        taken = self._read("taken", epochs, "product_id long, units long")
+        orders = self._read("orders", epochs, ORDER_SCHEMA)
+        items = self._read("items", epochs, ITEM_SCHEMA)
+        taken = self._read("taken", epochs, TAKEN_SCHEMA)
         return orders, items, taken
 
     def _pending_and_watermark(self, epochs):
@@ -128,13 +133,23 @@ class BatchStreamState:
             ready = starts.where(F.col("_start") <= F.lit(watermark - self.complete_after))
         ready_rows = rows.join(ready.select("batch_id"), "batch_id", "left_semi")
         waiting = rows.join(ready.select("batch_id"), "batch_id", "left_anti")
-        self._decide(ready_rows, done, epoch)
+        if ready.isEmpty():
+            self._nothing_decided(epoch)
+        else:
+            self._decide(ready_rows, done, epoch)
         waiting.write.mode("overwrite").parquet(f"{self.dir}/pending/epoch={epoch}")
         self.spark.createDataFrame([(watermark,)], "watermark timestamp").write.mode(
             "overwrite").parquet(f"{self.dir}/watermark/epoch={epoch}")
         self.spark.createDataFrame([(stream_epoch,)], "stream_epoch long").write.mode(
             "overwrite").parquet(f"{self.dir}/_commits/step={epoch}")
 
+    def _nothing_decided(self, epoch: int) -> None:
+        """Write the empty outputs of a step that released no batch."""
+        for name, schema in (("decisions", DECISION_SCHEMA), ("orders", ORDER_SCHEMA),
+                             ("items", ITEM_SCHEMA), ("taken", TAKEN_SCHEMA)):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                f"{self.dir}/{name}/epoch={epoch}")
+
     def _decide(self, ready_rows: DataFrame, done: list[int], epoch: int) -> None:
         added_orders, added_items, taken = self._added(done)
         orders = b.batch_orders(ready_rows)
