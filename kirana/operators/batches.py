@@ -95,7 +95,7 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
     """(batch_id, rule, key) for every rule broken against the given store.
 
     With ``check_stock`` the stock rule uses the given stock alone (each
-    batch judged on its own); without it only an unknown stock is a
+    batch validated on its own); without it only an unknown stock is a
     violation and the running stock is left to ``decide_in_order``.
     """
     def v(df, rule, key):
@@ -147,10 +147,10 @@ def batch_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units")))
 
 
-def judge_alone(orders: DataFrame, items: DataFrame, buyers: DataFrame,
+def decide_alone(orders: DataFrame, items: DataFrame, buyers: DataFrame,
                 products: DataFrame, store_orders: DataFrame,
                 store_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge every batch on its own against the store as given.
+    """Decide every batch on its own against the store as given.
 
     Returns (decisions, violations): decisions has batch_id, accepted,
     orders, items, units; violations has batch_id, rule, key.

@@ -1,4 +1,4 @@
-"""Order batch jobs: judge batches alone, replay them in arrival order, then
+"""Order batch jobs: validate batches alone, replay them in arrival order, then
 validate the resulting store.
 
 Every job writes its outputs (decisions, violations, updated store tables)
@@ -40,11 +40,11 @@ def _write_store(spark: SparkSession, out: str, orders: DataFrame, lines: DataFr
 
 
 def apply_batches_alone(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Judge each batch alone, append accepted ones, lower stock, record violations."""
+    """Validate each batch alone, append accepted ones, lower stock, record violations."""
     orders, items = _incoming(spark, data_dir, out)
     buyers, products = t.buyers(spark, data_dir), t.products(spark, data_dir)
     headers, lines = t.order_headers(spark, data_dir), t.order_lines(spark, data_dir)
-    decisions, violations = b.judge_alone(orders, items, buyers, products, headers, lines)
+    decisions, violations = b.decide_alone(orders, items, buyers, products, headers, lines)
     decisions.write.mode("overwrite").parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     violations.write.mode("overwrite").parquet(f"{out}/violations")

@@ -1,4 +1,4 @@
--- Each batch judged alone against the store as given: accepted, orders, items, units.
+-- Each batch validated alone against the store as given: accepted, orders, items, units.
 WITH firsts AS (
   SELECT batch_id, order_id,
          arg_min({'customer_id': customer_id, 'total_amount': total_amount, 'lines': lines}, received_at) AS r

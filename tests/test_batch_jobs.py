@@ -1,4 +1,4 @@
-"""Order batch jobs: judged alone against SQL, replayed against a sequential fold."""
+"""Order batch jobs: validated alone against SQL, replayed against a sequential fold."""
 
 import pytest
 
