@@ -301,35 +301,29 @@ def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def headline_figures(orders: DataFrame, lines: DataFrame, products: DataFrame,
                      status: str = "Delivered") -> DataFrame:
-    """One row of headline figures from three tables in a single pass.
+    """One row of headline figures from three tables.
 
-    The three inputs are stacked into one narrow relation with a source tag
-    and reduced by one aggregate, so no join (and no cross join) is needed.
+    Each table is reduced to one row by its own partial aggregate (the
+    discounted lines first per product, which gives both the distinct
+    product count and the line count without a distinct-aggregate
+    expansion); the three one-row results are stacked and folded into one
+    row, so no join or cross join is needed.
     """
-    tag = F.col("_src")
-    stacked = (
-        orders.select(F.lit("o").alias("_src"), F.col("status"),
-                      F.col("total_amount").cast("decimal(12,2)").alias("_amount"),
-                      F.lit(None).cast("bigint").alias("product_id"),
-                      F.lit(None).cast("decimal(5,2)").alias("discount_pct"))
-        .unionByName(lines.select(
-            F.lit("l").alias("_src"), F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("decimal(12,2)").alias("_amount"),
-            "product_id", "discount_pct"))
-        .unionByName(products.select(
-            F.lit("p").alias("_src"), F.lit(None).cast("string").alias("status"),
-            F.col("unit_price").cast("decimal(12,2)").alias("_amount"),
-            F.lit(None).cast("bigint").alias("product_id"),
-            F.lit(None).cast("decimal(5,2)").alias("discount_pct"))))
-    discounted = (tag == "l") & (F.col("discount_pct") > 0)
-    price = F.when(tag == "p", F.col("_amount"))
-    return stacked.agg(
-        F.count(F.when(tag == "o", 1)).alias("total_orders"),
-        F.sum(F.when((tag == "o") & (F.col("status") == F.lit(status)), F.col("_amount")))
-        .cast(MONEY).alias("delivered_revenue"),
-        round_money(exact_mean(F.sum(price), F.count(price))).alias("avg_product_price"),
-        F.count_distinct(F.when(discounted, F.col("product_id"))).alias("discounted_products"),
-        F.count(F.when(discounted, 1)).alias("discounted_lines"))
+    o = orders.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum(F.when(F.col("status") == F.lit(status), F.col("total_amount")))
+        .cast(MONEY).alias("delivered_revenue"))
+    p = products.agg(round_money(exact_mean(F.sum("unit_price"), F.count("unit_price")))
+                     .alias("avg_product_price"))
+    d = (lines.where(F.col("discount_pct") > 0).groupBy("product_id")
+         .agg(F.count(F.lit(1)).alias("_n"))
+         .agg(F.count(F.lit(1)).alias("discounted_products"),
+              F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("discounted_lines")))
+    names = ["total_orders", "delivered_revenue", "avg_product_price",
+             "discounted_products", "discounted_lines"]
+    stacked = (o.unionByName(p, allowMissingColumns=True)
+               .unionByName(d, allowMissingColumns=True))
+    return stacked.agg(*[F.max(n).alias(n) for n in names])
 
 
 def status_share(orders: DataFrame) -> DataFrame:
