@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import normalize_name
-from kirana.sources.delimited import named_values, parse_export, report_of
+from kirana.sources.delimited import listed_files, named_values, parse_export, report_of
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,10 @@ def combined_listing_load(spark: SparkSession, root: str) -> DataFrame:
     body, columns = parse_export(spark, root, ",", glob=COMBINED_FILE)
     df = named_values(body, columns)
     report = report_of(body, columns)
-    log.info("combined listing files: %d files, %d rows, %d columns, %d malformed lines dropped",
-             report.files, report.rows, report.columns, report.dropped_records)
+    report.files_listed = listed_files(spark, root, COMBINED_FILE)
+    log.info("combined listing files: %d files (%d skipped), %d rows, %d columns, "
+             "%d malformed lines dropped", report.files, report.files_skipped, report.rows,
+             report.columns, report.dropped_records)
     return df.select("file_name", "line_no", *_ordered(columns))
 
 
@@ -57,9 +59,11 @@ def folder_listing_load(spark: SparkSession, root: str) -> DataFrame:
                     source_file_name(F.col("file_name")).alias("source_file"),
                     *_ordered(columns))
     report = report_of(body, columns)
+    report.files_listed = listed_files(spark, root, "*.csv", COMBINED_FILE)
     sources = out.agg(F.count_distinct("source_file").alias("n")).first()["n"]
-    log.info("listing folder: %d files merged, %d rows, %d columns, %d distinct source files, "
-             "%d malformed lines dropped", report.files, report.rows, report.columns + 1,
+    log.info("listing folder: %d files merged (%d unreadable skipped), %d rows, "
+             "%d columns, %d distinct source files, %d malformed lines dropped",
+             report.files, report.files_skipped, report.rows, report.columns + 1,
              sources, report.dropped_records)
     return out
 

@@ -183,7 +183,27 @@ class LoadReport:
     rows: int
     columns: int
     dropped_records: int
-    source_files: int | None = None
+    files_listed: int | None = None
+
+    @property
+    def files_skipped(self) -> int | None:
+        """Matching non-empty files that gave no lines (unreadable)."""
+        return None if self.files_listed is None else self.files_listed - self.files
+
+
+def listed_files(spark: SparkSession, root: str, glob: str = "*",
+                 exclude: str | None = None) -> int:
+    """Number of non-empty files under ``root`` matching ``glob``.
+
+    Only the listing is read, not the contents; Spark leaves empty files out
+    of scans, so they are counted neither here nor as read.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(root)
+             .select(relative_name(F.col("path"), root).alias("file_name")))
+    if exclude:
+        files = files.where(~F.col("file_name").contains(exclude))
+    return files.count()
 
 
 def parse_export(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
