@@ -301,3 +301,22 @@ def stock_changes(decisions: DataFrame, items: DataFrame, products: DataFrame) -
     return (products.select("product_id", "stock_qty").join(taken, "product_id", "inner")
             .select("product_id", F.col("stock_qty").alias("stock_before"), "units_taken",
                     (F.col("stock_qty") - F.col("units_taken")).cast("bigint").alias("stock_after")))
+
+
+def store_after(decisions: DataFrame, orders: DataFrame, items: DataFrame,
+                store_orders: DataFrame, store_lines: DataFrame, products: DataFrame,
+                batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The store as it stood right after ``batch_id`` in arrival order.
+
+    Decisions carry each batch's place in the order (batch_start, batch_id),
+    so the state after any batch is the base tables plus the accepted
+    batches up to it; no per-batch copy of the store is needed.
+    """
+    start = decisions.where(F.col("batch_id") == F.lit(batch_id)).select("batch_start").first()
+    if start is None:
+        raise ValueError(f"batch {batch_id} has no decision")
+    ts = start["batch_start"]
+    upto = decisions.where((F.col("batch_start") < F.lit(ts))
+                           | ((F.col("batch_start") == F.lit(ts))
+                              & (F.col("batch_id") <= F.lit(batch_id))))
+    return apply_accepted(upto, orders, items, store_orders, store_lines, products)

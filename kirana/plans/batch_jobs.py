@@ -57,7 +57,12 @@ def apply_batches_alone(spark: SparkSession, data_dir: str, out: str) -> DataFra
 def replay_batches(spark: SparkSession, data_dir: str, out: str):
     """Decide all batches in arrival order and write the resulting store.
 
-    Returns (decisions, items, store tables).
+    Writes under ``out``: the incoming orders and items, the violations of
+    order-independent rules, the decision rounds (a rerun into the same
+    folder continues from the last finished round), the decisions with each
+    batch's place in the arrival order, and the final store tables. The
+    store after any single batch is ``operators.batches.store_after`` over
+    these. Returns (decisions, items, store tables).
     """
     orders, items = _incoming(spark, data_dir, out)
     buyers, products = t.buyers(spark, data_dir), t.products(spark, data_dir)

@@ -123,3 +123,18 @@ def test_batches_compete_for_stock_and_ids(spark, tmp_path):
     assert store["order_headers"].count() == 3 and store["order_lines"].count() == 4
     want, _ = sequential_replay(d)
     assert got == want
+    # the store right after batch 3: batches 1 and 3 applied, 2 rejected
+    from kirana.operators.batches import store_after
+    orders = spark.read.parquet(f"{d}/out/incoming/orders")
+    items = spark.read.parquet(f"{d}/out/incoming/items")
+    o, l, p = store_after(decisions, orders, items,
+                          spark.read.parquet(f"{d}/order_headers.parquet"),
+                          spark.read.parquet(f"{d}/order_lines.parquet"),
+                          spark.read.parquet(f"{d}/products.parquet"), 3)
+    assert sorted(r[0] for r in o.select("order_id").collect()) == [100, 201, 203]
+    assert dict(p.select("product_id", "stock_qty").collect()) == {10: 0, 11: 0}
+    o, _, p = store_after(decisions, orders, items,
+                          spark.read.parquet(f"{d}/order_headers.parquet"),
+                          spark.read.parquet(f"{d}/order_lines.parquet"),
+                          spark.read.parquet(f"{d}/products.parquet"), 1)
+    assert dict(p.select("product_id", "stock_qty").collect()) == {10: 2, 11: 1}
