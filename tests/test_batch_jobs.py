@@ -76,8 +76,8 @@ def test_replay_matches_sequential_fold(spark, request, which):
         assert after >= 0
 
 
-def test_batches_compete_for_stock_and_ids(spark, tmp_path):
-    """Made-up store: later batches see stock and ids left by earlier ones."""
+def made_up_store(spark, tmp_path):
+    """Made-up store where later batches see stock and ids left by earlier ones."""
     import datetime as dt
     from decimal import Decimal as D
     d = str(tmp_path)
@@ -115,6 +115,11 @@ def test_batches_compete_for_stock_and_ids(spark, tmp_path):
                                 "lines array<struct<item_id:long,product_id:long,quantity:int,"
                                 "unit_price:decimal(10,2),discount_pct:decimal(5,2)>>"
                           ).write.parquet(f"{d}/order_batches.parquet")
+    return d
+
+
+def test_batches_compete_for_stock_and_ids(spark, tmp_path):
+    d = made_up_store(spark, tmp_path)
     decisions, _, store = batch_jobs.replay_batches(spark, d, f"{d}/out")
     got = {r["batch_id"]: r["accepted"] for r in decisions.collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False}
@@ -138,3 +143,31 @@ def test_batches_compete_for_stock_and_ids(spark, tmp_path):
                           spark.read.parquet(f"{d}/order_lines.parquet"),
                           spark.read.parquet(f"{d}/products.parquet"), 1)
     assert dict(p.select("product_id", "stock_qty").collect()) == {10: 2, 11: 1}
+
+
+def test_batch_stream_state_survives_a_failed_step(spark, tmp_path):
+    """A step that dies half way is redone by the restarted stream, once."""
+    from kirana.streaming.order_batches import BatchStreamState
+    d = made_up_store(spark, tmp_path)
+    rows = spark.read.parquet(f"{d}/order_batches.parquet")
+    state = BatchStreamState(spark, f"{d}/state", spark.read.parquet(f"{d}/buyers.parquet"),
+                             spark.read.parquet(f"{d}/products.parquet"),
+                             spark.read.parquet(f"{d}/order_headers.parquet"),
+                             spark.read.parquet(f"{d}/order_lines.parquet"))
+    early = rows.where("batch_id <= 3")
+    late = rows.where("batch_id > 3")
+    state.step(early, 0, final=True)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("stopped half way")
+    real = state._decide
+    state._decide = broken
+    with pytest.raises(RuntimeError):
+        state.step(late, 1, final=True)
+    state._decide = real
+    state.step(late, 1, final=True)
+    state.step(late, 1, final=True)  # a replayed epoch is skipped
+    state.flush()
+    got = {r["batch_id"]: r["accepted"] for r in state.decisions().collect()}
+    want, _ = sequential_replay(d)
+    assert got == want
