@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.operators import cleaning, profiling
 from kirana.operators.quantiles import approx_quantiles, numeric_columns
-from kirana.session import work_dir
+from kirana.session import output_dir
 from kirana.sources import tables as t
 from kirana.sources.export import export_csv
 
@@ -117,7 +117,7 @@ def export_clean_listings(listings: DataFrame, base: str):
 def listing_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the listings, write them as CSV and report what was written."""
     cleaned, _, _ = export_clean_listings(t.listings(spark, data_dir),
-                                          work_dir(spark, "listing-clean"))
+                                          output_dir(spark, "listing-clean", data_dir))
     return cleaned
 
 

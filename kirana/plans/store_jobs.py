@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import quality
-from kirana.session import work_dir
+from kirana.session import output_dir
 from kirana.sources import tables as t
 from kirana.sources.layout import read_orders_layout, write_store_layout
 
@@ -59,8 +59,12 @@ def load_store(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def order_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated load of the four raw tables into the session's work folder."""
-    out_dir = work_dir(spark, "order-store")
+    """Validated load of the four raw tables into the session's work folder.
+
+    The output folder is named after the input folder, so a rerun replaces
+    the previous load.
+    """
+    out_dir = output_dir(spark, "order-store", data_dir)
     result = load_store(store_tables(spark, data_dir), out_dir)
     log.info("order store loaded into %s", out_dir)
     return result
@@ -78,6 +82,6 @@ def order_store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_store_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the filter-friendly layout and return the orders read back."""
-    out_dir = work_dir(spark, "order-layout")
+    out_dir = output_dir(spark, "order-layout", data_dir)
     write_store_layout(store_tables(spark, data_dir), out_dir)
     return read_orders_layout(spark, out_dir)

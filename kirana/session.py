@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,6 +52,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """A folder under the shared checkpoint folder named for ``purpose`` and
+    the input it is made from, so that rerunning a job on the same input
+    replaces its previous output instead of adding a copy."""
+    base = _checkpoint_base(spark)
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{purpose}-{digest}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder; return it."""
     return _checkpoint_base(spark)
