@@ -12,7 +12,7 @@ lowest ``row_no`` wins.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,10 +165,11 @@ def add_sale_columns(df: DataFrame) -> DataFrame:
 
 @dataclass
 class CleaningReport:
+    """Rows before cleaning, after dropping copies, and after keeping the
+    first row of each product id."""
     rows_in: int = 0
     rows_after_row_dedup: int = 0
     rows_out: int = 0
-    extra: dict = field(default_factory=dict)
 
     @property
     def removed_as_copies(self) -> int:

@@ -239,7 +239,8 @@ def parse_lines(lines: DataFrame, sep: str, quote: str = '"') -> tuple[DataFrame
     body = (parsed.where(F.col("line_no") > 1)
             .join(names_by_file, "file_name")
             .withColumn("_too_long", field_count(F.col("record"), sep, quote) > F.size("_header")))
-    return body, [r["name"] for r in seen]
+    # a blank header field names no column
+    return body, [r["name"] for r in seen if r["name"]]
 
 
 def load_delimited(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
