@@ -6,11 +6,10 @@
 1. the columns are unpivoted to (column, value) and reduced to counts per
    distinct value (a map-side partial aggregate, so a value held by a third
    of the rows becomes one row);
-2. the counts are range-partitioned by (column, value) and sorted inside
-   each partition; a vectorised pass computes running counts per partition;
-3. per-partition totals (at most partitions x columns rows, a proven bound)
-   give each partition its starting offset, and are broadcast back;
-4. the rows whose rank interval contains a wanted rank are kept -- at most
+2. ranks come from ``running.running_totals`` over those counts: range
+   partitions on (column, value), running counts inside each partition,
+   and per-partition offsets;
+3. the rows whose rank interval contains a wanted rank are kept -- at most
    two per quantile and column -- and interpolated.
 
 ``approx_quantiles`` uses ``percentile_approx`` (a mergeable sketch) for
@@ -21,11 +20,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kirana.session import ensure_checkpoint_dir
+from kirana.operators.running import running_totals
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -43,37 +42,6 @@ def _values_long(df: DataFrame, columns: list[str]) -> DataFrame:
             .where(F.col("value").isNotNull() & ~F.isnan("value")))
 
 
-_RUNNING_SCHEMA = T.StructType([
-    T.StructField("column_name", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("cnt", T.LongType()),
-    T.StructField("_pid", T.IntegerType()),
-    T.StructField("_local_before", T.LongType()),
-])
-
-
-def _running_counts():
-    """Running count before each row within one sorted partition.
-
-    Built as a closure so it is shipped to executors by value and does not
-    need this package installed there.
-    """
-    def run(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carried: dict[str, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = pdf.groupby("column_name", sort=False)["cnt"].cumsum() - pdf["cnt"]
-            offsets = pdf["column_name"].map(lambda c: carried.get(c, 0))
-            out = pdf.assign(_pid=pid, _local_before=(starts + offsets).astype("int64"))
-            for name, total in pdf.groupby("column_name", sort=False)["cnt"].sum().items():
-                carried[name] = carried.get(name, 0) + int(total)
-            yield out[["column_name", "value", "cnt", "_pid", "_local_before"]]
-    return run
-
-
 def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct values per column with the number of values below each.
 
@@ -81,27 +49,12 @@ def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
     counts the values of the column smaller than ``value`` and ``n`` is the
     column's count of non-null, non-NaN values.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (_values_long(df, columns)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    ranged = (counts.repartitionByRange(parts, "column_name", "value")
-              .sortWithinPartitions("column_name", "value")
-              .mapInPandas(_running_counts(), _RUNNING_SCHEMA))
-    # ``ranged`` is read twice (totals, then rows), so keep it once.
-    ranged = ranged.checkpoint(eager=True)
-    totals = ranged.groupBy("column_name", "_pid").agg(F.sum("cnt").alias("_part_total"))
-    before = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "column_name", "_pid",
-        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_total").over(Window.partitionBy("column_name")).alias("n"))
-    return (ranged.join(F.broadcast(offsets), ["column_name", "_pid"])
-            .select("column_name", "value", "cnt",
-                    (F.col("_offset") + F.col("_local_before")).alias("rank_before"),
-                    "n"))
+    ranked = running_totals(counts, ["column_name"], ["value"], {"rank_before": F.col("cnt")})
+    # one row per column
+    n = ranked.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    return ranked.join(F.broadcast(n), "column_name")
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
