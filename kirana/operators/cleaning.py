@@ -239,3 +239,17 @@ def largest_totals(cleaned: DataFrame, n: int = 10, order: str = "row_no") -> Da
             .limit(n)
             .select(order, "title", "category", "final_price_clean", "quantity",
                     "total_amount"))
+
+
+def price_bands(cleaned: DataFrame, width: float = 500.0) -> DataFrame:
+    """Cleaned listings per category and sale-price band of ``width`` rupees:
+    listing count, mean discount and mean sale price.
+
+    The band is the lower bound, ``floor(price / width) * width``; a null
+    price forms its own band.
+    """
+    band = (F.floor(F.col("final_price_clean") / F.lit(width)) * F.lit(width)).cast("double")
+    return (cleaned.groupBy("category", band.alias("band_start"))
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.avg("discount").alias("avg_discount"),
+                 F.avg("final_price_clean").alias("avg_price")))

@@ -127,3 +127,7 @@ def listing_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.largest_totals(cleaned_listings(spark, data_dir), 10, ORDER)
+
+
+def listing_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.price_bands(cleaned_listings(spark, data_dir))

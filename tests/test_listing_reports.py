@@ -14,7 +14,7 @@ REPORTS = [
     "listings_in_category", "first_rows", "last_rows", "most_frequent", "table_shape",
     "missing_total", "count_distinct_values", "count_duplicate_rows",
     "count_duplicate_keys", "listing_profile_report", "listing_clean_export",
-    "listing_summary_report", "largest_totals",
+    "listing_summary_report", "largest_totals", "listing_price_bands",
 ]
 
 
