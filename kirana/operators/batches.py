@@ -102,7 +102,12 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
         return df.select("batch_id", F.lit(rule).alias("rule"),
                          F.col(key).cast("bigint").alias("key"))
 
-    known_buyers = buyers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    # Existence tests against large tables: first keep the table's keys that
+    # occur among the (smaller) incoming keys, then anti join against that
+    # small set, so the large table is scanned and filtered, never shuffled
+    # whole to meet the incoming rows.
+    known_buyers = _existing(buyers, "customer_id", orders)
+    known_products = _existing(products, "product_id", items)
     catalogue = products.select("product_id", "stock_qty")
     parts = [
         v(orders.join(known_buyers, "customer_id", "left_anti"), "customer_id", "order_id"),
@@ -110,8 +115,7 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
           "order_id_exists", "order_id"),
         v(orders.where(~F.coalesce(F.col("total_amount") >= 0, F.lit(False))),
           "total_amount", "order_id"),
-        v(items.join(catalogue.select("product_id"), "product_id", "left_anti"),
-          "product_id", "item_id"),
+        v(items.join(known_products, "product_id", "left_anti"), "product_id", "item_id"),
         v(items.join(_existing(store_lines, "item_id", items), "item_id", "left_semi"),
           "item_id_exists", "item_id"),
         v(items.where(~F.coalesce(F.col("quantity") > 0, F.lit(False))), "quantity", "item_id"),
