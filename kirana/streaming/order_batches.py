@@ -152,8 +152,12 @@ class BatchStreamState:
 
     def _decide(self, ready_rows: DataFrame, done: list[int], epoch: int) -> None:
         added_orders, added_items, taken = self._added(done)
-        orders = b.batch_orders(ready_rows)
-        items = b.batch_items(orders)
+        # the released orders and items feed every rule below: write them once
+        incoming = f"{self.dir}/work/incoming/epoch={epoch}"
+        b.batch_orders(ready_rows).write.mode("overwrite").parquet(f"{incoming}/orders")
+        orders = self.spark.read.parquet(f"{incoming}/orders")
+        b.batch_items(orders).write.mode("overwrite").parquet(f"{incoming}/items")
+        items = self.spark.read.parquet(f"{incoming}/items")
         store_orders = self.orders.select("order_id").unionByName(added_orders.select("order_id"))
         store_lines = self.lines.select("item_id").unionByName(added_items.select("item_id"))
         violations = b.static_violations(orders, items, self.buyers, self.products,
