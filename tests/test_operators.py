@@ -93,3 +93,14 @@ def test_stack_by_name_keeps_values_in_their_columns(spark):
     b = spark.createDataFrame([("y", "2", "red")], "title string, product_id string, colour string")
     got = sorted(tuple(r) for r in changes.stack_by_name([a, b]).collect())
     assert got == [("1", "x", None), ("2", "y", "red")]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from kirana.__main__ import jobs, main
+    names = jobs()
+    assert {"product_net_revenue", "order_store_audit", "listing_profile_report",
+            "order_batch_replay", "normalize_names"} <= set(names)
+    assert main(["--list"]) == 0
+    assert "top_customers" in capsys.readouterr().out
+    assert main(["delivery_split", small_dir, "--show", "1"]) == 0
+    assert "delivered_count" in capsys.readouterr().out
