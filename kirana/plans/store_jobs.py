@@ -39,7 +39,7 @@ def load_store(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
         checked = quality.checked_rows(raw[rules.name], rules, kept)
         checked.write.mode("overwrite").parquet(f"{out_dir}/checked/{rules.name}")
         checked = spark.read.parquet(f"{out_dir}/checked/{rules.name}")
-        (checked.where(F.size("_rules") == 0).drop("_rules")
+        (t.as_declared(checked.where(F.size("_rules") == 0), rules.name)
          .write.mode("overwrite").parquet(f"{out_dir}/{rules.name}"))
         (checked.where(F.size("_rules") > 0)
          .write.mode("overwrite").parquet(f"{out_dir}/rejected/{rules.name}"))

@@ -13,15 +13,10 @@ every task writing a small file into every partition folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-ORDER_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("total_amount", T.DecimalType(12, 2)),
-])
+
+from kirana.sources.tables import STORE_SCHEMAS
+
+ORDER_SCHEMA = STORE_SCHEMAS["order_headers"]
 
 # (partition column, sort column) per table.
 STORE_LAYOUT = {

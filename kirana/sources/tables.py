@@ -8,6 +8,8 @@ still yields the documented schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUYER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city",
                  "state", "join_date", "is_premium"]
@@ -24,6 +26,50 @@ LISTING_COLUMNS = ["row_no", "product_id", "title", "category",
                    "ratings_count", "brand", "seller", "url"]
 LISTING_FILE_COLUMNS = ["file_name", "line_no", "text"]
 
+# Declared types of the order store. Ids are 64-bit; money is decimal.
+STORE_SCHEMAS = {
+    "buyers": T.StructType([
+        T.StructField("customer_id", T.LongType(), False),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("join_date", T.DateType()),
+        T.StructField("is_premium", T.BooleanType()),
+    ]),
+    "products": T.StructType([
+        T.StructField("product_id", T.LongType(), False),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("unit_price", T.DecimalType(10, 2)),
+        T.StructField("stock_qty", T.IntegerType()),
+    ]),
+    "order_headers": T.StructType([
+        T.StructField("order_id", T.LongType(), False),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_amount", T.DecimalType(12, 2)),
+    ]),
+    "order_lines": T.StructType([
+        T.StructField("item_id", T.LongType(), False),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("unit_price", T.DecimalType(10, 2)),
+        T.StructField("discount_pct", T.DecimalType(5, 2)),
+    ]),
+}
+
+
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the declared columns and types of store table ``name``."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in STORE_SCHEMAS[name].fields])
+
+
 TABLE_COLUMNS = {
     "buyers": BUYER_COLUMNS,
     "products": PRODUCT_COLUMNS,
