@@ -441,3 +441,29 @@ def repeat_buyer_share(orders: DataFrame, status: str = "Delivered") -> DataFram
                  F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"))
             .withColumn("repeat_share_pct",
                         F.lit(100.0) * F.col("repeat_buyers") / F.col("buyers")))
+
+
+def category_return_rate(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                         statuses: tuple[str, ...] = ("Returned", "Refunded")) -> DataFrame:
+    """Units sold and units whose order came back, per product category.
+
+    A line counts as returned when any header row of its order has one of
+    ``statuses`` (exact text). Orders are reduced to one flag per order id,
+    lines to sums per (product, flag) and only then joined with the
+    catalogue, so the best-selling product is one row per task before any
+    join. Lines without a product drop out; null quantities are skipped.
+    """
+    returned = (orders.groupBy("order_id")
+                .agg(F.max(F.col("status").isin(list(statuses)).cast("int")).alias("_ret")))
+    per_product = (lines.join(returned, "order_id", "left")
+                   .groupBy("product_id")
+                   .agg(F.sum("quantity").alias("_units"),
+                        F.sum(F.when(F.col("_ret") == 1, F.col("quantity"))).alias("_returned")))
+    per_category = (per_product.join(products.select("product_id", "category"), "product_id")
+                    .groupBy("category")
+                    .agg(F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+                         F.coalesce(F.sum("_returned"), F.lit(0)).cast("bigint")
+                         .alias("returned_units")))
+    return per_category.withColumn(
+        "return_rate_pct",
+        F.when(F.col("units") > 0, F.lit(100.0) * F.col("returned_units") / F.col("units")))

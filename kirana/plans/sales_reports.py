@@ -152,3 +152,9 @@ def approx_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFram
 
 def repeat_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repeat_buyer_share(t.order_headers(spark, data_dir))
+
+
+def category_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_return_rate(t.order_headers(spark, data_dir),
+                                      t.order_lines(spark, data_dir),
+                                      t.products(spark, data_dir))

@@ -17,7 +17,7 @@ REPORTS = [
     "product_net_revenue", "duplicate_emails", "delivery_split",
     "revenue_by_customer_type", "reconcile_order_totals", "headline_figures",
     "status_share", "tier_breakdown", "priciest_products", "top_customers",
-    "top_categories_by_units", "repeat_buyer_share",
+    "top_categories_by_units", "repeat_buyer_share", "category_return_rate",
 ]
 
 
