@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.changes import append_rows, decrement_stock
@@ -94,45 +94,60 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
                       store_lines: DataFrame, check_stock: bool = True) -> DataFrame:
     """(batch_id, rule, key) for every rule broken against the given store.
 
+    Orders and items are each flagged in one pass: existence tests are left
+    joins against the store's keys that occur among the incoming keys
+    (``_existing``: the large table is filtered by the small incoming set,
+    never shuffled whole to meet it), and the failed rules of a row are
+    collected into an array and exploded.
+
     With ``check_stock`` the stock rule uses the given stock alone (each
     batch validated on its own); without it only an unknown stock is a
     violation and the running stock is left to ``decide_in_order``.
     """
-    def v(df, rule, key):
-        return df.select("batch_id", F.lit(rule).alias("rule"),
-                         F.col(key).cast("bigint").alias("key"))
-
-    # Existence tests against large tables: first keep the table's keys that
-    # occur among the (smaller) incoming keys, then anti join against that
-    # small set, so the large table is scanned and filtered, never shuffled
-    # whole to meet the incoming rows.
-    known_buyers = _existing(buyers, "customer_id", orders)
-    known_products = _existing(products, "product_id", items)
-    catalogue = products.select("product_id", "stock_qty")
-    parts = [
-        v(orders.join(known_buyers, "customer_id", "left_anti"), "customer_id", "order_id"),
-        v(orders.join(_existing(store_orders, "order_id", orders), "order_id", "left_semi"),
-          "order_id_exists", "order_id"),
-        v(orders.where(~F.coalesce(F.col("total_amount") >= 0, F.lit(False))),
-          "total_amount", "order_id"),
-        v(items.join(known_products, "product_id", "left_anti"), "product_id", "item_id"),
-        v(items.join(_existing(store_lines, "item_id", items), "item_id", "left_semi"),
-          "item_id_exists", "item_id"),
-        v(items.where(~F.coalesce(F.col("quantity") > 0, F.lit(False))), "quantity", "item_id"),
-        v(items.where(~F.coalesce(F.col("unit_price") > 0, F.lit(False))), "unit_price", "item_id"),
-        v(items.where(~F.coalesce(F.col("discount_pct").between(0, 100), F.lit(False))),
-          "discount_pct", "item_id"),
-    ]
-    usage = units_per_product(items).join(catalogue, "product_id", "inner")
+    def flag(keys: DataFrame, name: str) -> DataFrame:
+        return keys.withColumn(name, F.lit(True))
+
+    def failed(checks: list) -> Column:
+        return F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]),
+                        lambda r: r.isNotNull())
+
+    o = (orders.select("batch_id", "order_id", "customer_id", "total_amount")
+         .join(flag(_existing(buyers, "customer_id", orders), "_buyer"),
+               "customer_id", "left")
+         .join(flag(_existing(store_orders, "order_id", orders), "_taken"),
+               "order_id", "left"))
+    order_rules = o.select("batch_id", F.col("order_id").cast("bigint").alias("key"), failed([
+        ("customer_id", F.col("_buyer").isNull()),
+        ("order_id_exists", F.col("_taken").isNotNull()),
+        ("total_amount", ~F.coalesce(F.col("total_amount") >= 0, F.lit(False))),
+    ]).alias("_rules"))
+
+    i = (items.select("batch_id", "item_id", "product_id", "quantity", "unit_price",
+                      "discount_pct")
+         .join(flag(_existing(products, "product_id", items), "_known"),
+               "product_id", "left")
+         .join(flag(_existing(store_lines, "item_id", items), "_taken"),
+               "item_id", "left"))
+    item_rules = i.select("batch_id", F.col("item_id").cast("bigint").alias("key"), failed([
+        ("product_id", F.col("_known").isNull()),
+        ("item_id_exists", F.col("_taken").isNotNull()),
+        ("quantity", ~F.coalesce(F.col("quantity") > 0, F.lit(False))),
+        ("unit_price", ~F.coalesce(F.col("unit_price") > 0, F.lit(False))),
+        ("discount_pct", ~F.coalesce(F.col("discount_pct").between(0, 100), F.lit(False))),
+    ]).alias("_rules"))
+
+    usage = units_per_product(items).join(products.select("product_id", "stock_qty"),
+                                          "product_id", "inner")
     if check_stock:
-        short = usage.where(~F.coalesce(F.col("stock_qty") - F.col("units") >= 0, F.lit(False)))
+        short = ~F.coalesce(F.col("stock_qty") - F.col("units") >= 0, F.lit(False))
     else:
-        short = usage.where(F.col("stock_qty").isNull())
-    parts.append(v(short, "stock", "product_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        short = F.col("stock_qty").isNull()
+    stock_rules = usage.where(short).select(
+        "batch_id", F.col("product_id").cast("bigint").alias("key"),
+        F.array(F.lit("stock")).alias("_rules"))
+
+    return (order_rules.unionByName(item_rules).unionByName(stock_rules)
+            .select("batch_id", F.explode("_rules").alias("rule"), "key"))
 
 
 def units_per_product(items: DataFrame) -> DataFrame:
