@@ -467,3 +467,27 @@ def category_return_rate(orders: DataFrame, lines: DataFrame, products: DataFram
     return per_category.withColumn(
         "return_rate_pct",
         F.when(F.col("units") > 0, F.lit(100.0) * F.col("returned_units") / F.col("units")))
+
+
+def buyer_cohort_retention(buyers: DataFrame, orders: DataFrame,
+                           horizons: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Per month of joining: buyers who joined, and the share still ordering
+    ``k`` months later (an order dated in the month ``k`` months after the
+    join month or later), for each ``k`` in ``horizons``.
+
+    Orders are reduced to each customer's latest order month first (a
+    partial aggregate, so a heavy buyer is one row per task), then joined
+    with the buyers.
+    """
+    last = (orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(F.trunc(F.max("order_date"), "month").alias("_last_month")))
+    cohort = (buyers.where(F.col("join_date").isNotNull())
+              .select("customer_id", F.trunc("join_date", "month").cast("date").alias("cohort_month"))
+              .join(last, "customer_id", "left")
+              .withColumn("_months", F.months_between("_last_month", "cohort_month").cast("int")))
+    aggs = [F.count(F.lit(1)).alias("buyers")]
+    for k in horizons:
+        aggs.append((F.lit(100.0) * F.count(F.when(F.col("_months") >= k, 1))
+                     / F.count(F.lit(1))).alias(f"retained_{k}m_pct"))
+    return cohort.groupBy("cohort_month").agg(*aggs)

@@ -158,3 +158,8 @@ def category_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_return_rate(t.order_headers(spark, data_dir),
                                       t.order_lines(spark, data_dir),
                                       t.products(spark, data_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.buyer_cohort_retention(t.buyers(spark, data_dir),
+                                        t.order_headers(spark, data_dir))

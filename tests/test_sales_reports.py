@@ -18,6 +18,7 @@ REPORTS = [
     "revenue_by_customer_type", "reconcile_order_totals", "headline_figures",
     "status_share", "tier_breakdown", "priciest_products", "top_customers",
     "top_categories_by_units", "repeat_buyer_share", "category_return_rate",
+    "buyer_cohort_retention",
 ]
 
 
