@@ -37,3 +37,19 @@ def test_layout_filters_return_the_same_rows(spark, small_dir):
     for cond in [F.col("status") == "Delivered", F.col("status").isNull(),
                  F.col("order_date").between("2023-03-01", "2023-03-31")]:
         assert written.where(cond).count() == given.where(cond).count()
+
+
+def test_rerunning_the_load_replaces_it(spark, small_dir):
+    from kirana.session import output_dir
+    first = {r["table_name"]: r["rows_kept"] for r in
+             store_jobs.order_store_load(spark, small_dir).collect()}
+    second = {r["table_name"]: r["rows_kept"] for r in
+              store_jobs.order_store_load(spark, small_dir).collect()}
+    assert first == second
+    out = output_dir(spark, "order-store", small_dir)
+    for name, kept in second.items():
+        table = spark.read.parquet(f"{out}/{name}")
+        assert table.count() == kept
+        assert "_rules" not in table.columns
+        rejected = spark.read.parquet(f"{out}/rejected/{name}")
+        assert rejected.where("size(_rules) = 0").count() == 0
