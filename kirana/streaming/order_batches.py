@@ -12,9 +12,10 @@ micro-batch (``foreachBatch``):
    (``operators.batches.decide_in_order``) against the store as left by
    earlier micro-batches: base tables plus the orders and lines accepted
    so far, and stock lowered by the units taken so far;
-4. writes, for its epoch: decisions, accepted orders and lines, units
-   taken per product, the rows still pending and the watermark, and
-   finally a commit marker.
+4. writes, for its step: decisions, accepted orders and lines, units taken
+   per product, running totals of decided batch ids and units taken (so a
+   step reads one folder of each, not every earlier step's), the rows
+   still pending and the watermark, and finally a commit marker.
 
 State lives in Parquet folders under ``state_dir``, keyed by a step number
 that follows the commits (the stream's epoch id is recorded with it). Only
@@ -98,9 +99,13 @@ class BatchStreamState:
     def _added(self, epochs):
         orders = self._read("orders", epochs, ORDER_SCHEMA)
         items = self._read("items", epochs, ITEM_SCHEMA)
-        taken = self._read("taken", epochs, TAKEN_SCHEMA)
+        taken = self._read("taken_total", epochs[-1:], TAKEN_SCHEMA)
         return orders, items, taken
 
+    def _decided_ids(self, epochs: list[int]) -> DataFrame:
+        """Batch ids decided in ``epochs`` (cumulative, one folder per step)."""
+        return self._read("decided", epochs[-1:], "batch_id long")
+
     def _pending_and_watermark(self, epochs):
         if not epochs:
             return self.spark.createDataFrame([], BATCH_SCHEMA), None
@@ -117,7 +122,7 @@ class BatchStreamState:
         done = [step for step, _ in commits]
         epoch = (done[-1] + 1) if done else 0
         pending, watermark = self._pending_and_watermark(done)
-        decided = self.decisions(done).select("batch_id")
+        decided = self._decided_ids(done)
         rows = (pending.unionByName(new_rows.select(*BATCH_SCHEMA.fieldNames()))
                 .join(decided, "batch_id", "left_anti")
                 .dropDuplicates(["batch_id", "order_id", "received_at"]))
@@ -137,12 +142,24 @@ class BatchStreamState:
             self._nothing_decided(epoch)
         else:
             self._decide(ready_rows, done, epoch)
+        self._carry_totals(done, epoch)
         waiting.write.mode("overwrite").parquet(f"{self.dir}/pending/epoch={epoch}")
         self.spark.createDataFrame([(watermark,)], "watermark timestamp").write.mode(
             "overwrite").parquet(f"{self.dir}/watermark/epoch={epoch}")
         self.spark.createDataFrame([(stream_epoch,)], "stream_epoch long").write.mode(
             "overwrite").parquet(f"{self.dir}/_commits/step={epoch}")
 
+    def _carry_totals(self, done: list[int], epoch: int) -> None:
+        """Write this step's cumulative decided ids and units taken, so the
+        next step reads one folder each instead of every earlier step's."""
+        new_ids = self._read("decisions", [epoch], DECISION_SCHEMA).select("batch_id")
+        (self._decided_ids(done).unionByName(new_ids).distinct()
+         .write.mode("overwrite").parquet(f"{self.dir}/decided/epoch={epoch}"))
+        taken = (self._read("taken_total", done[-1:], TAKEN_SCHEMA)
+                 .unionByName(self._read("taken", [epoch], TAKEN_SCHEMA))
+                 .groupBy("product_id").agg(F.sum("units").cast("bigint").alias("units")))
+        taken.write.mode("overwrite").parquet(f"{self.dir}/taken_total/epoch={epoch}")
+
     def _nothing_decided(self, epoch: int) -> None:
         """Write the empty outputs of a step that released no batch."""
         for name, schema in (("decisions", DECISION_SCHEMA), ("orders", ORDER_SCHEMA),
