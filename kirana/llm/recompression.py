@@ -65,7 +65,7 @@ def window_runs(words: Words, window: int) -> dict[str, np.ndarray]:
     that determines no symbol is its own anchor.
     """
     spans, edges = Spans(words.hashes), words.edges
-    starts = np.flatnonzero(np.arange(len(words)) + window <= np.repeat(edges[1:], np.diff(edges)))
+    starts = words.windows(window)
     places, first, last, loose = symbols(spans, edges)
     names = spans.name(places[:-1], places[1:])
     # longest first, then by name; of equal ones the leftmost
@@ -110,7 +110,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                 "doc_id": batch.column("doc_id").take(pa.array(found["text"])),
                 "start": found["start"].astype(np.int32), "size": found["size"].astype(np.int32)})
 
-    every = docs.where("doc_id is not null").mapInArrow(
+    every = docs.mapInArrow(
         runs, "anchor long, content long, doc_id long, start int, size int")
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
     met = every.join(shared, "anchor").checkpoint()
@@ -166,7 +166,8 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     whole and not compared. Rows that repeat an id and its text count as
     one document; texts that share an id lose the same places.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.where("doc_id is not null")
     spans = repeated_spans(texts, window).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -189,7 +190,8 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "n_words": n_words, "n_removed": n_removed,
                 "kept": pa.array(kept, pa.string())})
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    nameless = docs.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return texts.join(spans, "doc_id", "left").unionAll(nameless).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

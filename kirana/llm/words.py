@@ -13,8 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+COUNTED_WORDS = 2_000_000
 SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -47,10 +50,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a column of texts: where each begins and ends among the
     bytes, a 64-bit hash of each, and in ``edges`` the number of the first
-    word of each text (with the number of words as last entry)."""
+    word of each text (with the number of words as last entry).
+    ``text_edges`` has the same for bytes."""
 
     def __init__(self, column: pa.Array):
         self.data, texts = text_bytes(column)
+        self.text_edges = texts
         inside = np.zeros(len(self.data) + 2, bool)
         inside[1:-1] = ~_SPACE[self.data]
         begins = inside[1:] & ~inside[:-1]
@@ -66,6 +71,62 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def texts(self) -> np.ndarray:
+        """For each word, the place of its text in the column."""
+        return np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
+
+    def windows(self, width: int) -> np.ndarray:
+        """The first words of all windows of ``width`` words inside a text."""
+        left = np.repeat(self.edges[1:], np.diff(self.edges)) - np.arange(len(self))
+        return np.flatnonzero(left >= width)
+
+
+def word_counts(docs: DataFrame, group: str, wanted: str = "true") -> DataFrame:
+    """How often each word occurs in the texts of each group: ``group``, the
+    word's hash and n. Rows that don't fulfil ``wanted`` don't count.
+
+    Tasks add up their own words first, so that a word's count reaches the
+    shuffle once per task and not once per text.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for name, (words, n) in held.items():
+                for a in range(0, len(words), 100_000):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(words[a:a + 100_000]), pa.string()),
+                         pa.array(words[a:a + 100_000].view(np.int64)), pa.array(n[a:a + 100_000])],
+                        [group, "word", "n"])
+            held.clear()
+
+        for batch in slices(batches):
+            names = batch.column(group).to_pylist()
+            words = Words(batch.column("text"))
+            texts = words.texts()
+            for name in set(names):
+                own = np.array([x == name for x in names])
+                found, n = np.unique(words.hashes[own[texts]], return_counts=True)
+                held[name] = _added(held.get(name), (found, n))
+            if sum(len(words) for words, _ in held.values()) > COUNTED_WORDS:
+                yield from flush()
+        yield from flush()
+
+    return (docs.where(wanted).select(F.col(group).cast("string").alias(group), "text")
+            .mapInArrow(counted, f"{group} string, word long, n long")
+            .groupBy(group, "word").agg(F.sum("n").alias("n")))
+
+
+def _added(one: tuple | None, two: tuple) -> tuple:
+    """The sum of two sorted tables of words and counts."""
+    if one is None:
+        return two
+    words = np.concatenate([one[0], two[0]])
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
+    return words[first], np.add.reduceat(np.concatenate([one[1], two[1]])[order], first)
+
 
 class Spans:
     """Names for spans of a sequence of hashes: equal spans get equal names,
