@@ -51,10 +51,13 @@ class Words:
     """The words of a column of texts: where each begins and ends among the
     bytes, a 64-bit hash of each, and in ``edges`` the number of the first
     word of each text (with the number of words as last entry).
-    ``text_edges`` has the same for bytes."""
+    ``text_edges`` has the same for bytes. With ``lower``, A to Z are read
+    as a to z."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, lower: bool = False):
         self.data, texts = text_bytes(column)
+        if lower:
+            self.data = LOWER[self.data]
         self.text_edges = texts
         inside = np.zeros(len(self.data) + 2, bool)
         inside[1:-1] = ~_SPACE[self.data]
@@ -81,9 +84,9 @@ class Words:
         return np.flatnonzero(left >= width)
 
 
-def word_counts(docs: DataFrame, group: str, wanted: str = "true") -> DataFrame:
+def word_counts(docs: DataFrame, group: str, lower: bool = False) -> DataFrame:
     """How often each word occurs in the texts of each group: ``group``, the
-    word's hash and n. Rows that don't fulfil ``wanted`` don't count.
+    word's hash and n.
 
     Tasks add up their own words first, so that a word's count reaches the
     shuffle once per task and not once per text.
@@ -102,7 +105,7 @@ def word_counts(docs: DataFrame, group: str, wanted: str = "true") -> DataFrame:
 
         for batch in slices(batches):
             names = batch.column(group).to_pylist()
-            words = Words(batch.column("text"))
+            words = Words(batch.column("text"), lower)
             texts = words.texts()
             for name in set(names):
                 own = np.array([x == name for x in names])
@@ -112,7 +115,7 @@ def word_counts(docs: DataFrame, group: str, wanted: str = "true") -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    return (docs.where(wanted).select(F.col(group).cast("string").alias(group), "text")
+    return (docs.select(F.col(group).cast("string").alias(group), "text")
             .mapInArrow(counted, f"{group} string, word long, n long")
             .groupBy(group, "word").agg(F.sum("n").alias("n")))
 
@@ -160,5 +163,7 @@ def _powers(n: int, base: int = 0xD6E8FEB86659FD93) -> list[np.ndarray]:
 
 
 _POWERS: list[np.ndarray] = []
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), list(SPACES))
 _BYTE_NAMES = mixed(np.arange(1, 257, dtype=np.uint64))
