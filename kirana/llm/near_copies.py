@@ -113,7 +113,9 @@ def buckets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def similarities(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Add the weighted Jaccard similarity of the texts ``text`` and ``other``."""
+    """The similarity of the texts ``text`` and ``other``: their weighted
+    Jaccard similarity, or the plain one if that is greater. So a family's
+    shingles can't become so common by its own size that it falls apart."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches), "other"):
             one, two = (Shingles(batch.column(x)) for x in ("text", "other"))
@@ -123,9 +125,11 @@ def similarities(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
             shared = np.flatnonzero(both[order][1:] == both[order][:-1])
             n, pair = batch.num_rows, (both[order] >> np.uint64(48)).astype(np.int64)
             common = np.bincount(pair[shared], np.minimum(weight[shared], weight[shared + 1]), n)
-            total = np.bincount(pair, weight, n) - common
+            weighted = common / np.maximum(np.bincount(pair, weight, n) - common, 1e-9)
+            common = np.bincount(pair[shared], minlength=n)
+            plain = common / np.maximum(np.bincount(pair, minlength=n) - common, 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("leader"), pa.array(common / np.maximum(total, 1e-9))],
+                [batch.column("doc_id"), batch.column("leader"), pa.array(np.maximum(weighted, plain))],
                 ["doc_id", "leader", "similarity"])
 
     return pairs.mapInArrow(compared, "doc_id long, leader long, similarity double")
@@ -187,8 +191,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """The group of each document: doc_id and group_id, the smallest doc_id
     among its near copies.
 
-    Two documents are near copies if their weighted Jaccard similarity is at
-    least ``SIMILARITY``, or if a chain of near copies connects them. Takes
+    Two documents are near copies if their similarity (see ``similarities``)
+    is at least ``SIMILARITY``, or if a chain of near copies connects them. Takes
     doc_id and text; other columns are ignored. Equal texts are always one
     group, also null and empty ones; a null counts as an empty text. Texts
     without words are near copies of equal ones only. A document without an
