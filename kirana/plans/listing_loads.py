@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import normalize_name
-from kirana.sources.delimited import listed_files, named_values, parse_export, report_of
+from kirana.sources.delimited import LoadReport, listed_files, named_values, parse_export, read_fields
 
 log = logging.getLogger(__name__)
 
 COMBINED_FILE = "Combined_dataset.csv"
+# Files with this in their path are versions of the combined file.
+COMBINED_MARK = "Combined_dataset"
 # Column order of the listing export format; columns outside it follow.
 EXPORT_COLUMNS = ["product_id", "title", "category", "initial_price", "discount",
                   "final_price", "rating", "ratings_count", "brand", "sizes", "colour"]
@@ -37,14 +40,20 @@ def source_file_name(file_name):
 
 def combined_listing_load(spark: SparkSession, root: str) -> DataFrame:
     """Records of every combined (comma-separated) export file under ``root``."""
-    body, columns = parse_export(spark, root, ",", glob=COMBINED_FILE)
-    df = named_values(body, columns)
-    report = report_of(body, columns)
+    export = parse_export(spark, root, ",", glob=COMBINED_FILE)
+    df = named_values(export)
+    report = export.report()
     report.files_listed = listed_files(spark, root, COMBINED_FILE)
     log.info("combined listing files: %d files (%d skipped), %d rows, %d columns, "
              "%d malformed lines dropped", report.files, report.files_skipped, report.rows,
              report.columns, report.dropped_records)
-    return df.select("file_name", "line_no", *_ordered(columns))
+    _warn_of_broken(report)
+    return df.select("file_name", "line_no", *_ordered(export.names))
+
+
+def _warn_of_broken(report: LoadReport) -> None:
+    if report.broken_files:
+        log.warning("left out files that could only be read in part: %s", ", ".join(report.broken_files))
 
 
 def folder_listing_load(spark: SparkSession, root: str) -> DataFrame:
@@ -54,17 +63,18 @@ def folder_listing_load(spark: SparkSession, root: str) -> DataFrame:
     ``source_file`` is the base name without ".csv". Files are stacked by
     column name; a column a file lacks is null.
     """
-    body, columns = parse_export(spark, root, "\t", glob="*.csv", exclude=COMBINED_FILE)
-    out = named_values(body, columns).select("file_name", "line_no",
+    export = parse_export(spark, root, "\t", glob="*.csv", exclude=COMBINED_MARK)
+    out = named_values(export).select("file_name", "line_no",
                     source_file_name(F.col("file_name")).alias("source_file"),
-                    *_ordered(columns))
-    report = report_of(body, columns)
-    report.files_listed = listed_files(spark, root, "*.csv", COMBINED_FILE)
+                    *_ordered(export.names))
+    report = export.report()
+    report.files_listed = listed_files(spark, root, "*.csv", COMBINED_MARK)
     sources = out.agg(F.count_distinct("source_file").alias("n")).first()["n"]
     log.info("listing folder: %d files merged (%d unreadable skipped), %d rows, "
              "%d columns, %d distinct source files, %d malformed lines dropped",
              report.files, report.files_skipped, report.rows, report.columns + 1,
              sources, report.dropped_records)
+    _warn_of_broken(report)
     return out
 
 
@@ -76,9 +86,13 @@ def header_names(listing_files: DataFrame) -> DataFrame:
     ``collides`` marks names that two fields of one file share.
     """
     headers = listing_files.where((F.col("line_no") == 1) & F.col("file_name").endswith(".csv"))
-    sep = F.when(F.element_at(F.split("file_name", "/"), -1) == COMBINED_FILE, F.lit(","))
-    fields = F.when(sep.isNotNull(), F.split("text", ",", -1)).otherwise(F.split("text", "\t", -1))
-    named = (headers.select("file_name", F.posexplode(fields).alias("pos", "raw_name"))
+    combined = F.element_at(F.split("file_name", "/"), -1) == COMBINED_FILE
+
+    @F.pandas_udf("array<string>")
+    def fields(text: pd.Series, comma: pd.Series) -> pd.Series:
+        return pd.Series([read_fields(t or "", "," if c else "\t", '"')[0] for t, c in zip(text, comma)])
+
+    named = (headers.select("file_name", F.posexplode(fields("text", combined)).alias("pos", "raw_name"))
              .select("file_name", (F.col("pos") + 1).cast("int").alias("position"),
                      "raw_name", normalize_name(F.col("raw_name")).alias("name")))
     same = Window.partitionBy("file_name", "name")

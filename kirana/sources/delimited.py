@@ -5,32 +5,34 @@ separated combined file. Files disagree on column order, case and spacing
 of their headers, some lack columns, and lines may be short, too long,
 blank, or part of a quoted field that spans lines. Spark's CSV reader
 either truncates long records or drops short ones and cannot tell the line
-a record starts on, so loading is built from Spark parts instead:
-
-1. ``numbered_lines``: read files as text with their path and split
-   offset; line numbers come from per-split line counts turned into
-   per-file offsets (a table with one row per split), so files are split
-   across tasks and never funnelled through one.
-2. ``csv_records``: a record starts on a line whose preceding quote count
-   in the file is even; the quote parity is again a per-split prefix plus a
-   per-file offset. Lines of a record are joined back with newlines.
-3. ``parse_records``: ``from_csv`` with a positional schema of
-   ``width + 1`` text fields splits each record; a record with more
-   fields than its file's header (an empty extra field counts, so fields
-   are counted on the text outside quoted spans) is too long, and short
-   records are padded with nulls.
+a record starts on, so loading reads the files as text, split by split:
+
+1. A first pass notes for each split how many lines it has, and where a
+   record is left open at its end: once for the case that the split begins
+   inside a quoted field and once for the case that it doesn't.
+2. These notes, one row per split, are put together file by file. That tells
+   for each split which case holds and which line numbers it has.
+3. A second pass cuts each split into records. Only records that cross a
+   split are put together from pieces.
 4. Values are mapped to columns by the file's own header (trimmed,
    lower-cased names), so reordered headers never move a value, and the
    files are stacked by column name.
+
+A quote opens a field only where the field begins; anywhere else it is a
+character like others. Lines may end in a line feed with or without a
+carriage return before it.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.text import MISSING_TOKENS, normalize_name, null_if_missing
@@ -38,9 +40,35 @@ from kirana.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-# A null marker no export contains, so that an empty field reads as "" and a
-# field that is absent reads as null.
-_ABSENT = "\u0000absent\u0000"
+# Notes on splits are sent to all tasks up to this number (a few MB); beyond
+# it, lines are shuffled to meet their split's note.
+MAX_SENT_SPLITS = 20_000
+
+
+def read_fields(text: str, sep: str, quote: str, inside: bool = False) -> tuple[list[str], bool]:
+    """The fields of a text, and whether it ends inside a quoted field.
+    ``inside`` tells that it begins in one."""
+    fields, at = [], 0
+    while True:
+        parts = []
+        if inside or text.startswith(quote, at):
+            at += 0 if inside else len(quote)
+            inside = False
+            while True:
+                end = text.find(quote, at)
+                if end < 0:
+                    return [*fields, "".join([*parts, text[at:]])], True
+                parts.append(text[at:end])
+                at = end + len(quote)
+                if not text.startswith(quote, at):
+                    break
+                parts.append(quote)
+                at += len(quote)
+        end = text.find(sep, at)
+        fields.append("".join([*parts, text[at:] if end < 0 else text[at:end]]))
+        if end < 0:
+            return fields, False
+        at = end + len(sep)
 
 
 def _path_of(root: str) -> str:
@@ -59,7 +87,8 @@ def raw_lines(spark: SparkSession, root: str, glob: str = "*",
               exclude: str | None = None) -> DataFrame:
     """Lines of the matching files under ``root`` with their split position.
 
-    Unreadable files are skipped. See ``tag_lines`` for the columns.
+    ``glob`` matches base names and ``exclude`` drops files whose path
+    contains it. Unreadable files are skipped. See ``tag_lines``.
     """
     text = (spark.read.option("lineSep", "\n").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
@@ -68,113 +97,141 @@ def raw_lines(spark: SparkSession, root: str, glob: str = "*",
 
 
 def tag_lines(text: DataFrame, root: str, exclude: str | None = None) -> DataFrame:
-    """(file_name, block, _seq, text) from a text scan (batch or micro-batch).
+    """(file_name, file_size, block, seq, text) from a text scan (batch or
+    micro-batch). ``block`` is where the line's split begins in the file and
+    ``seq`` increases along the lines of a split.
 
-    The file path and split start come from the scan's ``_metadata``, or
-    from ``_path`` and ``_block`` columns when a streaming query selected
-    them before its sink. ``_seq`` increases along the lines of each split,
-    which is all the numbering needs; it must be taken directly over the
-    scan.
+    File path, size and split start come from the scan's ``_metadata``, or
+    from ``_path``, ``_size`` and ``_block`` columns when a streaming query
+    selected them before its sink.
     """
     if "_path" in text.columns:
-        path, block = F.col("_path"), F.col("_block")
+        path, size, block = F.col("_path"), F.col("_size"), F.col("_block")
     else:
-        path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    raw = text.select(relative_name(path, root).alias("file_name"),
-                      block.alias("block"),
-                      F.monotonically_increasing_id().alias("_seq"),
+        path, size, block = (F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_block_start"))
+    raw = text.select(relative_name(path, root).alias("file_name"), size.alias("file_size"),
+                      block.alias("block"), F.monotonically_increasing_id().alias("seq"),
                       F.col("value").alias("text"))
-    if exclude:
-        raw = raw.where(~F.col("file_name").contains(exclude))
-    return raw
-
-
-def number_lines(raw: DataFrame) -> DataFrame:
-    """(file_name, block, line_no, text) with line numbers from 1 per file.
-
-    Each split's lines are numbered from its first ``_seq``; splits are
-    offset by the line counts of the file's earlier splits (one row per
-    split, so the offsets table stays small).
-    """
-    splits = (raw.groupBy("file_name", "block")
-              .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (raw.join(offsets, ["file_name", "block"])
-            .select("file_name", "block",
-                    (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"),
-                    "text"))
-
-
-def numbered_lines(spark: SparkSession, root: str, glob: str = "*",
-                   exclude: str | None = None) -> DataFrame:
-    """(file_name, block, line_no, text) for every line of the matching files.
-
-    ``file_name`` is relative to ``root``; ``glob`` matches base names and
-    ``exclude`` drops files whose path contains it.
-    """
-    return number_lines(raw_lines(spark, root, glob, exclude))
-
-
-def csv_records(lines: DataFrame, quote: str = '"') -> DataFrame:
-    """Join lines into records: (file_name, line_no of the first line, record).
-
-    Blank lines outside quotes are skipped.
-    """
-    q = (F.length("text") - F.length(F.regexp_replace("text", re.escape(quote), ""))) % 2
-    lines = lines.withColumn("_q", q.cast("int"))
-    per_split = (lines.groupBy("file_name", "block")
-                 .agg((F.sum("_q") % 2).alias("_p")))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    entry = per_split.select("file_name", "block",
-                             (F.coalesce(F.sum("_p").over(earlier), F.lit(0)) % 2).alias("_entry"))
-    in_split = Window.partitionBy("file_name", "block").orderBy("line_no")
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    marked = (lines.join(entry, ["file_name", "block"])
-              .withColumn("_open", (F.col("_entry") + F.coalesce(F.sum("_q").over(before), F.lit(0))) % 2)
-              .withColumn("_start_here", F.max(F.when(F.col("_open") == 0, F.col("line_no"))).over(upto)))
-    # a split may begin inside a record that started in an earlier split
-    last_start = (marked.groupBy("file_name", "block")
-                  .agg(F.max(F.when(F.col("_open") == 0, F.col("line_no"))).alias("_last")))
-    carried = last_start.select(
-        "file_name", "block",
-        F.max("_last").over(earlier).alias("_carried"))
-    assigned = (marked.join(carried, ["file_name", "block"])
-                .withColumn("_record", F.coalesce("_start_here", "_carried")))
-    records = (assigned.groupBy("file_name", "_record")
-               .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_lines")))
-    return (records.select("file_name", F.col("_record").alias("line_no"),
-                           F.array_join(F.transform("_lines", lambda s: s["text"]), "\n")
-                           .alias("record"))
-            .where(F.col("record") != ""))
-
-
-def _csv_options(sep: str, quote: str) -> dict:
-    return {"sep": sep, "quote": quote, "escape": quote, "nullValue": _ABSENT,
-            "emptyValue": "", "mode": "PERMISSIVE",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def field_count(record, sep: str, quote: str = '"'):
-    """Number of fields of a record: separators outside quoted spans, plus 1.
-
-    Counted on the text because the CSV parser reports an empty trailing
-    field and an absent one alike.
-    """
-    q = re.escape(quote)
-    unquoted = F.regexp_replace(record, f"{q}(?:[^{q}]|{q}{q})*{q}", "")
-    return F.size(F.split(unquoted, re.escape(sep), -1))
-
-
-def parse_records(records: DataFrame, width: int, sep: str, quote: str = '"') -> DataFrame:
-    """Add ``_fields``: an array of ``width`` positional text fields."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(F.col("record"), schema, _csv_options(sep, quote))
-    return records.withColumn("_fields", F.array(*[parsed[f"c{i}"] for i in range(width)]))
+    return raw.where(~F.col("file_name").contains(exclude)) if exclude else raw
+
+
+def split_notes(raw: DataFrame, sep: str, quote: str) -> DataFrame:
+    """One row per split: its lines and bytes, and for a start outside (0) and
+    inside (1) a quoted field whether it ends inside one (``open``) and on
+    which of its lines the last record begins (``last``, -1: before it)."""
+    def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notes: dict = {}
+        for batch in batches:
+            names, sizes, blocks, lines = (batch.column(c).to_pylist() for c in (
+                "file_name", "file_size", "block", "text"))
+            for name, size, block, line in zip(names, sizes, blocks, lines):
+                n = notes.setdefault((name, block), [size, 0, 0, False, 0, True, -1])
+                for k, inside in ((3, False), (5, True)):
+                    was_open = n[k]
+                    if not was_open:
+                        n[k + 1] = n[1]
+                    n[k] = read_fields(line, sep, quote, was_open)[1] if quote in line else was_open
+                n[1] += 1
+                n[2] += len(line.encode()) + 1
+        rows = [(*key, *n) for key, n in notes.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(names_of, r)) for r in rows], schema)
+
+    schema = pa.schema([("file_name", pa.string()), ("block", pa.int64()), ("file_size", pa.int64()),
+                        ("lines", pa.int64()), ("bytes", pa.int64()), ("open0", pa.bool_()), ("last0", pa.int64()),
+                        ("open1", pa.bool_()), ("last1", pa.int64())])
+    names_of = schema.names
+    return raw.select("file_name", "file_size", "block", "text").mapInArrow(
+        noted, "file_name string, block long, file_size long, lines long, bytes long, "
+               "open0 boolean, last0 long, open1 boolean, last1 long")
+
+
+def placed_splits(notes: DataFrame) -> DataFrame:
+    """For each split (file_name, block): ``before``, the number of lines
+    before it; ``begun``, the line on which a record begins that reaches into
+    it (0 if none); and ``complete``, whether the file could be read to its end
+    (for a compressed file this can't be told, and it counts as complete)."""
+    def placed(splits: pd.DataFrame) -> pd.DataFrame:
+        rows, before, begun = [], 0, 0
+        # the last line may lack its line feed, and a byte order mark isn't passed on
+        complete = splits["bytes"].sum() >= splits["file_size"].iloc[0] - 3
+        for s in splits.sort_values("block").itertuples():
+            rows.append((s.file_name, s.block, before, begun, complete))
+            is_open, last = (s.open1, s.last1) if begun else (s.open0, s.last0)
+            begun = 0 if not is_open else before + last + 1 if last >= 0 else begun
+            before += s.lines
+        return pd.DataFrame(rows, columns=["file_name", "block", "before", "begun", "complete"])
+
+    return notes.groupBy("file_name").applyInPandas(
+        placed, "file_name string, block long, before long, begun long, complete boolean")
+
+
+def csv_records(raw: DataFrame, sep: str, quote: str = '"') -> tuple[DataFrame, DataFrame]:
+    """Cut lines into records: (file_name, line_no of the first line, fields),
+    and the splits that they come from. Blank lines are skipped, and so are
+    files that could only be read in part."""
+    spark = raw.sparkSession
+    ensure_checkpoint_dir(spark)
+    splits = placed_splits(split_notes(raw, sep, quote)).checkpoint()
+    usable = splits.where("complete").drop("complete")
+    if splits.count() <= MAX_SENT_SPLITS:
+        placed = raw.join(F.broadcast(usable), ["file_name", "block"])
+    else:
+        placed = (raw.join(usable, ["file_name", "block"]).repartition("file_name", "block")
+                  .sortWithinPartitions("file_name", "block", "seq"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, line_no, begun, held, out = None, 0, 0, [], []
+
+        def rows() -> pa.RecordBatch:
+            got = pa.RecordBatch.from_pylist(out, pa.schema([
+                ("file_name", pa.string()), ("line_no", pa.int64()), ("fields", pa.list_(pa.string())),
+                ("part", pa.int64()), ("text", pa.string())]))
+            out.clear()
+            return got
+
+        def piece() -> None:
+            if held:
+                out.append({"file_name": split[0], "line_no": begun, "part": split[1], "text": "\n".join(held)})
+
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("file_name", "block", "before", "begun", "text")]
+            for name, block, before, reaches, line in zip(*columns):
+                if split != (name, block):
+                    piece()
+                    split, line_no, begun, held, first = (name, block), before, reaches, [], reaches > 0
+                    inside = first
+                line_no += 1
+                if not inside:
+                    begun = line_no
+                held.append(line)
+                if quote in line:
+                    inside = read_fields(line, sep, quote, inside)[1]
+                if inside:
+                    continue
+                if first:  # the end of a record that an earlier split has the beginning of
+                    piece()
+                elif (text := "\n".join(held).removesuffix("\r")):
+                    out.append({"file_name": name, "line_no": begun, "fields": read_fields(text, sep, quote)[0]})
+                held, first = [], False
+            yield rows()
+        piece()
+        yield rows()
+
+    cut_up = placed.select("file_name", "block", "before", "begun", "text").mapInArrow(
+        cut, "file_name string, line_no long, fields array<string>, part long, text string").checkpoint()
+    whole = cut_up.where("part is null").select("file_name", "line_no", "fields")
+    crossing = cut_up.where("part is not null").groupBy("file_name", "line_no").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("part", "text"))), lambda x: x["text"]),
+                     "\n").alias("text"))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = [read_fields(t.removesuffix("\r"), sep, quote)[0] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("file_name"), batch.column("line_no"),
+                                              pa.array(fields, pa.list_(pa.string()))], ["file_name", "line_no", "fields"])
+
+    return whole.unionAll(crossing.mapInArrow(
+        joined, "file_name string, line_no long, fields array<string>")), splits
 
 
 @dataclass
@@ -184,6 +241,7 @@ class LoadReport:
     columns: int
     dropped_records: int
     files_listed: int | None = None
+    broken_files: list[str] = field(default_factory=list)
 
     @property
     def files_skipped(self) -> int | None:
@@ -206,41 +264,49 @@ def listed_files(spark: SparkSession, root: str, glob: str = "*",
     return files.count()
 
 
+@dataclass
+class Export:
+    """Parsed files: ``body`` has file_name, line_no, fields, header (the
+    file's normalised names) and too_long for each record after the header;
+    ``names`` has every header name seen, in first-seen order."""
+
+    body: DataFrame
+    names: list[str]
+    splits: DataFrame
+
+    def report(self) -> LoadReport:
+        """Files read, records kept, columns, records dropped as too long, and
+        files left out because they broke off (up to 100 names)."""
+        row = self.body.agg(F.count_distinct("file_name").alias("files"),
+                            F.count(F.when(~F.col("too_long"), 1)).alias("rows"),
+                            F.count(F.when(F.col("too_long"), 1)).alias("dropped")).first()
+        broken = self.splits.where("not complete").select("file_name").distinct().orderBy("file_name").limit(100)
+        return LoadReport(int(row["files"]), int(row["rows"]), len(self.names), int(row["dropped"]),
+                          broken_files=[r[0] for r in broken.collect()])
+
+
 def parse_export(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
-                 exclude: str | None = None, quote: str = '"') -> tuple[DataFrame, list[str]]:
+                 exclude: str | None = None, quote: str = '"') -> Export:
     """Data records of every matching file; see ``parse_lines``."""
-    return parse_lines(numbered_lines(spark, root, glob, exclude), sep, quote)
+    return parse_lines(raw_lines(spark, root, glob, exclude), sep, quote)
 
 
-def parse_lines(lines: DataFrame, sep: str, quote: str = '"') -> tuple[DataFrame, list[str]]:
-    """Data records of numbered lines with their file's header and a length flag.
+def parse_lines(raw: DataFrame, sep: str, quote: str = '"') -> Export:
+    """Data records of lines (see ``tag_lines``) with their file's header.
 
-    Returns (records, names): records has file_name, line_no, ``_fields``,
-    ``_header`` (the file's normalised names) and ``_too_long``; names lists
-    every header name seen, in first-seen order. Only header-sized
-    statistics (the widest header and the distinct names) reach the driver.
+    The text is read twice; all else works on the records, which are kept in
+    the checkpoint folder. Only the distinct header names reach the driver.
     """
-    # Records feed three passes (header width, header names, body), so they
-    # are materialised once in the checkpoint folder.
-    ensure_checkpoint_dir(lines.sparkSession)
-    records = csv_records(lines, quote).checkpoint(eager=True)
-    headers = records.where(F.col("line_no") == 1)
-    # separators + 1 bounds the field count of a header from above
-    widest = (headers.agg(F.max(F.size(F.split("record", re.escape(sep), -1))).alias("n"))
-              .first()["n"]) or 0
-    parsed = parse_records(records, int(widest) + 1, sep, quote)
-    names_by_file = (parsed.where(F.col("line_no") == 1)
-                     .select("file_name",
-                             F.transform(F.filter("_fields", lambda x: x.isNotNull()),
-                                         normalize_name).alias("_header")))
-    seen = (names_by_file.select("file_name", F.posexplode("_header").alias("pos", "name"))
-            .groupBy("name").agg(F.min(F.struct("file_name", "pos")).alias("_first"))
-            .orderBy("_first").collect())
-    body = (parsed.where(F.col("line_no") > 1)
-            .join(names_by_file, "file_name")
-            .withColumn("_too_long", field_count(F.col("record"), sep, quote) > F.size("_header")))
+    records, splits = csv_records(raw, sep, quote)
+    headers = (records.where("line_no = 1")
+               .select("file_name", F.transform("fields", normalize_name).alias("header")))
+    seen = (headers.select("file_name", F.posexplode("header").alias("pos", "name"))
+            .groupBy("name").agg(F.min(F.struct("file_name", "pos")).alias("first"))
+            .orderBy("first").collect())
+    body = (records.where("line_no > 1").join(headers, "file_name")
+            .withColumn("too_long", F.size("fields") > F.size("header")))
     # a blank header field names no column
-    return body, [r["name"] for r in seen if r["name"]]
+    return Export(body, [r["name"] for r in seen if r["name"]], splits)
 
 
 def load_delimited(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
@@ -253,12 +319,11 @@ def load_delimited(spark: SparkSession, root: str, sep: str, glob: str = "*.csv"
     fields than their header are left out; shorter ones are padded with
     nulls; fields equal to a missing-value token become null.
     """
-    body, columns = parse_export(spark, root, sep, glob, exclude, quote)
-    return named_values(body, columns, tokens), columns
+    export = parse_export(spark, root, sep, glob, exclude, quote)
+    return named_values(export, tokens), export.names
 
 
-def named_values(body: DataFrame, columns: list[str],
-                 tokens: list[str] | None = None) -> DataFrame:
+def named_values(export: Export, tokens: list[str] | None = None) -> DataFrame:
     """(file_name, line_no, one column per name) from parsed records.
 
     Records longer than their header are left out; a field equal to a
@@ -267,23 +332,8 @@ def named_values(body: DataFrame, columns: list[str],
     tokens = tokens if tokens is not None else MISSING_TOKENS
 
     def value_of(name):
-        pos = F.array_position("_header", F.lit(name))
-        return null_if_missing(F.when(pos > 0, F.element_at("_fields", pos.cast("int"))), tokens)
-
-    return (body.where(~F.col("_too_long"))
-            .select("file_name", "line_no", *[value_of(c).alias(c) for c in columns]))
-
-
-def load_report(spark: SparkSession, root: str, sep: str, glob: str = "*.csv",
-                exclude: str | None = None, quote: str = '"') -> LoadReport:
-    """Files read, records kept, columns and records dropped as too long."""
-    body, columns = parse_export(spark, root, sep, glob, exclude, quote)
-    return report_of(body, columns)
-
+        pos = F.array_position("header", F.lit(name)).cast("int")
+        return null_if_missing(F.when(pos > 0, F.get("fields", pos - 1)), tokens)
 
-def report_of(body: DataFrame, columns: list[str]) -> LoadReport:
-    """Load figures of parsed records (see ``parse_lines``)."""
-    row = body.agg(F.count_distinct("file_name").alias("files"),
-                   F.count(F.when(~F.col("_too_long"), 1)).alias("rows"),
-                   F.count(F.when(F.col("_too_long"), 1)).alias("dropped")).first()
-    return LoadReport(int(row["files"]), int(row["rows"]), len(columns), int(row["dropped"]))
+    return (export.body.where(~F.col("too_long"))
+            .select("file_name", "line_no", *[value_of(c).alias(c) for c in export.names]))

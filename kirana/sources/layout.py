@@ -13,6 +13,7 @@ every task writing a small file into every partition folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kirana.sources.tables import STORE_SCHEMAS
 
@@ -30,14 +31,16 @@ def write_for_filters(df: DataFrame, path: str, partition_by: str, sort_by: str,
                       partitions: int | None = None) -> None:
     """Write ``df`` partitioned by one column and sorted by another in files.
 
-    Null partition values go to Spark's default partition folder and read
-    back as null; other values (including unusual spellings with spaces)
-    keep their text.
+    The folders are named by a copy of the partition column, which itself
+    stays in the files: folder names can't tell a null from an empty text,
+    and since a file holds few values of the column, its statistics let a
+    plain filter on the column skip it.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, partition_by, sort_by)
-     .sortWithinPartitions(partition_by, sort_by)
-     .write.mode("overwrite").partitionBy(partition_by).parquet(path))
+    folder = f"{partition_by}_folder"
+    (df.withColumn(folder, F.col(partition_by)).repartitionByRange(n, partition_by, sort_by)
+     .sortWithinPartitions(folder, partition_by, sort_by)
+     .write.mode("overwrite").partitionBy(folder).parquet(path))
 
 
 def write_store_layout(tables: dict[str, DataFrame], out_dir: str) -> None:

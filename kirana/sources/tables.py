@@ -7,6 +7,7 @@ still yields the documented schema.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,7 @@ LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price",
                 "discount_pct"]
 BATCH_COLUMNS = ["batch_id", "received_at", "order_id", "customer_id",
                  "order_date", "status", "total_amount", "lines"]
+FEED_COLUMNS = ["row_no", *ORDER_COLUMNS]
 LISTING_COLUMNS = ["row_no", "product_id", "title", "category",
                    "initial_price", "discount", "final_price", "rating",
                    "ratings_count", "brand", "seller", "url"]
@@ -76,6 +78,7 @@ TABLE_COLUMNS = {
     "order_headers": ORDER_COLUMNS,
     "order_lines": LINE_COLUMNS,
     "order_batches": BATCH_COLUMNS,
+    "order_feed": FEED_COLUMNS,
     "listings": LISTING_COLUMNS,
     "listing_files": LISTING_FILE_COLUMNS,
 }
@@ -92,6 +95,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if it doesn't exist. Any other failure to
+    read it is an error, not an absence."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "buyers")
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kirana.plans.listing_loads import COMBINED_FILE, EXPORT_COLUMNS, source_file_name
-from kirana.sources.delimited import named_values, number_lines, parse_lines, tag_lines
+from kirana.plans.listing_loads import COMBINED_MARK, EXPORT_COLUMNS, source_file_name
+from kirana.sources.delimited import named_values, parse_lines, tag_lines
 
 KEY_COLUMNS = ["file_name", "line_no", "source_file"]
 
@@ -30,12 +30,11 @@ def _append_batch(root: str, table: str, sep: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        raw = tag_lines(batch, root, exclude=COMBINED_FILE)
-        body, columns = parse_lines(number_lines(raw), sep)
-        rows = named_values(body, columns)
+        export = parse_lines(tag_lines(batch, root, exclude=COMBINED_MARK), sep)
+        rows = named_values(export)
         out = rows.select("file_name", "line_no",
                           source_file_name(F.col("file_name")).alias("source_file"),
-                          *columns)
+                          *export.names)
         out.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
     return handle
 
@@ -54,7 +53,7 @@ def start_folder_stream(spark: SparkSession, watch_dir: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(watch_dir).select(
-        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_block"), "value")
     writer = (lines.writeStream
               .foreachBatch(_append_batch(watch_dir, table, sep))

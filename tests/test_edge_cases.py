@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from kirana.operators import sales
 from kirana.plans import listing_loads
-from kirana.sources.delimited import numbered_lines
+from kirana.sources.delimited import raw_lines
 
 
 def test_lines_and_quoted_records_across_many_splits(spark, tmp_path):
@@ -31,7 +31,7 @@ def test_lines_and_quoted_records_across_many_splits(spark, tmp_path):
     try:
         got = listing_loads.folder_listing_load(spark, str(tmp_path / "exports"))
         got_rows = sorted((r["line_no"], r["id"], r["title"], r["price"]) for r in got.collect())
-        lines = numbered_lines(spark, str(tmp_path / "exports"), "*.csv")
+        lines = raw_lines(spark, str(tmp_path / "exports"), "*.csv")
         splits = lines.select("block").distinct().count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
