@@ -32,8 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.changes import append_rows, decrement_stock
+from kirana.operators.quality import ORDER_STATUSES
 from kirana.operators.running import running_totals
 from kirana.session import ensure_checkpoint_dir
+from kirana.sources.tables import read_if_there
 
 ACCEPT, REJECT = "accepted", "rejected"
 
@@ -111,7 +113,7 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
         return F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]),
                         lambda r: r.isNotNull())
 
-    o = (orders.select("batch_id", "order_id", "customer_id", "total_amount")
+    o = (orders.select("batch_id", "order_id", "customer_id", "status", "total_amount")
          .join(flag(_existing(buyers, "customer_id", orders), "_buyer"),
                "customer_id", "left")
          .join(flag(_existing(store_orders, "order_id", orders), "_taken"),
@@ -119,6 +121,7 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
     order_rules = o.select("batch_id", F.col("order_id").cast("bigint").alias("key"), failed([
         ("customer_id", F.col("_buyer").isNull()),
         ("order_id_exists", F.col("_taken").isNotNull()),
+        ("status", ~F.col("status").isin(ORDER_STATUSES)),
         ("total_amount", ~F.coalesce(F.col("total_amount") >= 0, F.lit(False))),
     ]).alias("_rules"))
 
@@ -136,6 +139,10 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
         ("discount_pct", ~F.coalesce(F.col("discount_pct").between(0, 100), F.lit(False))),
     ]).alias("_rules"))
 
+    repeated_items = (items.where("item_id is not null").groupBy("batch_id", F.col("item_id").alias("key"))
+                      .agg(F.array(F.lit("item_id_repeated")).alias("_rules"), F.count("*").alias("_n"))
+                      .where("_n > 1").select("batch_id", "key", "_rules"))
+
     usage = units_per_product(items).join(products.select("product_id", "stock_qty"),
                                           "product_id", "inner")
     if check_stock:
@@ -146,7 +153,7 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
         "batch_id", F.col("product_id").cast("bigint").alias("key"),
         F.array(F.lit("stock")).alias("_rules"))
 
-    return (order_rules.unionByName(item_rules).unionByName(stock_rules)
+    return (order_rules.unionByName(item_rules).unionByName(repeated_items).unionByName(stock_rules)
             .select("batch_id", F.explode("_rules").alias("rule"), "key"))
 
 
@@ -205,7 +212,8 @@ def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
     ``static_bad`` lists batch ids that break an order-independent rule.
     ``stock`` is (product_id, stock_qty) before the first batch. Batches are
     ordered by (batch_start, batch_id). ``work`` is a folder for the round
-    results; with ``resume`` a previous run's last round is picked up.
+    results; with ``resume`` the decisions of a previous run stand, and all
+    other batches, also those that have come since, are decided after it.
     """
     spark: SparkSession = orders.sparkSession
     ensure_checkpoint_dir(spark)
@@ -216,16 +224,15 @@ def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
     usage = usage.checkpoint(eager=True)
     ids = _batch_ids(orders, items).join(keys, "batch_id").checkpoint(eager=True)
 
-    start_round, state = 0, None
-    if resume:
-        start_round, state = _last_round(spark, work)
-    if state is None:
-        bad = static_bad.select("batch_id").distinct().withColumn("_bad", F.lit(True))
-        state = (keys.join(bad, "batch_id", "left")
-                 .select("batch_id", "batch_start",
-                         F.when(F.col("_bad"), F.lit(REJECT)).alias("state")))
-        state = _save_round(state, work, 0)
-        start_round = 0
+    start_round, saved = _last_round(spark, work) if resume else (0, None)
+    bad = static_bad.select("batch_id").distinct().withColumn("_bad", F.lit(True))
+    state = (keys.join(bad, "batch_id", "left")
+             .withColumn("state", F.when(F.col("_bad"), F.lit(REJECT))))
+    if saved is not None:
+        state = (state.join(saved.select("batch_id", F.col("state").alias("_saved")), "batch_id", "left")
+                 .withColumn("state", F.coalesce("_saved", "state")))
+        start_round += 1
+    state = _save_round(state.select("batch_id", "batch_start", "state"), work, start_round)
 
     rnd = start_round
     while state.where(F.col("state").isNull()).limit(1).count() > 0:
@@ -285,28 +292,32 @@ def _save_round(state: DataFrame, work: str, rnd: int) -> DataFrame:
 
 
 def _last_round(spark: SparkSession, work: str) -> tuple[int, DataFrame | None]:
-    try:
-        done = spark.read.parquet(f"{work}/rounds/_done")
-    except Exception:
-        return 0, None
-    row = done.agg(F.max("round").alias("r")).first()
-    if row is None or row["r"] is None:
+    done = read_if_there(spark, f"{work}/rounds/_done")
+    rnd = done.agg(F.max("round")).first()[0] if done is not None else None
+    if rnd is None:
         return 0, None
-    rnd = int(row["r"])
-    return rnd, spark.read.parquet(f"{work}/rounds/round={rnd:06d}")
+    return int(rnd), spark.read.parquet(f"{work}/rounds/round={int(rnd):06d}")
+
+
+def accepted_rows(decisions: DataFrame, orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Orders and lines of accepted batches, each with its batch's place in
+    the arrival order (batch_start, batch_id) where decisions have one."""
+    place = [c for c in ("batch_start", "batch_id") if c in decisions.columns]
+    ok = decisions.where(F.col("accepted")).select(*place)
+    new_orders = (orders.drop("batch_start").join(ok, "batch_id")
+                  .select("order_id", "customer_id", "order_date", "status",
+                          F.col("total_amount").cast("decimal(12,2)").alias("total_amount"), *place))
+    new_items = items.join(ok, "batch_id").select("item_id", "order_id", "product_id", "quantity",
+                                                  "unit_price", "discount_pct", *place)
+    return new_orders, new_items
 
 
 def apply_accepted(decisions: DataFrame, orders: DataFrame, items: DataFrame,
                    store_orders: DataFrame, store_lines: DataFrame,
                    products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Store tables after the accepted batches: orders, lines, products."""
-    ok = decisions.where(F.col("accepted")).select("batch_id")
-    new_orders = (orders.join(ok, "batch_id", "left_semi")
-                  .select("order_id", "customer_id", "order_date", "status",
-                          F.col("total_amount").cast("decimal(12,2)").alias("total_amount")))
-    new_items = (items.join(ok, "batch_id", "left_semi")
-                 .select("item_id", "order_id", "product_id", "quantity", "unit_price",
-                         "discount_pct"))
+    new_orders, new_items = (df.drop("batch_start", "batch_id")
+                             for df in accepted_rows(decisions, orders, items))
     return (append_rows(store_orders.select(*new_orders.columns), new_orders),
             append_rows(store_lines.select(*new_items.columns), new_items),
             decrement_stock(products, new_items))

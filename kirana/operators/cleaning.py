@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kirana.functions.text import clean_price, coerce_number
+from kirana.functions.text import clean_price, coerce_number, parse_number, strip_space
 from kirana.operators.quantiles import exact_quantiles
 
 LISTING_KEY_COLUMNS = ["product_id", "title", "rating", "ratings_count",
@@ -88,6 +88,27 @@ def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]
     return {r["column_name"]: r["median"] for r in rows}
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The columns to fill with medians: those of the listing's figures that
+    have a numeric type. A price or rating that is text is filled as text."""
+    return [f.name for f in df.schema.fields if f.name in (*IMPUTED_NUMERIC, "initial_price")
+            and isinstance(f.dataType, T.NumericType)]
+
+
+def typed_listings(df: DataFrame) -> DataFrame:
+    """Give listings read as text the types that their values have.
+
+    product_id, discount and ratings_count become numbers, and anything else
+    in them null. initial_price and rating become numbers if all of their
+    values are; one pass over the table tells.
+    """
+    always = ["product_id", "discount", "ratings_count"]
+    maybe = ["initial_price", "rating"]
+    number = {c: parse_number(strip_space(c)) for c in always + maybe}
+    others = df.agg(*[F.count(F.when(F.col(c).isNotNull() & number[c].isNull(), 1)).alias(c) for c in maybe]).first()
+    return df.withColumns({c: number[c] for c in always + [c for c in maybe if others[c] == 0]})
+
+
 def impute_median(df: DataFrame, columns: list[str],
                   medians: dict[str, float | None] | None = None) -> DataFrame:
     """Fill nulls and NaN of numeric ``columns`` with their medians, as doubles."""
@@ -117,7 +138,7 @@ def drop_duplicate_rows(df: DataFrame, order: str = "row_no") -> DataFrame:
 def keep_first_by_key(df: DataFrame, key: str = "product_id", order: str = "row_no") -> DataFrame:
     """Keep the lowest-``order`` row of each key.
 
-    A hash aggregate of ``min(struct(order, ...))`` keeps one row per key in
+    A sort aggregate of ``min(struct(order, ...))`` keeps one row per key in
     each task before the shuffle, so a key held by a third of the rows does
     not gather in one task.
     """
@@ -182,12 +203,13 @@ class CleaningReport:
 
 def imputed_listings(df: DataFrame, order: str = "row_no",
                      medians: dict[str, float | None] | None = None) -> DataFrame:
-    """Steps 1 to 3: numeric medians, text "Unknown", coerced list price."""
-    numeric = [c for c in IMPUTED_NUMERIC if c in df.columns]
-    out = impute_median(df, numeric, medians)
+    """Steps 1 to 3: numeric medians, text "Unknown", and list price and
+    rating as numbers where they are text."""
+    out = impute_median(df, numeric_columns(df), medians)
     out = impute_text(out, "Unknown", exclude=(order,))
-    if "initial_price" in out.columns:
-        out = with_coerced_price(out)
+    for column in ("initial_price", "rating"):
+        if dict(df.dtypes).get(column) == "string":
+            out = with_coerced_price(out, column)
     return out
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.money import line_net
+from kirana.sources.tables import STORE_SCHEMAS
 
 ORDER_STATUSES = ["Pending", "Shipped", "Delivered", "Cancelled"]
 
@@ -148,22 +149,26 @@ def audit(tables: dict[str, DataFrame], rules: list[TableRules] = STORE_RULES) -
 
 def checked_rows(df: DataFrame, rules: TableRules,
                  parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of ``df`` with ``_rules``, the rules each one breaks.
+    """Distinct rows of ``df`` in the table's declared types, with ``_rules``,
+    the rules each one breaks, and ``given``, the row as it came if it breaks any.
 
-    Exact repeated rows collapse to one first; a key that still repeats
-    rejects all of its rows. References are checked against ``parents``,
-    which should hold the parents' kept rows. A row is kept when
+    A value that doesn't fit its column's type breaks the rule ``type`` and
+    becomes null. Exact repeated rows collapse to one first; a key that still
+    repeats rejects all of its rows. References are checked against
+    ``parents``, which should hold the parents' kept rows. A row is kept when
     ``_rules`` is empty.
     """
-    return with_rule_failures(df.select(*rules.columns).distinct(), rules, parents)
-
-
-def kept_and_rejected(df: DataFrame, rules: TableRules,
-                      parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split ``checked_rows`` into kept rows and rejected rows with rules."""
-    checked = checked_rows(df, rules, parents)
-    return (checked.where(F.size("_rules") == 0).drop("_rules"),
-            checked.where(F.size("_rules") > 0))
+    raw = df.select(*rules.columns).distinct()
+    typed = raw.select(F.struct(*rules.columns).alias("given"), *[
+        F.col(f.name).try_cast(f.dataType).alias(f.name) for f in STORE_SCHEMAS[rules.name].fields])
+    unfit = {c: F.col(f"given.{c}").isNotNull() & F.col(c).isNull() for c in rules.columns}
+    wrong = F.filter(F.array(*[F.when(test, F.lit(f"type:{c}")) for c, test in unfit.items()]),
+                     lambda r: r.isNotNull())
+    # a value that doesn't fit is there, so it doesn't count as missing
+    there = F.transform(wrong, lambda r: F.replace(r, F.lit("type:"), F.lit("required:")))
+    checked = with_rule_failures(typed, rules, parents).withColumn(
+        "_rules", F.concat(wrong, F.array_except("_rules", there)))
+    return checked.withColumn("given", F.when(F.size("_rules") > 0, F.col("given")))
 
 
 def row_counts(tables: dict[str, DataFrame], prefix: str = "rows:") -> DataFrame:

@@ -6,78 +6,49 @@ product), that task does all the work. ``running_totals`` gives the same
 "sum over earlier rows of my group" without that funnel:
 
 1. rows are range-partitioned on (keys, order), so a hot key is spread over
-   many consecutive partitions, and sorted inside each partition;
-2. a vectorised pass (``mapInPandas``) computes running sums inside each
-   partition, carrying totals across Arrow batches;
-3. per (partition, key) totals -- at most one row per key and partition --
-   are turned into offsets with a small window over partition ids, and
-   joined back on (partition, key).
+   many consecutive ranges, and each row notes its range;
+2. a window per range and key computes running sums inside each range;
+3. per (range, key) totals -- at most one row per key and range -- are
+   turned into offsets with a small window over the ranges, and joined back.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kirana.session import ensure_checkpoint_dir
 
 
-def _local_running(names: list[str]):
-    """Per-partition running sums; a closure, so executors get it by value."""
-    def run(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carried: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            group = pdf["_group"]
-            out = pdf.assign(_pid=pid)
-            for name in names:
-                v = pdf[f"_v_{name}"].fillna(0).astype("int64")
-                before = v.groupby(group, sort=False).cumsum() - v
-                start = group.map(lambda g, n=name: carried.get((n, g), 0)).astype("int64")
-                out[f"_local_{name}"] = before + start
-                for g, total in v.groupby(group, sort=False).sum().items():
-                    carried[(name, g)] = carried.get((name, g), 0) + int(total)
-            yield out
-    return run
-
-
 def running_totals(df: DataFrame, keys: list[str], order: list[str],
                    values: dict[str, Column], partitions: int | None = None) -> DataFrame:
     """Add, for each ``name -> value``, the sum of ``value`` over the rows of
     the same ``keys`` that come earlier in ``order`` (current row excluded).
 
-    Values are integers; nulls count as 0. ``order`` must be unique within a
-    key for the result to be well defined.
+    Values are integers; nulls count as 0. Rows with null keys form groups
+    like others. ``order`` must be unique within a key for the result to be
+    well defined.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = list(values)
-    group = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
-    with_values = df.withColumns({**{f"_v_{n}": v.cast("bigint") for n, v in values.items()},
-                                  "_group": group})
-    schema = T.StructType(
-        with_values.schema.fields
-        + [T.StructField("_pid", T.IntegerType())]
-        + [T.StructField(f"_local_{n}", T.LongType()) for n in names])
-    ranged = (with_values.repartitionByRange(parts, *keys, *order)
-              .sortWithinPartitions(*keys, *order)
-              .mapInPandas(_local_running(names), schema))
-    # read twice below (totals and rows), so keep one copy
-    ranged = ranged.checkpoint(eager=True)
-    totals = ranged.groupBy("_pid", *keys).agg(
-        *[F.sum(f"_v_{n}").alias(f"_part_{n}") for n in names])
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
+    amounts = {f"_v_{n}": F.coalesce(v.cast("bigint"), F.lit(0)) for n, v in values.items()}
+    # the ranges come from a sample, so they are fixed on disk before use
+    ranged = (df.withColumns(amounts).repartitionByRange(parts, *keys, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    inside = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", *keys).agg(*[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in values])
     offsets = totals.select(
-        "_pid", *keys,
-        *[F.coalesce(F.sum(f"_part_{n}").over(earlier), F.lit(0)).alias(f"_off_{n}")
-          for n in names])
-    joined = ranged.join(offsets, ["_pid", *keys])
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_off_{n}") + F.col(f"_local_{n}")).alias(n) for n in names])
+        F.col("_range").alias("_of_range"), *[F.col(k).alias(f"_of_{k}") for k in keys],
+        *[F.coalesce(F.sum(f"_v_{n}").over(earlier), F.lit(0)).alias(f"_off_{n}") for n in values])
+    local = ranged.withColumns({f"_in_{n}": F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)) for n in values})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys],
+                  F.col("_range") == F.col("_of_range"))
+    return local.join(offsets, same).select(
+        *df.columns, *[(F.col(f"_off_{n}") + F.col(f"_in_{n}")).alias(n) for n in values])

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from kirana.operators import batches as b
 from kirana.operators import quality
-from kirana.session import work_dir
+from kirana.operators.changes import append_rows
+from kirana.session import output_dir, work_dir
 from kirana.sources import tables as t
 
 log = logging.getLogger(__name__)
@@ -31,12 +32,28 @@ def _incoming(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame,
     return orders, spark.read.parquet(f"{out}/incoming/items")
 
 
-def _write_store(spark: SparkSession, out: str, orders: DataFrame, lines: DataFrame,
-                 products: DataFrame) -> dict[str, DataFrame]:
-    tables = {"order_headers": orders, "order_lines": lines, "products": products}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/store/{name}")
-    return {name: spark.read.parquet(f"{out}/store/{name}") for name in tables}
+def _append_to_store(spark: SparkSession, out: str, base: dict[str, DataFrame], decisions: DataFrame,
+                     orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """Write what accepted batches add to the store, and return the store.
+
+    Only new orders and lines and the stock of products that they take from
+    are written, so the cost follows the batches and not the store. New rows
+    carry their batch's place in the arrival order: the store as it stood
+    after any batch is the base tables and the new rows up to it.
+    """
+    new_orders, new_items = b.accepted_rows(decisions, orders, items)
+    new_orders.write.mode("overwrite").parquet(f"{out}/added/order_headers")
+    new_items.write.mode("overwrite").parquet(f"{out}/added/order_lines")
+    added = {name: spark.read.parquet(f"{out}/added/{name}") for name in ("order_headers", "order_lines")}
+    taken = added["order_lines"].groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    (base["products"].join(taken, "product_id")
+     .select("product_id", (F.col("stock_qty") - F.col("units")).cast("int").alias("stock_qty"))
+     .write.mode("overwrite").parquet(f"{out}/stock"))
+    stock = spark.read.parquet(f"{out}/stock").withColumnRenamed("stock_qty", "_left")
+    products = (base["products"].join(stock, "product_id", "left")
+                .withColumn("stock_qty", F.coalesce("_left", "stock_qty")).select(*base["products"].columns))
+    return {"products": products, **{
+        name: append_rows(base[name], rows.select(*base[name].columns)) for name, rows in added.items()}}
 
 
 def apply_batches_alone(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -48,9 +65,8 @@ def apply_batches_alone(spark: SparkSession, data_dir: str, out: str) -> DataFra
     decisions.write.mode("overwrite").parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     violations.write.mode("overwrite").parquet(f"{out}/violations")
-    new_orders, new_lines, lowered = b.apply_accepted(decisions, orders, items, headers,
-                                                      lines, products)
-    _write_store(spark, out, new_orders, new_lines, lowered)
+    base = {"order_headers": headers, "order_lines": lines, "products": products}
+    _append_to_store(spark, out, base, decisions, orders, items)
     return decisions
 
 
@@ -59,10 +75,11 @@ def replay_batches(spark: SparkSession, data_dir: str, out: str):
 
     Writes under ``out``: the incoming orders and items, the violations of
     order-independent rules, the decision rounds (a rerun into the same
-    folder continues from the last finished round), the decisions with each
-    batch's place in the arrival order, and the final store tables. The
-    store after any single batch is ``operators.batches.store_after`` over
-    these. Returns (decisions, items, store tables).
+    folder keeps the decisions made and goes on with the other batches), the
+    decisions with each batch's place in the arrival order, and the orders,
+    lines and stock that accepted batches change. The store after any single
+    batch is ``operators.batches.store_after`` over these. Returns
+    (decisions, items, store tables).
     """
     orders, items = _incoming(spark, data_dir, out)
     buyers, products = t.buyers(spark, data_dir), t.products(spark, data_dir)
@@ -78,18 +95,27 @@ def replay_batches(spark: SparkSession, data_dir: str, out: str):
     decisions = replay.decisions.join(summary, "batch_id")
     decisions.write.mode("overwrite").parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
-    new_orders, new_lines, lowered = b.apply_accepted(decisions, orders, items, headers,
-                                                      lines, products)
-    store = _write_store(spark, out, new_orders, new_lines, lowered)
-    return decisions, items, store
+    base = {"order_headers": headers, "order_lines": lines, "products": products}
+    return decisions, items, _append_to_store(spark, out, base, decisions, orders, items)
 
 
 def order_batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_batches_alone(spark, data_dir, work_dir(spark, "batch-apply"))
 
 
+def _store_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the store tables as they are now, from their files' sizes
+    and times. Decisions made against them hold until the tables change."""
+    paths = [t.table_path(data_dir, name) for name in ("buyers", "products", "order_headers", "order_lines")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+
+
 def order_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    decisions, items, _ = replay_batches(spark, data_dir, work_dir(spark, "batch-replay"))
+    """Apply all batches in arrival order; a rerun goes on after the last one
+    applied to the same store."""
+    out = output_dir(spark, "batch-replay", f"{data_dir} {_store_version(spark, data_dir)}")
+    decisions, items, _ = replay_batches(spark, data_dir, out)
     return b.stock_changes(decisions, items, t.products(spark, data_dir))
 
 

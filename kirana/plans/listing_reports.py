@@ -9,9 +9,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kirana.operators import cleaning, profiling
 from kirana.operators.quantiles import approx_quantiles, numeric_columns
+from kirana.plans.listing_loads import combined_listing_load
 from kirana.session import output_dir
 from kirana.sources import tables as t
 from kirana.sources.export import export_csv
@@ -91,8 +94,9 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_listings(t.listings(spark, data_dir), ORDER)
 
 
-def export_clean_listings(listings: DataFrame, base: str):
-    """Clean ``listings``, write them under ``base`` and report.
+def export_clean_listings(listings: DataFrame, base: str, order: str = ORDER):
+    """Clean ``listings``, write them under ``base`` and report. ``order`` is
+    the column that orders rows; if it is a struct, its fields are written.
 
     The cleaned rows are materialised once as Parquet (``base/cleaned``);
     the CSV export (``base/csv``), the report and the returned DataFrame all
@@ -100,11 +104,12 @@ def export_clean_listings(listings: DataFrame, base: str):
     (cleaned rows, cleaning report, export report).
     """
     spark = listings.sparkSession
-    medians = cleaning.column_medians(
-        listings, [c for c in cleaning.IMPUTED_NUMERIC if c in listings.columns])
-    report = cleaning.cleaning_report(listings, ORDER, medians)
-    cleaning.clean_listings(listings, ORDER, medians).write.mode("overwrite").parquet(
-        f"{base}/cleaned")
+    medians = cleaning.column_medians(listings, cleaning.numeric_columns(listings))
+    report = cleaning.cleaning_report(listings, order, medians)
+    cleaned = cleaning.clean_listings(listings, order, medians)
+    if isinstance(listings.schema[order].dataType, StructType):
+        cleaned = cleaned.select(f"{order}.*", *[c for c in cleaned.columns if c != order])
+    cleaned.write.mode("overwrite").parquet(f"{base}/cleaned")
     cleaned = spark.read.parquet(f"{base}/cleaned")
     exported = export_csv(cleaned, f"{base}/csv", rows=report.rows_out)
     log.info("listing export: %d rows in, %d exact copies removed, %d repeated "
@@ -114,6 +119,21 @@ def export_clean_listings(listings: DataFrame, base: str):
     return cleaned, report, exported
 
 
+def clean_raw_exports(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """From the combined export files under ``root`` to one cleaned export.
+
+    Reads the files, gives the columns types and cleans all records as one
+    table, ordered by file name and line. Writes under ``base``.
+    """
+    records = combined_listing_load(spark, root)
+    values = [c for c in records.columns if c not in ("file_name", "line_no")]
+    # the records feed several passes, so keep them once
+    records.select(F.struct("file_name", "line_no").alias("place"), *values).write.mode(
+        "overwrite").parquet(f"{base}/records")
+    typed = cleaning.typed_listings(spark.read.parquet(f"{base}/records"))
+    return export_clean_listings(typed, base, order="place")[0]
+
+
 def listing_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the listings, write them as CSV and report what was written."""
     cleaned, _, _ = export_clean_listings(t.listings(spark, data_dir),

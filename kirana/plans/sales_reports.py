@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.operators import sales
+from kirana.operators import baskets, sales
 from kirana.sources import tables as t
 
 
@@ -163,3 +163,16 @@ def category_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.buyer_cohort_retention(t.buyers(spark, data_dir),
                                         t.order_headers(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.bought_together(t.order_lines(spark, data_dir), t.products(spark, data_dir))
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.stock_cover(t.products(spark, data_dir), t.order_headers(spark, data_dir),
+                               t.order_lines(spark, data_dir))
+
+
+def state_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.revenue_by_place(t.buyers(spark, data_dir), t.order_headers(spark, data_dir))

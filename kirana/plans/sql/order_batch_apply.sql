@@ -1,9 +1,9 @@
 -- Each batch validated alone against the store as given: accepted, orders, items, units.
 WITH firsts AS (
   SELECT batch_id, order_id,
-         arg_min({'customer_id': customer_id, 'total_amount': total_amount, 'lines': lines}, received_at) AS r
+         arg_min({'customer_id': customer_id, 'status': status, 'total_amount': total_amount, 'lines': lines}, received_at) AS r
   FROM order_batches GROUP BY batch_id, order_id),
-o AS (SELECT batch_id, order_id, r.customer_id AS customer_id, r.total_amount AS total_amount, r.lines AS lines
+o AS (SELECT batch_id, order_id, r.customer_id AS customer_id, COALESCE(r.status, 'Pending') AS status, r.total_amount AS total_amount, r.lines AS lines
       FROM firsts),
 i AS (SELECT batch_id, order_id, l.item_id AS item_id, l.product_id AS product_id, l.quantity AS quantity,
              l.unit_price AS unit_price, COALESCE(l.discount_pct, 0) AS discount_pct
@@ -11,7 +11,9 @@ i AS (SELECT batch_id, order_id, l.item_id AS item_id, l.product_id AS product_i
 bad AS (
   SELECT batch_id FROM o WHERE NOT EXISTS (SELECT 1 FROM buyers b WHERE b.customer_id = o.customer_id)
   UNION SELECT batch_id FROM o WHERE EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = o.order_id)
+  UNION SELECT batch_id FROM o WHERE status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')
   UNION SELECT batch_id FROM o WHERE NOT COALESCE(total_amount >= 0, false)
+  UNION SELECT batch_id FROM i WHERE item_id IS NOT NULL GROUP BY batch_id, item_id HAVING COUNT(*) > 1
   UNION SELECT batch_id FROM i WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
   UNION SELECT batch_id FROM i WHERE EXISTS (SELECT 1 FROM order_lines x WHERE x.item_id = i.item_id)
   UNION SELECT batch_id FROM i WHERE NOT COALESCE(quantity > 0, false)

@@ -27,29 +27,22 @@ def load_store(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     Tables load parent-first (buyers and products, then orders, then lines)
     and each child's references are checked against the parent rows kept
     on disk, so a rejected buyer also rejects its orders and their lines.
-    A rerun overwrites the previous load. Returns (table_name, rows_in,
-    rows_kept, rows_rejected).
+    Each row is written once, into the folder of kept or of rejected rows
+    (see ``loaded_rows``). A rerun overwrites the previous load. Returns
+    (table_name, rows_in, rows_kept, rows_rejected).
     """
     spark = next(iter(raw.values())).sparkSession
     kept: dict[str, DataFrame] = {}
     counts = []
     for rules in quality.STORE_RULES:
-        # evaluate the rules once: write every distinct row with its broken
-        # rules, then split that table into kept and rejected rows
-        checked = quality.checked_rows(raw[rules.name], rules, kept)
-        checked.write.mode("overwrite").parquet(f"{out_dir}/checked/{rules.name}")
-        checked = spark.read.parquet(f"{out_dir}/checked/{rules.name}")
-        (t.as_declared(checked.where(F.size("_rules") == 0), rules.name)
-         .write.mode("overwrite").parquet(f"{out_dir}/{rules.name}"))
-        (checked.where(F.size("_rules") > 0)
-         .write.mode("overwrite").parquet(f"{out_dir}/rejected/{rules.name}"))
-        kept[rules.name] = spark.read.parquet(f"{out_dir}/{rules.name}")
-        rejected = spark.read.parquet(f"{out_dir}/rejected/{rules.name}")
-        for kind, df in (("rows_in", raw[rules.name]), ("rows_kept", kept[rules.name]),
-                         ("rows_rejected", rejected)):
+        name = rules.name
+        (quality.checked_rows(raw[name], rules, kept).withColumn("kept", F.size("_rules") == 0)
+         .write.mode("overwrite").partitionBy("kept").parquet(f"{out_dir}/{name}"))
+        kept[name] = loaded_rows(spark, out_dir, name)
+        for kind, df in (("rows_in", raw[name]), ("rows_kept", kept[name]),
+                         ("rows_rejected", loaded_rows(spark, out_dir, name, kept=False))):
             counts.append(df.agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit(rules.name).alias("table_name"),
-                                  F.lit(kind).alias("kind"), "n"))
+                          .select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n"))
     stacked = counts[0]
     for c in counts[1:]:
         stacked = stacked.unionByName(c)
@@ -58,6 +51,13 @@ def load_store(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
                    for k in ("rows_in", "rows_kept", "rows_rejected")]))
 
 
+def loaded_rows(spark: SparkSession, out_dir: str, name: str, kept: bool = True) -> DataFrame:
+    """The rows of a loaded table: those kept, in their declared types, or
+    those rejected, with the rules they break and the row as it was given."""
+    rows = spark.read.parquet(f"{out_dir}/{name}").where(F.col("kept") == kept).drop("kept")
+    return t.as_declared(rows, name) if kept else rows
+
+
 def order_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated load of the four raw tables into the session's work folder.
 

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kirana.operators import batches as b
+from kirana.sources.tables import read_if_there
 
 LINE_TYPE = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()),
@@ -76,9 +77,8 @@ class BatchStreamState:
 
     # -- reading committed state ---------------------------------------
     def _commits(self) -> list[tuple[int, int | None]]:
-        try:
-            marks = self.spark.read.parquet(f"{self.dir}/_commits")
-        except Exception:
+        marks = read_if_there(self.spark, f"{self.dir}/_commits")
+        if marks is None:
             return []
         return sorted((int(r["step"]), r["stream_epoch"])
                       for r in marks.select("step", "stream_epoch").collect())
@@ -102,9 +102,16 @@ class BatchStreamState:
         taken = self._read("taken_total", epochs[-1:], TAKEN_SCHEMA)
         return orders, items, taken
 
-    def _decided_ids(self, epochs: list[int]) -> DataFrame:
-        """Batch ids decided in ``epochs`` (cumulative, one folder per step)."""
-        return self._read("decided", epochs[-1:], "batch_id long")
+    def _undecided(self, rows: DataFrame, epochs: list[int]) -> DataFrame:
+        """The rows of batches that no committed step has decided. Each step
+        adds its decisions to a folder of its own; of these, only files whose
+        range of batch ids meets the incoming one are read."""
+        low, high = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if not epochs or low is None:
+            return rows
+        decided = (self.spark.read.schema(DECISION_SCHEMA + ", epoch int").parquet(f"{self.dir}/decisions")
+                   .where((F.col("epoch") <= epochs[-1]) & F.col("batch_id").between(low, high)))
+        return rows.join(decided.select("batch_id"), "batch_id", "left_anti")
 
     def _pending_and_watermark(self, epochs):
         if not epochs:
@@ -122,9 +129,7 @@ class BatchStreamState:
         done = [step for step, _ in commits]
         epoch = (done[-1] + 1) if done else 0
         pending, watermark = self._pending_and_watermark(done)
-        decided = self._decided_ids(done)
-        rows = (pending.unionByName(new_rows.select(*BATCH_SCHEMA.fieldNames()))
-                .join(decided, "batch_id", "left_anti")
+        rows = (self._undecided(pending.unionByName(new_rows.select(*BATCH_SCHEMA.fieldNames())), done)
                 .dropDuplicates(["batch_id", "order_id", "received_at"]))
         rows.write.mode("overwrite").parquet(f"{self.dir}/work/rows/epoch={epoch}")
         rows = self.spark.read.parquet(f"{self.dir}/work/rows/epoch={epoch}")
@@ -141,7 +146,7 @@ class BatchStreamState:
         if ready.isEmpty():
             self._nothing_decided(epoch)
         else:
-            self._decide(ready_rows, done, epoch)
+            self._decide(ready_rows, done, epoch, "flush" if final else f"epoch-{stream_epoch}")
         self._carry_totals(done, epoch)
         waiting.write.mode("overwrite").parquet(f"{self.dir}/pending/epoch={epoch}")
         self.spark.createDataFrame([(watermark,)], "watermark timestamp").write.mode(
@@ -150,11 +155,8 @@ class BatchStreamState:
             "overwrite").parquet(f"{self.dir}/_commits/step={epoch}")
 
     def _carry_totals(self, done: list[int], epoch: int) -> None:
-        """Write this step's cumulative decided ids and units taken, so the
-        next step reads one folder each instead of every earlier step's."""
-        new_ids = self._read("decisions", [epoch], DECISION_SCHEMA).select("batch_id")
-        (self._decided_ids(done).unionByName(new_ids).distinct()
-         .write.mode("overwrite").parquet(f"{self.dir}/decided/epoch={epoch}"))
+        """Write the units taken so far, a row per product at most, so the
+        next step reads one folder instead of every earlier step's."""
         taken = (self._read("taken_total", done[-1:], TAKEN_SCHEMA)
                  .unionByName(self._read("taken", [epoch], TAKEN_SCHEMA))
                  .groupBy("product_id").agg(F.sum("units").cast("bigint").alias("units")))
@@ -167,7 +169,7 @@ class BatchStreamState:
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
                 f"{self.dir}/{name}/epoch={epoch}")
 
-    def _decide(self, ready_rows: DataFrame, done: list[int], epoch: int) -> None:
+    def _decide(self, ready_rows: DataFrame, done: list[int], epoch: int, cause: str) -> None:
         added_orders, added_items, taken = self._added(done)
         # the released orders and items feed every rule below: write them once
         incoming = f"{self.dir}/work/incoming/epoch={epoch}"
@@ -184,7 +186,7 @@ class BatchStreamState:
                  .select("product_id",
                          (F.col("stock_qty") - F.coalesce("_used", F.lit(0))).alias("stock_qty")))
         replay = b.decide_in_order(orders, items, violations.select("batch_id"), stock,
-                                   f"{self.dir}/work/decide/epoch={epoch}", resume=True)
+                                   f"{self.dir}/work/decide/step={epoch}/{cause}")
         decisions = replay.decisions.join(b.batch_summary(orders, items), "batch_id")
         decisions.write.mode("overwrite").parquet(f"{self.dir}/decisions/epoch={epoch}")
         decisions = self.spark.read.parquet(f"{self.dir}/decisions/epoch={epoch}")

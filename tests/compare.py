@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["buyers", "products", "order_headers", "order_lines", "order_batches",
-          "listings", "listing_files"]
+          "listings", "listing_files", "order_feed"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -26,13 +26,14 @@ def sequential_replay(data_dir):
     item_ids = {r[0] for r in con.execute("SELECT item_id FROM order_lines").fetchall()}
     rows = con.execute("""
         SELECT batch_id, order_id, arg_min(customer_id, received_at), arg_min(total_amount, received_at),
-               arg_min(lines, received_at), MIN(received_at)
+               arg_min(lines, received_at), MIN(received_at),
+               COALESCE(arg_min({'s': status}, received_at).s, 'Pending')
         FROM order_batches GROUP BY batch_id, order_id""").fetchall()
     batches = {}
-    for batch_id, order_id, customer_id, total, lines, received in rows:
+    for batch_id, order_id, customer_id, total, lines, received, status in rows:
         entry = batches.setdefault(batch_id, {"start": received, "orders": []})
         entry["start"] = min(entry["start"], received)
-        entry["orders"].append((order_id, customer_id, total, lines))
+        entry["orders"].append((order_id, customer_id, total, lines, status))
     before = dict(stock)
     decisions = {}
     for batch_id in sorted(batches, key=lambda k: (batches[k]["start"], k)):
@@ -42,7 +43,8 @@ def sequential_replay(data_dir):
         for line in items:
             units[line["product_id"]] = units.get(line["product_id"], 0) + (line["quantity"] or 0)
         ok = all(o[1] in buyers and o[0] not in order_ids and o[2] is not None and o[2] >= 0
-                 for o in orders)
+                 and o[4] in ("Pending", "Shipped", "Delivered", "Cancelled") for o in orders)
+        ok = ok and len({line["item_id"] for line in items}) == len(items)
         for line in items:
             discount = 0 if line["discount_pct"] is None else line["discount_pct"]
             ok = ok and line["product_id"] in stock and line["item_id"] not in item_ids
@@ -145,6 +147,84 @@ def test_batches_compete_for_stock_and_ids(spark, tmp_path):
     assert dict(p.select("product_id", "stock_qty").collect()) == {10: 2, 11: 1}
 
 
+def test_rules_on_status_and_repeated_items(spark, tmp_path):
+    """Made-up batches that only break a rule within themselves."""
+    d = made_up_store(spark, tmp_path)
+    rows = spark.read.parquet(f"{d}/order_batches.parquet").where("batch_id = 1").limit(1)
+    wrong = rows.selectExpr("50L batch_id", "received_at", "500L order_id", "customer_id", "order_date", "'Lost' status",
+                            "total_amount", "transform(lines, x -> named_struct('item_id', 5000L, 'product_id', x.product_id, "
+                            "'quantity', 1, 'unit_price', x.unit_price, 'discount_pct', x.discount_pct)) lines")
+    twice = wrong.selectExpr("51L batch_id", "received_at", "501L order_id", "customer_id", "order_date", "'Shipped' status",
+                             "total_amount", "concat(lines, lines) lines")
+    fine = wrong.selectExpr("52L batch_id", "received_at", "502L order_id", "customer_id", "order_date", "'Shipped' status",
+                            "total_amount", "lines")
+    from kirana.operators import batches as b
+    orders = b.batch_orders(wrong.unionAll(twice).unionAll(fine))
+    tables = [spark.read.parquet(f"{d}/{name}.parquet") for name in ("buyers", "products", "order_headers", "order_lines")]
+    decisions, violations = b.decide_alone(orders, b.batch_items(orders), *tables)
+    assert {r.batch_id: r.accepted for r in decisions.collect()} == {50: False, 51: False, 52: True}
+    assert sorted(map(tuple, violations.collect())) == [(50, "status", 500), (51, "item_id_repeated", 5000)]
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, None])
+def test_resumed_replay_decides_batches_that_came_since(spark, tmp_path, monkeypatch, stop_after):
+    from kirana.operators import batches as b
+    d = made_up_store(spark, tmp_path)
+    every = spark.read.parquet(f"{d}/order_batches.parquet")
+    out, real = f"{d}/out", b._save_round
+
+    def replay(rows, fail_after=None):
+        def save(state, work, rnd):
+            saved = real(state, work, rnd)
+            if rnd == fail_after:
+                raise RuntimeError("stopped after a round")
+            return saved
+        monkeypatch.setattr(b, "_save_round", save)
+        monkeypatch.setattr(batch_jobs.t, "order_batches", lambda *_: rows)
+        return batch_jobs.replay_batches(spark, d, out)
+
+    first = every.where("batch_id <= 3")
+    if stop_after is None:
+        replay(first)
+    else:
+        with pytest.raises(RuntimeError):
+            replay(first, stop_after)
+    decisions, _, store = replay(every)
+    want, _ = sequential_replay(d)
+    assert {r["batch_id"]: r["accepted"] for r in decisions.collect()} == want
+    assert dict(store["products"].select("product_id", "stock_qty").collect()) == {10: 0, 11: 0}
+
+
+def test_unreadable_state_is_not_an_empty_one(spark, tmp_path):
+    from kirana.sources.tables import read_if_there
+    assert read_if_there(spark, str(tmp_path / "none")) is None
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part-0.parquet").write_bytes(b"not parquet at all")
+    with pytest.raises(Exception):
+        read_if_there(spark, str(tmp_path / "bad")).collect()
+
+
+def test_flush_that_stopped_leaves_later_arrivals_to_the_stream(spark, tmp_path):
+    from kirana.streaming.order_batches import BatchStreamState
+    d = made_up_store(spark, tmp_path)
+    rows = spark.read.parquet(f"{d}/order_batches.parquet")
+    state = BatchStreamState(spark, f"{d}/state", *[spark.read.parquet(f"{d}/{name}.parquet") for name in (
+        "buyers", "products", "order_headers", "order_lines")])
+    state.step(rows.where("batch_id <= 3"), 0)
+    real = state._carry_totals
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+    state._carry_totals = stop
+    with pytest.raises(RuntimeError):
+        state.flush()
+    state._carry_totals = real
+    state.step(rows.where("batch_id > 3"), 1)
+    state.flush()
+    want, _ = sequential_replay(d)
+    assert {r["batch_id"]: r["accepted"] for r in state.decisions().collect()} == want
+
+
 def test_batch_stream_state_survives_a_failed_step(spark, tmp_path):
     """A step that dies half way is redone by the restarted stream, once."""
     from kirana.streaming.order_batches import BatchStreamState

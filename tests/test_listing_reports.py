@@ -110,13 +110,12 @@ def test_clean_export_writes_a_csv_that_reads_back(spark, small_dir, tmp_path):
 
 
 def test_listed_and_read_files_agree_for_readable_files(spark, tmp_path):
-    from kirana.sources.delimited import listed_files, parse_export, report_of
+    from kirana.sources.delimited import listed_files, parse_export
     root = tmp_path / "exports" / "ex1"
     root.mkdir(parents=True)
     (root / "a.csv").write_text("title\tprice\nx\t1\n", encoding="utf-8")
     (root / "empty.csv").write_text("", encoding="utf-8")
-    body, columns = parse_export(spark, str(tmp_path / "exports"), "\t")
-    report = report_of(body, columns)
+    report = parse_export(spark, str(tmp_path / "exports"), "\t").report()
     report.files_listed = listed_files(spark, str(tmp_path / "exports"), "*.csv")
     # an empty file has no lines to read and is not listed as data either
     assert (report.files, report.files_listed, report.files_skipped) == (1, 1, 0)

@@ -48,8 +48,57 @@ def test_rerunning_the_load_replaces_it(spark, small_dir):
     assert first == second
     out = output_dir(spark, "order-store", small_dir)
     for name, kept in second.items():
-        table = spark.read.parquet(f"{out}/{name}")
+        table = store_jobs.loaded_rows(spark, out, name)
         assert table.count() == kept
         assert "_rules" not in table.columns
-        rejected = spark.read.parquet(f"{out}/rejected/{name}")
+        rejected = store_jobs.loaded_rows(spark, out, name, kept=False)
         assert rejected.where("size(_rules) = 0").count() == 0
+
+
+def made_up_store():
+    """Rows made up so that each breaks the rules it is named after."""
+    buyer = ("City", "State", "2024-01-01", "true")
+    return {
+        "buyers": [("1", "Ann", "Lee", "a@x", *buyer), ("1x", "type", "Lee", "b@x", *buyer), ("2", None, "Lee", "c@x", *buyer),
+                   ("3", "n" * 51, "Lee", "d@x", *buyer), ("4", "same", "mail", "e@x", *buyer), ("5", "same", "mail", "e@x", *buyer),
+                   ("6", "Bo", "Lee", "f@x", "City", "State", "2024-02-30", None), ("1", "Ann", "Lee", "a@x", *buyer)],
+        "products": [("10", "Tee", "Clothing", "B", "100.00", "5"), ("11", "Cap", "Clothing", "B", "12,50", "5"),
+                     ("12", "Mug", "Home", "B", "0", "5"), ("13", "Pen", "Home", "B", "1", "-1"),
+                     ("14", "one", "Home", "B", "1", "1"), ("14", "two", "Home", "B", "1", "1")],
+        "order_headers": [("100", "1", "2024-01-02", "Pending", "10"), ("101", "2", "2024-01-02", "Pending", "10"),
+                          ("102", "1", "2 Jan", "Pending", "10"), ("103", "1", "2024-01-02", "pending", "-1"),
+                          ("104", "1", "2024-01-02", "Shipped", "ten")],
+        "order_lines": [("1000", "100", "10", "1", "5", None), ("1001", "101", "10", "1", "5", "0"), ("1002", "100", "11", "1", "5", "0"),
+                        ("1003", "100", "10", "0", "0", "101"), ("1004", None, "10", "many", "5", "0")],
+    }
+
+
+def test_text_rows_are_rejected_with_their_rules(spark, tmp_path):
+    from kirana.sources.tables import TABLE_COLUMNS
+    raw = {name: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TABLE_COLUMNS[name]))
+           for name, rows in made_up_store().items()}
+    counts = {r.table_name: tuple(r)[1:] for r in store_jobs.load_store(raw, str(tmp_path / "out")).collect()}
+    assert counts == {"buyers": (8, 1, 6), "products": (6, 1, 5), "order_headers": (5, 1, 4), "order_lines": (5, 1, 4)}
+    broken = {}
+    for name in raw:
+        key = TABLE_COLUMNS[name][0]
+        for r in store_jobs.loaded_rows(spark, str(tmp_path / "out"), name, kept=False).collect():
+            broken.setdefault(r.given[key], set()).update(r["_rules"])
+    assert broken == {
+        "1x": {"type:customer_id"}, "2": {"required:first_name"}, "3": {"length:first_name"}, "4": {"unique:email"},
+        "5": {"unique:email"}, "6": {"type:join_date"}, "11": {"type:unit_price"}, "12": {"check:unit_price"},
+        "13": {"check:stock_qty"}, "14": {"primary_key"}, "101": {"foreign_key:customer_id"}, "102": {"type:order_date"},
+        "103": {"check:status", "check:total_amount"}, "104": {"type:total_amount"}, "1001": {"foreign_key:order_id"},
+        "1002": {"foreign_key:product_id"}, "1003": {"check:quantity", "check:unit_price", "check:discount_pct"},
+        "1004": {"required:order_id", "type:quantity"}}
+
+
+def test_layout_keeps_empty_and_missing_statuses_apart(spark, tmp_path):
+    from kirana.sources.layout import read_orders_layout, write_for_filters
+    rows = [(1, ""), (2, None), (3, " Shipped"), (4, "a/b=c")]
+    df = spark.createDataFrame([(i, 1, None, s, None) for i, s in rows],
+                               "order_id long, customer_id long, order_date date, status string, total_amount decimal(12,2)")
+    write_for_filters(df, str(tmp_path / "order_headers"), "status", "order_date")
+    back = read_orders_layout(spark, str(tmp_path))
+    assert sorted(back.select("order_id", "status").collect()) == rows
+    assert [r.order_id for r in back.where("status = ''").collect()] == [1]
