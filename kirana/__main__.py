@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from kirana.plans import batch_jobs, listing_loads, listing_reports, sales_reports, store_jobs
+from kirana.plans import batch_jobs, listing_loads, listing_reports, order_feeds, sales_reports, store_jobs
 from kirana.session import build_session
 
-MODULES = [sales_reports, listing_reports, store_jobs, batch_jobs]
+MODULES = [sales_reports, listing_reports, store_jobs, batch_jobs, order_feeds]
 
 
 def jobs() -> dict:
