@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kirana.llm.stored import stored
 from kirana.llm.words import Spans, Words, mixed, slices
-from kirana.session import ensure_checkpoint_dir
 from kirana.sources.tables import read_table
 
 ROUNDS = 3
@@ -100,8 +101,6 @@ def window_runs(words: Words, window: int) -> dict[str, np.ndarray]:
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Spans of words (doc_id, start, end) that windows cover whose words
     also start earlier: in a document of smaller id, or further up."""
-    ensure_checkpoint_dir(docs.sparkSession)
-
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = window_runs(Words(batch.column("text")), window)
@@ -113,13 +112,13 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     every = docs.mapInArrow(
         runs, "anchor long, content long, doc_id long, start int, size int")
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    met = every.join(shared, "anchor").checkpoint()
+    met = stored(every.join(shared, "anchor"), "met-runs")
     place = F.struct("doc_id", "start")
-    firsts = met.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "start", "size")).alias("first"))
-    whole = met.join(firsts, ["anchor", "content"]).where(
+    firsts = stored(met.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "start", "size")).alias("first")), "first-runs")
+    whole = stored(met.join(firsts, ["anchor", "content"]).where(
         place > F.struct("first.doc_id", "first.start")).select(
-        "doc_id", "start", (F.col("start") + F.col("size") + window - 1).alias("end"))
+        "doc_id", "start", (F.col("start") + F.col("size") + window - 1).alias("end")), "repeated-runs")
 
     differing = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
     unsettled = firsts.join(differing, "anchor").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
@@ -149,7 +148,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     earliest = single.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     later = single.join(earliest.where("n > 1"), ["anchor", "name"]).where(
         place > F.col("first")).select("doc_id", "start", (F.col("start") + window).alias("end"))
-    return whole.unionAll(later)
+    return whole.unionAll(stored(later, "repeated-windows"))
 
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -166,7 +165,9 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     whole and not compared. Rows that repeat an id and its text count as
     one document; texts that share an id lose the same places.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")
+    if docs.schema["doc_id"].dataType != T.LongType():  # a needless cast would keep texts from being shuffled only once
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = docs.where("doc_id is not null")
     spans = repeated_spans(texts, window).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
