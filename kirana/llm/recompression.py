@@ -111,7 +111,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     every = docs.mapInArrow(
         runs, "anchor long, content long, doc_id long, start int, size int")
-    shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    # stored apart, so that Spark can split the join's hot anchors
+    shared = stored(every.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     met = stored(every.join(shared, "anchor"), "met-runs")
     place = F.struct("doc_id", "start")
     firsts = stored(met.groupBy("anchor", "content").agg(
