@@ -3,9 +3,10 @@
 A document is a weighted set of shingles, runs of five words. Improved
 consistent weighted sampling draws shingles from it such that two documents
 draw the same one with a probability equal to their weighted Jaccard
-similarity. Documents that agree on several draws in a row meet in a bucket.
-There each is compared in full with the bucket's most central document, and
-those that are no copies of it meet again without it.
+similarity. Documents that agree on several draws in a row meet in a bucket,
+and there each is compared in full with the most central one. Those that
+agree on twice as many draws also meet in a narrower bucket, so that a close
+family finds its own centre among documents that are merely alike.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.llm.stored import stored
 from kirana.llm.words import Spans, Words, mixed, slices
 from kirana.session import ensure_checkpoint_dir
 from kirana.sources.tables import read_table
@@ -95,17 +97,19 @@ def samples(shingles: Shingles, weights: np.ndarray, draws: int) -> np.ndarray:
 
 
 def buckets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The buckets (bucket, doc_id) of each document, one for each band of draws."""
+    """The buckets (bucket, doc_id) of each document: a wide one for each band
+    of draws, and a narrow one for each two neighbouring bands."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles = Shingles(batch.column("text"))
             if not len(shingles.text):
                 continue
             drawn = samples(shingles, shingles.weights(rarity), BANDS * ROWS).reshape(-1, BANDS, ROWS)
-            names = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), drawn.shape[:2])
+            wide = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), drawn.shape[:2])
             for row in range(ROWS):
-                names = mixed(names ^ drawn[:, :, row])
-            rows = pa.array(np.repeat(np.unique(shingles.text), BANDS))
+                wide = mixed(wide ^ drawn[:, :, row])
+            names = np.concatenate([wide, mixed(wide + mixed(np.roll(wide, 1, axis=1)))], axis=1)
+            rows = pa.array(np.repeat(np.unique(shingles.text), 2 * BANDS))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names.ravel().view(np.int64)), batch.column("doc_id").take(rows)], ["bucket", "doc_id"])
 
@@ -135,35 +139,23 @@ def similarities(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return pairs.mapInArrow(compared, "doc_id long, leader long, similarity double")
 
 
-def links(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Pairs (doc_id, leader) of similar documents, such that similar ones
-    are connected. ``docs`` has no exact copies."""
-    met = buckets(docs, rarity).checkpoint()
-    texts = docs.select("doc_id", "text")
-    found = []
-    while True:
-        sizes = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        met = met.select("bucket", "doc_id").join(sizes, "bucket").checkpoint()
-        if met.isEmpty():
-            break
-        # the original of a family meets more of its copies than these meet each other
-        central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
-        ranked = met.join(central, "doc_id")
-        leaders = ranked.groupBy("bucket").agg(
-            F.max(F.struct("meetings", -F.col("doc_id"))).alias("first")).select(
-            "bucket", (-F.col("first.col2")).alias("leader"))
-        led = met.join(leaders, "bucket").where("doc_id != leader")
-        pairs = led.select("doc_id", "leader").distinct()
-        both = pairs.join(texts, "doc_id").join(
-            texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("other")), "leader")
-        judged = similarities(both, rarity).select(
-            "doc_id", "leader", (F.col("similarity") >= SIMILARITY).alias("similar")).checkpoint()
-        found.append(judged.where("similar").select("doc_id", "leader"))
-        met = led.join(judged.where("not similar"), ["doc_id", "leader"]).select("bucket", "doc_id")
-    out = docs.sparkSession.createDataFrame([], "doc_id long, leader long")
-    for part in found:
-        out = out.unionAll(part)
-    return out
+def links(docs: DataFrame, distinct: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Pairs (doc_id, leader) of similar documents. Only documents in
+    ``distinct`` (doc_id), one for each text, take part."""
+    every = buckets(docs, rarity).join(distinct, "doc_id", "left_semi")
+    shared = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(every.join(shared, "bucket"), "buckets")
+    # the original of a family meets more of its copies than these meet each other
+    central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
+    leaders = met.join(central, "doc_id").groupBy("bucket").agg(
+        F.max(F.struct("meetings", (-F.col("doc_id")).alias("place"))).alias("first")).select(
+        "bucket", (-F.col("first.place")).alias("leader"))
+    pairs = met.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader").distinct()
+    pairs = stored(pairs, "pairs")
+    needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+    texts = stored(docs.join(needed, "doc_id", "left_semi"), "compared-texts")
+    both = pairs.join(texts, "doc_id").join(texts.toDF("leader", "other"), "leader")
+    return stored(similarities(both, rarity).where(F.col("similarity") >= SIMILARITY).select("doc_id", "leader"), "links")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -204,8 +196,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     rarity = rarities(docs)
     prints = docs.select("doc_id", F.xxhash64("text").alias("p"), F.xxhash64(F.lit(1), "text").alias("q"))
     firsts = prints.groupBy("p", "q").agg(F.min("doc_id").alias("original")).checkpoint()
-    distinct = docs.join(firsts.select(F.col("original").alias("doc_id")), "doc_id", "left_semi")
-    groups = components(links(distinct, rarity).toDF("a", "b"))
+    distinct = firsts.select(F.col("original").alias("doc_id"))
+    groups = components(links(docs, distinct, rarity).toDF("a", "b"))
     originals = firsts.join(groups.withColumnRenamed("doc_id", "original"), "original", "left").select(
         "p", "q", F.coalesce("group_id", "original").alias("group_id"))
     return prints.join(originals, ["p", "q"]).select("doc_id", "group_id")
