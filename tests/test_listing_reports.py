@@ -119,3 +119,25 @@ def test_listed_and_read_files_agree_for_readable_files(spark, tmp_path):
     report.files_listed = listed_files(spark, str(tmp_path / "exports"), "*.csv")
     # an empty file has no lines to read and is not listed as data either
     assert (report.files, report.files_listed, report.files_skipped) == (1, 1, 0)
+
+
+def test_raw_files_to_clean_export_by_hand(spark, tmp_path):
+    """A made-up export whose cleaned rows are worked out by hand."""
+    folder = tmp_path / "exports" / "ex1"
+    folder.mkdir(parents=True)
+    (folder / "Combined_dataset.csv").write_text(
+        "Product_ID, title,initial_price,discount,final_price,rating,ratings_count,category,brand,sizes\n"
+        '1,A,100,10,"₹1,090",4.0,5,tshirts,B,S\n'
+        '1,A,100,10,"₹1,090",4.0,5,tshirts,B,S\n'      # a copy
+        "3,C,NA,x,on request,NA,9,NA,B,M\n"              # medians, Unknown, list price for the sale price
+        "5,D, 300 ,30,250,2,1,jeans,B\n"                  # a short line
+        "6,E,1,1,1,1,1,jeans,B,L,too long\n", encoding="utf-8")
+    got = listing_reports.clean_raw_exports(spark, str(tmp_path / "exports"), str(tmp_path / "out"))
+    rows = {r.product_id: r for r in got.collect()}
+    assert {k: (r.line_no, r.title, r.category, r.initial_price, r.discount, r.rating, r.ratings_count, r.sizes,
+                r.final_price_clean) for k, r in rows.items()} == {
+        1.0: (2, "A", "tshirts", 100.0, 10.0, 4.0, 5.0, "S", 1090.0),
+        3.0: (4, "C", "Unknown", 100.0, 10.0, 4.0, 9.0, "M", 100.0),
+        5.0: (5, "D", "jeans", 300.0, 30.0, 2.0, 1.0, "Unknown", 250.0)}
+    assert all(1 <= r.quantity <= 5 and r.total_amount == r.final_price_clean * r.quantity for r in rows.values())
+    assert (tmp_path / "out" / "csv").exists()
