@@ -4,9 +4,11 @@ A document is a weighted set of shingles, runs of five words. Improved
 consistent weighted sampling draws shingles from it such that two documents
 draw the same one with a probability equal to their weighted Jaccard
 similarity. Documents that agree on several draws in a row meet in a bucket,
-and there each is compared in full with the most central one. Those that
-agree on twice as many draws also meet in a narrower bucket, so that a close
-family finds its own centre among documents that are merely alike.
+and there each is compared in full with the most central one. Where that
+leaves documents of different groups, these meet again without it, until each
+two in a bucket are of one group or have been compared. Those that agree on
+twice as many draws also meet in a narrower bucket, so that a close family
+soon finds its own centre among documents that are merely alike.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.stored import stored
@@ -34,6 +36,9 @@ COUNTERS = 2**16
 #: near 1 because a large family makes its own shingles frequent, and must not
 #: fall apart for that.
 COMMONEST = 0.8
+#: A bucket has one centre at first and so many times more in each further
+#: round, up to the number that Spark picks out before it shuffles the rest.
+MORE_CENTRES, MOST_CENTRES = 4, 1000
 
 
 class Shingles:
@@ -139,23 +144,47 @@ def similarities(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return pairs.mapInArrow(compared, "doc_id long, leader long, similarity double")
 
 
-def links(docs: DataFrame, distinct: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Pairs (doc_id, leader) of similar documents. Only documents in
-    ``distinct`` (doc_id), one for each text, take part."""
-    every = buckets(docs, rarity).join(distinct, "doc_id", "left_semi")
-    shared = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(every.join(shared, "bucket"), "buckets")
-    # the original of a family meets more of its copies than these meet each other
-    central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
-    leaders = met.join(central, "doc_id").groupBy("bucket").agg(
-        F.max(F.struct("meetings", (-F.col("doc_id")).alias("place"))).alias("first")).select(
-        "bucket", (-F.col("first.place")).alias("leader"))
-    pairs = met.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader").distinct()
-    pairs = stored(pairs, "pairs")
-    needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
-    texts = stored(docs.join(needed, "doc_id", "left_semi"), "compared-texts")
-    both = pairs.join(texts, "doc_id").join(texts.toDF("leader", "other"), "leader")
-    return stored(similarities(both, rarity).where(F.col("similarity") >= SIMILARITY).select("doc_id", "leader"), "links")
+def families(docs: DataFrame, distinct: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The groups (doc_id, group_id) of documents that are similar or connected
+    by similar ones. Only documents in ``distinct`` (doc_id), one for each
+    text, take part; those without a similar one are left out.
+
+    A document leaves a bucket once it has been compared with all documents
+    of other groups there. So no similar pair that shares a bucket is missed,
+    and a family that one centre holds together takes one comparison each.
+    """
+    met = buckets(docs, rarity).join(distinct, "doc_id", "left_semi").withColumn("group_id", F.col("doc_id"))
+    groups = docs.sparkSession.createDataFrame([], "doc_id long, group_id long")
+    texts = compared = None
+    centres = 1
+    while True:
+        mixed_ones = met.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+        met = stored(met.join(mixed_ones.select("bucket", "n"), "bucket"), "buckets")
+        if met.isEmpty():
+            return groups
+        # the original of a family meets more of its copies than these meet each other
+        central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
+        order = Window.partitionBy("bucket").orderBy(F.desc("meetings"), "doc_id")
+        leaders = stored(met.join(central, "doc_id").withColumn("place", F.row_number().over(order)).where(
+            F.col("place") <= centres).select("bucket", F.col("doc_id").alias("leader"), F.col("group_id").alias("led")), "leaders")
+        # two centres of a bucket are one pair, whichever leads
+        pairs = met.join(leaders, "bucket").where("group_id != led").groupBy(
+            F.least("doc_id", "leader").alias("one"), F.greatest("doc_id", "leader").alias("two")).agg(
+            F.min("leader").alias("leader"))
+        if compared is not None:
+            pairs = pairs.join(compared, ["one", "two"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        compared = pairs.select("one", "two") if compared is None else compared.unionAll(pairs.select("one", "two"))
+        if texts is None:
+            texts = stored(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
+        both = pairs.select(F.when(F.col("leader") == F.col("one"), F.col("two")).otherwise(F.col("one")).alias("doc_id"), "leader")
+        both = both.join(texts, "doc_id").join(texts.toDF("leader", "other"), "leader")
+        links = stored(similarities(both, rarity).where(F.col("similarity") >= SIMILARITY).select("doc_id", "leader"), "links")
+        groups = components(groups.unionAll(links).toDF("a", "b"))
+        met = met.join(leaders.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
+            "bucket", "doc_id").join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+        centres = min(centres * MORE_CENTRES, MOST_CENTRES)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -197,7 +226,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     prints = docs.select("doc_id", F.xxhash64("text").alias("p"), F.xxhash64(F.lit(1), "text").alias("q"))
     firsts = prints.groupBy("p", "q").agg(F.min("doc_id").alias("original")).checkpoint()
     distinct = firsts.select(F.col("original").alias("doc_id"))
-    groups = components(links(docs, distinct, rarity).toDF("a", "b"))
+    groups = families(docs, distinct, rarity)
     originals = firsts.join(groups.withColumnRenamed("doc_id", "original"), "original", "left").select(
         "p", "q", F.coalesce("group_id", "original").alias("group_id"))
     return prints.join(originals, ["p", "q"]).select("doc_id", "group_id")

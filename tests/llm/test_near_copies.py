@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from kirana.llm import near_copies
 from kirana.llm.near_copies import Shingles, components, near_copy_groups, samples
 
 
@@ -43,6 +45,22 @@ def test_families(spark):
     assert got == want
 
 
+def test_all_similar_pairs_of_a_bucket_are_found(spark, monkeypatch):
+    """Chains of similar texts whose ends are not similar, all in one bucket."""
+    monkeypatch.setattr(near_copies, "buckets", lambda docs, rarity: docs.select(
+        F.lit(1).cast("long").alias("bucket"), "doc_id"))
+    texts = []
+    for chain in range(4):
+        words = [f"c{chain}w{k}" for k in range(400)]
+        for link in range(4):
+            for at in range(8):
+                words[100 * link + 10 * at] = f"c{chain}link{link}at{at}"
+            texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_copy_groups(df).collect()}
+    assert got == {i: i // 4 * 4 for i in range(16)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " "), (4, "hi"), (5, "hi\n"), (6, "hi"), (None, "hi"), (7, "a b c d e"), (7, "a b c d e"),
             (9, "word " * 50_000), (10, "word " * 50_001)]
