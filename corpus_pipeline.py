@@ -8,12 +8,14 @@ a lost executor or a restart costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kirana.llm.leaks import with_leaks
 from kirana.llm.mixing import mixed_to_weights
 from kirana.llm.near_copies import near_copy_groups
 from kirana.llm.quality import with_verdicts
 from kirana.llm.secrets import without_secrets
+from kirana.llm.stored import stored
 from kirana.session import work_dir
 from kirana.sources.tables import read_table
 
@@ -24,9 +26,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are nearly the same, keep the one with the smallest id."""
-    kept = near_copy_groups(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of documents that are nearly the same, keep the one with the smallest id.
+
+    Rows that share an id are one document, of which one row is kept. A
+    document without an id takes part too, and gives way to one with an id.
+    """
+    # a document without an id goes by its text, behind all usual ids
+    by_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    keyed = docs.withColumn("document", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    if not keyed.groupBy("document").count().where("count > 1").isEmpty():
+        row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+        keyed = stored(keyed.groupBy("document").agg(row).select("document", "row.*"), "documents")
+    groups = near_copy_groups(keyed.select(F.col("document").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = group_id").select(F.col("doc_id").alias("document"))
+    return keyed.join(kept, "document", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
