@@ -32,7 +32,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: scheme of the Authorization header, and before the host of an address.
 CONTEXT = re.compile(r"""(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_\x20-]?key|credentials?)["']?
     (?:\x20*[:=]>?\x20*|\x20+is:?\x20+)["']?|\b(?:bearer|basic)\x20+|://[^\s:/@]+:(?=[^\s/@]+@))
-    ([^\s"'<>@,;]{8,200})""", re.ASCII | re.IGNORECASE | re.VERBOSE)
+    ([^\s"'<>@,;]{8,})""", re.ASCII | re.IGNORECASE | re.VERBOSE)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "bearer", "basic", "://")
 
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -60,7 +60,9 @@ class GuessCost:
         self.near = {(a, b) for a, (x, y) in at.items() for b, (u, v) in at.items()
                      if a != b and abs(x - u) <= 1 and abs(y - v) <= 1}
 
-    def __call__(self, value: str) -> float:
+    def __call__(self, value: str, enough: float = math.inf) -> float:
+        """The cost of ``value``, or of a beginning of it from which on no
+        reading costs less than ``enough``."""
         best = [0.0] + [math.inf] * len(value)
         dates = {(m.start(), m.end()) for i in range(len(value)) if (m := DATE.match(value, i))}
         for end in range(1, len(value) + 1):
@@ -69,6 +71,9 @@ class GuessCost:
             for start in range(max(0, end - LONGEST_PART), end - 1):
                 cost = self.part(value[start:end], (start, end) in dates)
                 best[end] = min(best[end], best[start] + cost + self.PER_PART)
+            # each reading has a cut among the last places, and costs at least what it does there
+            if (least := min(best[max(0, end - LONGEST_PART + 1):end + 1])) >= enough:
+                return least
         return best[-1]
 
     def part(self, part: str, is_date: bool) -> float:
@@ -116,7 +121,7 @@ def find_secrets(text: str, cost: GuessCost, least_cost: float) -> list[tuple[st
         held = list(found)
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".!?:)"))
-            if not any(a <= start and end <= b for _, a, b in held) and cost(text[start:end]) >= least_cost:
+            if not any(a <= start and end <= b for _, a, b in held) and cost(text[start:end], least_cost) >= least_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
