@@ -47,7 +47,7 @@ class GuessCost:
     ``words`` are known words, the most common first. The value is cut into
     parts in the cheapest way; a part costs the logarithm of the number of
     parts of its kind that are at least as likely, and ``PER_PART`` for the
-    choice of its kind and length.
+    choice of its kind and length. A repeat may have any length.
     """
 
     PER_PART = 0.7
@@ -65,19 +65,38 @@ class GuessCost:
         reading costs less than ``enough``."""
         best = [0.0] + [math.inf] * len(value)
         dates = {(m.start(), m.end()) for i in range(len(value)) if (m := DATE.match(value, i))}
+        units: dict[str, float] = {}
+        repeats: dict[tuple[int, int], list[tuple[float, int]]] = {}
         for end in range(1, len(value) + 1):
             # plain characters, one more of the part before or a part of their own
             best[end] = best[end - 1] + plain(value[end - 1]) + self.PER_PART * (end == 1)
             for start in range(max(0, end - LONGEST_PART), end - 1):
                 cost = self.part(value[start:end], (start, end) in dates)
                 best[end] = min(best[end], best[start] + cost + self.PER_PART)
+            for size in range(1, min(LONGEST_PART, end // 2) + 1):
+                unit = value[end - size:end]
+                if unit != value[end - 2 * size:end - size] or (unit + unit).find(unit, 1) < size:
+                    continue
+                if unit not in units:
+                    units[unit] = self(unit)
+                # repeats that go on to here, the longest first, and a new one
+                going = [(cost, times + 1) for cost, times in repeats.get((end - size, size), [])]
+                held, least = [], math.inf
+                for cost, times in [*going, (best[end - 2 * size] + units[unit] + self.PER_PART, 2)]:
+                    # a shorter one that costs no less now never will
+                    if cost + math.log10(times) < least:
+                        held.append((cost, times))
+                        least = cost + math.log10(times)
+                        if size * times > 2:
+                            best[end] = min(best[end], least)
+                repeats[end, size] = held
             # each reading has a cut among the last places, and costs at least what it does there
             if (least := min(best[max(0, end - LONGEST_PART + 1):end + 1])) >= enough:
                 return least
         return best[-1]
 
     def part(self, part: str, is_date: bool) -> float:
-        """The cost of one part as a word, date, repeat or keyboard walk."""
+        """The cost of one part as a word, date or keyboard walk."""
         cost, lower = math.inf, part.lower()
         plain_word = lower.translate(LOOKALIKES)
         for word, more in ((lower, 0.0), (plain_word, 1.0)):
@@ -86,10 +105,6 @@ class GuessCost:
                 cost = min(cost, math.log10(self.rank[word]) + more + spelled)
         if is_date:
             cost = min(cost, math.log10(365 * 100 if len(part) > 4 else 100))
-        times = next((len(part) // n for n in range(1, len(part) // 2 + 1)
-                      if len(part) % n == 0 and part == part[:n] * (len(part) // n)), 1)
-        if times > 1 and len(part) > 2:
-            cost = min(cost, self(part[:len(part) // times]) + math.log10(times))
         if len(part) >= 3 and all(pair in self.near for pair in zip(lower, lower[1:])):
             cost = min(cost, math.log10(len(KEY_ROWS) * 12) + 0.35 * (len(part) - 1))
         return cost
