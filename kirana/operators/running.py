@@ -52,3 +52,28 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str],
                   F.col("_range") == F.col("_of_range"))
     return local.join(offsets, same).select(
         *df.columns, *[(F.col(f"_off_{n}") + F.col(f"_in_{n}")).alias(n) for n in values])
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the ``value`` of the row just before in ``order`` among
+    those with the same ``keys``; null for the first one.
+
+    Like ``running_totals``, this splits a large group over many ranges. Only
+    the last value of each group in a range goes on to the ranges after it.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the ranges come from a sample, so they are fixed on disk before use
+    ranged = (df.repartitionByRange(parts, *keys, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    held = F.struct(F.col(value).alias("value"))  # so that a null value isn't taken for a missing row
+    inside = Window.partitionBy("_range", *keys).orderBy(*order)
+    lasts = ranged.groupBy("_range", *keys).agg(F.max_by(held, F.struct(*order)).alias("_last"))
+    carried = lasts.select(
+        F.col("_range").alias("_of_range"), *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range")).alias("_carried"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], F.col("_range") == F.col("_of_range"))
+    local = ranged.withColumn("_before", F.lag(held).over(inside))
+    return local.join(carried, same).select(*df.columns, F.coalesce("_before", "_carried")["value"].alias(name))

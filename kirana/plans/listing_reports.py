@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kirana.operators import cleaning, profiling
+from kirana.operators import cleaning, lookalikes, profiling
 from kirana.operators.quantiles import approx_quantiles, numeric_columns
 from kirana.plans.listing_loads import combined_listing_load
 from kirana.session import output_dir
@@ -151,3 +151,8 @@ def largest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.price_bands(cleaned_listings(spark, data_dir))
+
+
+def listing_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are listed again under another id in nearly the same words."""
+    return lookalikes.lookalikes(t.listings(spark, data_dir))

@@ -53,3 +53,8 @@ def merge_duplicate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts.moved_orders(t.order_headers(spark, data_dir), owners).write.mode("overwrite").parquet(
         f"{out}/order_headers")
     return accounts.merged_buyers(owners, spark.read.parquet(f"{out}/order_headers"))
+
+
+def link_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each account, also through chains of other accounts."""
+    return accounts.linked_accounts(t.buyers(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.operators import baskets, sales
+from kirana.operators import baskets, prices, sales
 from kirana.sources import tables as t
 
 
@@ -176,3 +176,11 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.revenue_by_place(t.buyers(spark, data_dir), t.order_headers(spark, data_dir))
+
+
+def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_changes(t.order_headers(spark, data_dir), t.order_lines(spark, data_dir))
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.sales_subtotals(t.buyers(spark, data_dir), t.order_headers(spark, data_dir))

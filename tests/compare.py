@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["buyers", "products", "order_headers", "order_lines", "order_batches",
+TABLES = ["buyers", "products", "order_headers", "order_lines", "order_batches", "feed_deliveries",
           "listings", "listing_files", "order_feed"]
 
 
