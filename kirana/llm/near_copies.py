@@ -4,24 +4,29 @@ A document is a weighted set of shingles, runs of five words. Improved
 consistent weighted sampling draws shingles from it such that two documents
 draw the same one with a probability equal to their weighted Jaccard
 similarity. Documents that agree on several draws in a row meet in a bucket,
-and there each is compared in full with the most central one. Where that
-leaves documents of different groups, these meet again without it, until each
-two in a bucket are of one group or have been compared. Those that agree on
-twice as many draws also meet in a narrower bucket, so that a close family
-soon finds its own centre among documents that are merely alike.
+and there each is compared in full with one centre only. So the work grows
+with the number of documents, not with the pairs in a bucket.
+
+In a family that shares a template, two documents may be near copies of each
+other while their bucket's centre is merely alike. Such documents draw again,
+only from what neither the centre nor one more of its company has, and meet in
+smaller buckets that have centres of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.stored import stored
 from kirana.llm.words import Spans, Words, mixed, slices
+from kirana.operators.linking import connected
 from kirana.session import ensure_checkpoint_dir
 from kirana.sources.tables import read_table
 
@@ -36,9 +41,10 @@ COUNTERS = 2**16
 #: near 1 because a large family makes its own shingles frequent, and must not
 #: fall apart for that.
 COMMONEST = 0.8
-#: A bucket has one centre at first and so many times more in each further
-#: round, up to the number that Spark picks out before it shuffles the rest.
-MORE_CENTRES, MOST_CENTRES = 4, 1000
+#: Documents that are merely alike to their centre, from this similarity on, draw
+#: again for so many buckets, so many times for each, and do so twice at most.
+ALIKE = 0.3
+MORE_BANDS, MORE_ROWS, TURNS = 16, 2, 2
 
 
 class Shingles:
@@ -81,15 +87,16 @@ def rarities(docs: DataFrame) -> np.ndarray:
     return COMMONEST + (1 - COMMONEST) * idf
 
 
-def samples(shingles: Shingles, weights: np.ndarray, draws: int) -> np.ndarray:
+def samples(text: np.ndarray, names: np.ndarray, weights: np.ndarray, draws: int) -> np.ndarray:
     """For each text with shingles (a row) and each draw (a column), a 32-bit
-    name of the shingle drawn and of its weight's step."""
-    begin = np.flatnonzero(np.r_[True, shingles.text[1:] != shingles.text[:-1]])
+    name of the shingle drawn and of its weight's step. ``text`` has the
+    number of each shingle's text, in ascending order."""
+    begin = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
     out = np.empty((len(begin), draws), np.uint64)
     log_weight = np.log(weights).astype(np.float32)
     low = np.uint64(0xFFFF)
     for k in range(draws):
-        bits = mixed(shingles.names, k)
+        bits = mixed(names, k)
         r = _GAMMA[bits >> np.uint64(48)]
         log_c = _LOG_GAMMA[bits >> np.uint64(32) & low]
         beta = _UNIT[bits >> np.uint64(16) & low]
@@ -109,7 +116,7 @@ def buckets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             shingles = Shingles(batch.column("text"))
             if not len(shingles.text):
                 continue
-            drawn = samples(shingles, shingles.weights(rarity), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            drawn = samples(shingles.text, shingles.names, shingles.weights(rarity), BANDS * ROWS).reshape(-1, BANDS, ROWS)
             wide = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), drawn.shape[:2])
             for row in range(ROWS):
                 wide = mixed(wide ^ drawn[:, :, row])
@@ -121,10 +128,12 @@ def buckets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.mapInArrow(banded, "bucket long, doc_id long")
 
 
-def similarities(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The similarity of the texts ``text`` and ``other``: their weighted
-    Jaccard similarity, or the plain one if that is greater. So a family's
-    shingles can't become so common by its own size that it falls apart."""
+def comparisons(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The similarity of each document's text and its centre's (``other``):
+    their weighted Jaccard similarity, or the plain one if that is greater.
+    So a family's shingles can't become so common by its own size that it
+    falls apart. ``buckets`` is where a document that is merely alike goes on,
+    by what its text has and neither its centre's nor the ``spare`` one has."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches), "other"):
             one, two = (Shingles(batch.column(x)) for x in ("text", "other"))
@@ -137,75 +146,57 @@ def similarities(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
             weighted = common / np.maximum(np.bincount(pair, weight, n) - common, 1e-9)
             common = np.bincount(pair[shared], minlength=n)
             plain = common / np.maximum(np.bincount(pair, minlength=n) - common, 1)
+            similar = np.maximum(weighted, plain)
+            alike = (similar >= ALIKE) & (similar < SIMILARITY)
+            spare = Shingles(pc.if_else(pa.array(alike), batch.column("spare"), ""))
+            known = np.r_[two.text, spare.text].astype(np.uint64) << np.uint64(48) | np.r_[two.names, spare.names]
+            rest = alike[one.text] & ~np.isin(one.text.astype(np.uint64) << np.uint64(48) | one.names, known)
+            further = [[] for _ in range(n)]
+            if rest.any():
+                drawn = samples(one.text[rest], one.names[rest], one.weights(rarity)[rest], MORE_BANDS * MORE_ROWS)
+                texts = np.unique(one.text[rest])
+                centre = batch.column("leader").to_numpy()[texts].view(np.uint64)
+                names = mixed(centre)[:, None] + np.arange(MORE_BANDS, dtype=np.uint64)
+                for row in range(MORE_ROWS):
+                    names = mixed(names ^ drawn[:, row::MORE_ROWS])
+                for text, own in zip(texts, names.view(np.int64).tolist()):
+                    further[text] = own
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("leader"), pa.array(np.maximum(weighted, plain))],
-                ["doc_id", "leader", "similarity"])
-
-    return pairs.mapInArrow(compared, "doc_id long, leader long, similarity double")
-
-
-def families(docs: DataFrame, distinct: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The groups (doc_id, group_id) of documents that are similar or connected
-    by similar ones. Only documents in ``distinct`` (doc_id), one for each
-    text, take part; those without a similar one are left out.
-
-    A document leaves a bucket once it has been compared with all documents
-    of other groups there. So no similar pair that shares a bucket is missed,
-    and a family that one centre holds together takes one comparison each.
-    """
-    met = buckets(docs, rarity).join(distinct, "doc_id", "left_semi").withColumn("group_id", F.col("doc_id"))
-    groups = docs.sparkSession.createDataFrame([], "doc_id long, group_id long")
-    texts = compared = None
-    centres = 1
-    while True:
-        mixed_ones = met.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
-        met = stored(met.join(mixed_ones.select("bucket", "n"), "bucket"), "buckets")
-        if met.isEmpty():
-            return groups
-        # the original of a family meets more of its copies than these meet each other
-        central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
-        order = Window.partitionBy("bucket").orderBy(F.desc("meetings"), "doc_id")
-        leaders = stored(met.join(central, "doc_id").withColumn("place", F.row_number().over(order)).where(
-            F.col("place") <= centres).select("bucket", F.col("doc_id").alias("leader"), F.col("group_id").alias("led")), "leaders")
-        # two centres of a bucket are one pair, whichever leads
-        pairs = met.join(leaders, "bucket").where("group_id != led").groupBy(
-            F.least("doc_id", "leader").alias("one"), F.greatest("doc_id", "leader").alias("two")).agg(
-            F.min("leader").alias("leader"))
-        if compared is not None:
-            pairs = pairs.join(compared, ["one", "two"], "left_anti")
+                [batch.column("doc_id"), batch.column("leader"), pa.array(similar), pa.array(further, pa.list_(pa.int64()))],
+                ["doc_id", "leader", "similarity", "buckets"])
+
+    return pairs.mapInArrow(compared, "doc_id long, leader long, similarity double, buckets array<long>")
+
+
+def crowded(every: DataFrame) -> DataFrame:
+    """Buckets that hold several documents, with their number (n)."""
+    several = every.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(every.join(several, "bucket"), "buckets")
+
+
+def links(docs: DataFrame, distinct: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Pairs (a, b) of similar documents. Only documents in ``distinct``
+    (doc_id), one for each text, take part."""
+    met = crowded(buckets(docs, rarity).join(distinct, "doc_id", "left_semi"))
+    # the original of a family meets more of its copies than these meet each other
+    central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
+    leaders = met.join(central, "doc_id").groupBy("bucket").agg(
+        F.min_by("doc_id", F.struct(-F.col("meetings"), "doc_id")).alias("leader"))
+    texts = stored(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
+    found = []
+    for turn in range(TURNS + 1):
+        pairs = met.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader").distinct()
         pairs = stored(pairs, "pairs")
-        compared = pairs.select("one", "two") if compared is None else compared.unionAll(pairs.select("one", "two"))
-        if texts is None:
-            texts = stored(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
-        both = pairs.select(F.when(F.col("leader") == F.col("one"), F.col("two")).otherwise(F.col("one")).alias("doc_id"), "leader")
-        both = both.join(texts, "doc_id").join(texts.toDF("leader", "other"), "leader")
-        links = stored(similarities(both, rarity).where(F.col("similarity") >= SIMILARITY).select("doc_id", "leader"), "links")
-        groups = components(groups.unionAll(links).toDF("a", "b"))
-        met = met.join(leaders.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
-            "bucket", "doc_id").join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        centres = min(centres * MORE_CENTRES, MOST_CENTRES)
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """The smallest id (group_id) that each id in ``edges`` (a, b) is
-    connected to. Each round ties neighbours to the smallest id among them;
-    the number of rounds grows with the logarithm of the longest chain."""
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = edges.checkpoint(), None
-    while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        up = up.distinct()
-        least = up.groupBy("a").agg(F.min("b").alias("least"))
-        down = up.join(least, "a")
-        edges = down.select("a", F.col("least").alias("b")).unionAll(
-            down.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group_id"))
-        before = now
+        company = pairs.groupBy("leader").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("company"))
+        centres = company.join(texts.toDF("leader", "other"), "leader").join(texts.toDF("company", "spare"), "company")
+        both = pairs.join(texts, "doc_id").join(centres, "leader")
+        compared = stored(comparisons(both, rarity), "comparisons")
+        found.append(compared.where(F.col("similarity") >= SIMILARITY).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+        if turn < TURNS:
+            met = crowded(compared.select("doc_id", F.explode("buckets").alias("bucket")))
+            # each bucket chooses for itself, so that a pair missed in one has a chance in the next
+            leaders = met.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("leader"))
+    return reduce(DataFrame.unionAll, found)
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -226,8 +217,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     prints = docs.select("doc_id", F.xxhash64("text").alias("p"), F.xxhash64(F.lit(1), "text").alias("q"))
     firsts = prints.groupBy("p", "q").agg(F.min("doc_id").alias("original")).checkpoint()
     distinct = firsts.select(F.col("original").alias("doc_id"))
-    groups = families(docs, distinct, rarity)
-    originals = firsts.join(groups.withColumnRenamed("doc_id", "original"), "original", "left").select(
+    groups = connected(links(docs, distinct, rarity)).toDF("original", "group_id")
+    originals = firsts.join(groups, "original", "left").select(
         "p", "q", F.coalesce("group_id", "original").alias("group_id"))
     return prints.join(originals, ["p", "q"]).select("doc_id", "group_id")
 

@@ -1,13 +1,12 @@
 """Groups of near copies against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
-from kirana.llm import near_copies
-from kirana.llm.near_copies import Shingles, components, near_copy_groups, samples
+from kirana.llm.near_copies import Shingles, near_copy_groups, samples
 
 
 def shingles(text):
@@ -22,7 +21,7 @@ def test_samples_agree_as_often_as_texts_are_similar():
     for at in range(0, 400, 40):
         other[at] = "new"
     found = Shingles(pa.array([" ".join(words), " ".join(other)]))
-    drawn = samples(found, found.weights(np.ones(2**16)), 2000)
+    drawn = samples(found.text, found.names, found.weights(np.ones(2**16)), 2000)
     a, b = shingles(" ".join(words)), shingles(" ".join(other))
     assert abs(np.mean(drawn[0] == drawn[1]) - len(a & b) / len(a | b)) < 0.04
 
@@ -45,20 +44,33 @@ def test_families(spark):
     assert got == want
 
 
-def test_all_similar_pairs_of_a_bucket_are_found(spark, monkeypatch):
-    """Chains of similar texts whose ends are not similar, all in one bucket."""
-    monkeypatch.setattr(near_copies, "buckets", lambda docs, rarity: docs.select(
-        F.lit(1).cast("long").alias("bucket"), "doc_id"))
-    texts = []
-    for chain in range(4):
-        words = [f"c{chain}w{k}" for k in range(400)]
-        for link in range(4):
-            for at in range(8):
-                words[100 * link + 10 * at] = f"c{chain}link{link}at{at}"
-            texts.append(" ".join(words))
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.group_id for r in near_copy_groups(df).collect()}
-    assert got == {i: i // 4 * 4 for i in range(16)}
+def test_close_pairs_in_a_loose_family(spark):
+    """1,500 documents that share a template, about 0.7 similar to each other,
+    and 100 pairs among them that are near copies. All pairs are compared."""
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(900)]
+
+    def changed(words, times):
+        out = words[:]
+        for at in rng.sample(range(len(out) // 5), times):
+            out[5 * at] = f"own{rng.random()}"
+        return out
+
+    texts = [changed(template, 16) for _ in range(1400)]
+    texts += [changed(texts[k], 14) for k in range(100)]
+    sets = [shingles(" ".join(t)) for t in texts]
+    times = Counter(x for own in sets for x in own)
+    column = {x: k for k, x in enumerate(x for x, n in times.items() if n > 1)}
+    held = np.zeros((1500, len(column)), np.float32)
+    for row, own in zip(held, sets):
+        row[[column[x] for x in own if x in column]] = 1
+    common, size = held @ held.T, np.array([len(own) for own in sets])
+    similar = common / (size[:, None] + size - common)
+    close = np.argwhere(np.triu(similar, 1) >= 0.8)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near_copy_groups(df).collect()}
+    found = np.mean([group[i] == group[j] for i, j in close])
+    assert 0.65 < similar.mean() < 0.75 and len(close) >= 90 and found >= 0.9
 
 
 def test_odd_rows(spark):
@@ -67,10 +79,3 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id, r.group_id) for r in near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4), (6, 4), (7, 7), (7, 7), (9, 9), (10, 9)]
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
-
-
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(0, 40)] + [(100, k) for k in range(101, 130)] + [(300, 200), (250, 300)]
-    got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
-    want = {i: 0 for i in range(1, 41)} | {k: 100 for k in range(101, 130)} | {300: 200, 250: 200}
-    assert {k: v for k, v in got.items() if k != v} == want
