@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ COMMONEST = 0.8
 #: again for so many buckets, so many times for each, and do so twice at most.
 ALIKE = 0.3
 MORE_BANDS, MORE_ROWS, TURNS = 16, 2, 2
+MARKS = 2**26
 
 
 class Shingles:
@@ -109,8 +111,8 @@ def samples(text: np.ndarray, names: np.ndarray, weights: np.ndarray, draws: int
 
 
 def buckets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The buckets (bucket, doc_id) of each document: a wide one for each band
-    of draws, and a narrow one for each two neighbouring bands."""
+    """The buckets (doc_id, buckets) of each document: a wide one for each
+    band of draws, and a narrow one for each two neighbouring bands."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles = Shingles(batch.column("text"))
@@ -121,11 +123,30 @@ def buckets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             for row in range(ROWS):
                 wide = mixed(wide ^ drawn[:, :, row])
             names = np.concatenate([wide, mixed(wide + mixed(np.roll(wide, 1, axis=1)))], axis=1)
-            rows = pa.array(np.repeat(np.unique(shingles.text), 2 * BANDS))
+            edges = np.arange(len(names) + 1, dtype=np.int32) * 2 * BANDS
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names.ravel().view(np.int64)), batch.column("doc_id").take(rows)], ["bucket", "doc_id"])
+                [batch.column("doc_id").take(pa.array(np.unique(shingles.text))),
+                 pa.ListArray.from_arrays(pa.array(edges), pa.array(names.ravel().view(np.int64)))], ["doc_id", "buckets"])
 
-    return docs.mapInArrow(banded, "bucket long, doc_id long")
+    return docs.mapInArrow(banded, "doc_id long, buckets array<long>")
+
+
+def of_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (doc_id). A bitmap of
+    hashed ids, of ``MARKS`` bits at any size, sorts out most of the others
+    before texts are shuffled."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    marks = np.zeros((-(-MARKS // 32768), 4096), np.uint8)
+    for block, held in ids.groupBy(F.bitmap_bucket_number(place)).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place))).toLocalIterator():
+        marks[block - 1] = np.frombuffer(held, np.uint8)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series(marks.ravel()[at >> 3] >> (at & 7) & 1 == 1)
+
+    return docs.where(marked(place)).join(ids, "doc_id", "left_semi")
 
 
 def comparisons(pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -177,12 +198,13 @@ def crowded(every: DataFrame) -> DataFrame:
 def links(docs: DataFrame, distinct: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Pairs (a, b) of similar documents. Only documents in ``distinct``
     (doc_id), one for each text, take part."""
-    met = crowded(buckets(docs, rarity).join(distinct, "doc_id", "left_semi"))
+    every = buckets(docs, rarity).join(distinct, "doc_id", "left_semi")
+    met = crowded(every.select("doc_id", F.explode("buckets").alias("bucket")))
     # the original of a family meets more of its copies than these meet each other
     central = met.groupBy("doc_id").agg(F.sum("n").alias("meetings"))
     leaders = met.join(central, "doc_id").groupBy("bucket").agg(
         F.min_by("doc_id", F.struct(-F.col("meetings"), "doc_id")).alias("leader"))
-    texts = stored(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
+    texts = stored(of_documents(docs, met.select("doc_id").distinct()), "compared-texts")
     found = []
     for turn in range(TURNS + 1):
         pairs = met.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader").distinct()
