@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,14 +36,15 @@ class Limits:
     """A text is compared with the references if it has at least
     ``least_chars`` characters (``least_words`` words); a distance above the
     limit then rejects it. ``common`` is the share of a language's words that
-    makes a word common, and of all words that makes a language count, so
-    there are at most 1/common of either."""
+    makes a word common, and of all words that makes a language count; one of
+    ``enough_words`` counts whatever its share."""
 
     least_chars: int = 200
     least_words: int = 50
     char_distance: float = 0.2
     word_distance: float = 0.47
     common: float = 0.001
+    enough_words: int = 10_000
 
 
 class Makeup:
@@ -129,8 +131,8 @@ class References:
 
 
 def learn_references(docs: DataFrame, limits: Limits) -> References | None:
-    """References for every language with a fair share of the corpus; none
-    if no text has both a word and a language."""
+    """References for every language with a fair share of the corpus or enough
+    words; none if no text has both a word and a language."""
     ensure_checkpoint_dir(docs.sparkSession)
     known = docs.where("lang is not null")
     counts = word_counts(known, "lang").checkpoint()
@@ -138,12 +140,12 @@ def learn_references(docs: DataFrame, limits: Limits) -> References | None:
     every = sizes.agg(F.sum("total")).first()[0]
     if not every:
         return None
-    sizes = sizes.where(F.col("total") >= limits.common * every)
+    sizes = sizes.where((F.col("total") >= limits.common * every) | (F.col("total") >= limits.enough_words))
     total = dict(sizes.collect())
     names = sorted(total)
-    of_known = counts.join(F.broadcast(sizes), "lang")  # 1 / common rows at most
+    of_known = counts.join(sizes, "lang")
     common = of_known.where(F.col("n") >= limits.common * F.col("total")).select("word").distinct()
-    rows = of_known.join(F.broadcast(common), "word").select("lang", "word", "n").toPandas()
+    rows = of_known.join(common, "word").select("lang", "word", "n").toPandas()
     hashes = rows["word"].to_numpy(np.int64).view(np.uint64)
     words = np.unique(hashes)
     shares = np.zeros((len(names), len(words) + 1))
@@ -177,7 +179,8 @@ def with_verdicts(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     over a fifth of them in five-word windows that the text repeats. A text
     fails on its make-up if both distances are known and one is above its
     limit; the distances are null for texts too short to compare, and for
-    all texts if no language can be learnt. A null or empty text has no
+    all texts if no language can be learnt. Texts in a language that is too
+    rare to learn are judged by the plain counts alone. A null or empty text has no
     words, so it fails.
     """
     references = learn_references(docs.select("text", F.col("lang").cast("string")), limits)
@@ -200,7 +203,8 @@ def with_verdicts(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
                 near = np.argmin(by_class + by_word, axis=1)
                 by_class, by_word = by_class[rows, near], by_word[rows, near]
                 short = (made.n_words < limits.least_words) | (made.classes.sum(axis=1) < limits.least_chars)
-                far = ~short & ((by_class > limits.char_distance) | (by_word > limits.word_distance))
+                learnt = np.isin(np.asarray(pc.fill_null(batch.column("lang").cast(pa.string()), "")), ["", *references.names])
+                far = ~short & learnt & ((by_class > limits.char_distance) | (by_word > limits.word_distance))
                 columns += [pa.array(np.array(references.names)[near], pa.string(), mask=short),
                             pa.array(by_class, mask=short), pa.array(by_word, mask=short),
                             ~failed & ~far]

@@ -53,3 +53,14 @@ def test_nothing_to_learn_from(spark):
                                "doc_id long, text string, lang string")
     assert {r.doc_id: (r.kept, r.char_distance) for r in with_verdicts(df).collect()} == {1: (True, None), 2: (False, None)}
     assert with_verdicts(df.limit(0)).collect() == []
+
+
+def test_texts_of_a_rare_language_are_kept(spark):
+    rng = random.Random(4)
+    common = ["the", "of", "and", "river", "stone", "walks", "under", "morning", "light", "slowly", "house", "green"]
+    rare = ["ja", "on", "että", "joki", "kivi", "kävelee", "alla", "aamu", "valo", "hitaasti", "talo", "vihreä"]
+    rows = [(i, prose(rng, common, 120), "en") for i in range(3000)]
+    rows += [(5000 + i, prose(rng, rare, 70), "fi") for i in range(3)] + [(6000, prose(rng, rare, 70), None)]
+    judged = with_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in judged if not r.kept and not r.base_failed} == {6000}
+    assert {5000, 5001, 5002} <= {r.doc_id for r in judged if r.kept}
