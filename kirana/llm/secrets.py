@@ -12,7 +12,7 @@ import json
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,10 +29,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Where a credential belongs: after its name and a sign or "is", after a
-#: scheme of the Authorization header, and before the host of an address.
+#: scheme of the Authorization header, and before the host of an address. A
+#: value in quotes goes up to the closing one.
 CONTEXT = re.compile(r"""(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_\x20-]?key|credentials?)["']?
-    (?:\x20*[:=]>?\x20*|\x20+is:?\x20+)["']?|\b(?:bearer|basic)\x20+|://[^\s:/@]+:(?=[^\s/@]+@))
-    ([^\s"'<>@,;]{8,})""", re.ASCII | re.IGNORECASE | re.VERBOSE)
+    (?:\x20*[:=]>?\x20*|\x20+is:?\x20+)|\b(?:bearer|basic)\x20+|://[^\s:/@]+:(?=[^\s/@]+@))
+    (?:"(?P<double>[^\s"]{8,})"|'(?P<single>[^\s']{8,})'|["']?(?P<bare>[^\s"'<>@,;]{8,}))""", re.ASCII | re.IGNORECASE | re.VERBOSE)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "bearer", "basic", "://")
 
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -135,12 +136,27 @@ def find_secrets(text: str, cost: GuessCost, least_cost: float) -> list[tuple[st
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         held = list(found)
         for m in CONTEXT.finditer(text):
-            start, end = m.start(1), m.start(1) + len(m[1].rstrip(".!?:)"))
+            kind = m.lastgroup
+            start, end = m.start(kind), m.start(kind) + len(m[kind].rstrip(".!?:)") if kind == "bare" else m[kind])
             if not any(a <= start and end <= b for _, a, b in held) and cost(text[start:end], least_cost) >= least_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def _searched(docs: DataFrame, column: T.StructField, kind: pa.DataType, make: Callable[[str, list], object],
+              least_cost: float, vocabulary: str | None) -> DataFrame:
+    """Add a column with what ``make`` makes of each text and its secrets."""
+    cost = GuessCost(public_words(vocabulary))
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = (t.as_py() or "" for t in batch.column("text"))
+            made = [make(text, find_secrets(text, cost, least_cost)) for text in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, kind)], [*batch.schema.names, column.name])
+
+    return docs.mapInArrow(searched, T.StructType([*docs.schema.fields, column]))
+
+
 def with_secrets(docs: DataFrame, least_cost: float = 10.0, vocabulary: str | None = None) -> DataFrame:
     """Add ``secrets``, the spans of secrets in ``text``: kind, start and end
     in characters, the end exclusive.
@@ -149,41 +165,34 @@ def with_secrets(docs: DataFrame, least_cost: float = 10.0, vocabulary: str | No
     power ``least_cost`` tries. Other columns are passed on, apart from one
     named secrets. A null or empty text has none.
     """
-    cost = GuessCost(public_words(vocabulary))
-    docs = docs.drop("secrets")
-    spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    column = T.StructField("secrets", T._parse_datatype_string("array<struct<kind string, start int, end int>>"))
+    return _searched(docs.drop("secrets"), column, kind, lambda _, found: [
+        dict(zip(("kind", "start", "end"), x)) for x in found], least_cost, vocabulary)
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [[dict(zip(("kind", "start", "end"), x)) for x in find_secrets(t.as_py() or "", cost, least_cost)]
-                     for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, spans)],
-                                             [*batch.schema.names, "secrets"])
 
-    kind = T._parse_datatype_string("array<struct<kind string, start int, end int>>")
-    return docs.mapInArrow(searched, T.StructType([*docs.schema.fields, T.StructField("secrets", kind)]))
+def blanked(text: str, found: list[tuple[str, int, int]], mark: str) -> str | None:
+    """The text with ``mark`` in the place of each secret, or of several that
+    overlap; None if it has none."""
+    parts, at = [], 0
+    for _, start, end in found:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]]) if found else None
 
 
-def without_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
+def without_secrets(docs: DataFrame, mark: str = "[secret]", least_cost: float = 10.0, vocabulary: str | None = None) -> DataFrame:
     """Put ``mark`` in the place of each secret, or of several that overlap,
-    and correct ``n_chars`` where there is one. All else stays as it is."""
-    found = with_secrets(docs, **options)
-    # walk the spans: what has been written so far, and up to where the text is done
-    state = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        new = F.concat(done["out"], before, F.lit(mark))
-        return F.struct(F.when(span["start"] < done["at"], done["out"]).otherwise(new).alias("out"),
-                        F.greatest(done["at"], span["end"]).alias("at"))
-
-    cleaned = F.aggregate("secrets", state, step, lambda done: F.concat(
-        done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    changed = found.withColumn("text", F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("text")))
+    and correct ``n_chars`` where there is one. All else stays as it is,
+    apart from a column named secrets, which is left out."""
+    docs = docs.drop("secrets")
+    changed = _searched(docs, T.StructField("secrets", T.StringType()), pa.string(),
+                        lambda text, found: blanked(text, found, mark), least_cost, vocabulary)
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(
+        changed = changed.withColumn("n_chars", F.when(F.col("secrets").isNotNull(), F.length("secrets")).otherwise(
             F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.drop("secrets").columns)
+    return changed.withColumn("text", F.coalesce("secrets", "text")).select(docs.columns)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
