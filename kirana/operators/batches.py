@@ -212,8 +212,8 @@ def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
     ``static_bad`` lists batch ids that break an order-independent rule.
     ``stock`` is (product_id, stock_qty) before the first batch. Batches are
     ordered by (batch_start, batch_id). ``work`` is a folder for the round
-    results; with ``resume`` the decisions of a previous run stand, and all
-    other batches, also those that have come since, are decided after it.
+    results. With ``resume`` the decisions of a previous run stand up to the
+    first batch, in arrival order, that is new, changed or gone since.
     """
     spark: SparkSession = orders.sparkSession
     ensure_checkpoint_dir(spark)
@@ -227,12 +227,12 @@ def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
     start_round, saved = _last_round(spark, work) if resume else (0, None)
     bad = static_bad.select("batch_id").distinct().withColumn("_bad", F.lit(True))
     state = (keys.join(bad, "batch_id", "left")
-             .withColumn("state", F.when(F.col("_bad"), F.lit(REJECT))))
+             .withColumn("state", F.when(F.col("_bad"), F.lit(REJECT))).join(_contents(orders, items), "batch_id")
+             .withColumn("contents", F.xxhash64("contents", "_bad")))
     if saved is not None:
-        state = (state.join(saved.select("batch_id", F.col("state").alias("_saved")), "batch_id", "left")
-                 .withColumn("state", F.coalesce("_saved", "state")))
+        state = _with_standing_decisions(state, saved)
         start_round += 1
-    state = _save_round(state.select("batch_id", "batch_start", "state"), work, start_round)
+    state = _save_round(state.select("batch_id", "batch_start", "contents", "state"), work, start_round)
 
     rnd = start_round
     while state.where(F.col("state").isNull()).limit(1).count() > 0:
@@ -242,6 +242,25 @@ def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
                                (F.col("state") == F.lit(ACCEPT)).alias("accepted")), rnd)
 
 
+def _contents(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """A number for all rows of each batch; other rows give another number."""
+    rows = [df.select("batch_id", F.xxhash64(F.lit(kind), *df.columns).cast("decimal(38,0)").alias("row"))
+            for kind, df in (("order", orders), ("item", items))]
+    return rows[0].unionAll(rows[1]).groupBy("batch_id").agg(F.sum("row").alias("contents"))
+
+
+def _with_standing_decisions(state: DataFrame, saved: DataFrame) -> DataFrame:
+    """Take over saved decisions on batches before the first difference."""
+    before = saved.select("batch_id", F.col("batch_start").alias("_start"), F.col("contents").alias("_contents"),
+                          F.col("state").alias("_saved"))
+    place = F.struct(F.least("batch_start", "_start").alias("batch_start"), "batch_id")
+    first = state.join(before, "batch_id", "full").where(~F.col("contents").eqNullSafe(F.col("_contents"))).agg(
+        F.min(place).alias("place")).first()["place"]
+    stands = F.lit(True) if first is None else F.struct("batch_start", "batch_id") < F.struct(
+        F.lit(first["batch_start"]).alias("batch_start"), F.lit(first["batch_id"]).alias("batch_id"))
+    return state.join(before, "batch_id", "left").withColumn("state", F.coalesce(F.when(stands, F.col("_saved")), "state"))
+
+
 def _one_round(state: DataFrame, usage: DataFrame, ids: DataFrame) -> DataFrame:
     order = ["batch_start", "batch_id"]
     s = state.select("batch_id", "state")
@@ -272,7 +291,7 @@ def _one_round(state: DataFrame, usage: DataFrame, ids: DataFrame) -> DataFrame:
                .agg(F.max("_taken").alias("_taken"), F.max("_maybe").alias("_maybe")))
 
     nxt = (state.join(stock_rows, "batch_id", "left").join(id_rows, "batch_id", "left")
-           .select("batch_id", "batch_start",
+           .select("batch_id", "batch_start", "contents",
                    F.when(F.col("state").isNotNull(), F.col("state"))
                    .when((F.coalesce("_short", F.lit(0)) > 0) | (F.coalesce("_taken", F.lit(0)) > 0),
                          F.lit(REJECT))

@@ -3,10 +3,11 @@ and merged into the order table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.quality import ORDER_STATUSES
+from kirana.operators.running import with_previous
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 
@@ -15,7 +16,7 @@ def _typed(column: str, form: str, kind: str) -> Column:
     """Text of the given form as a value; null if it has another form or the
     value doesn't fit the type. Spaces at both ends don't count."""
     text = F.trim(F.col(column))
-    return F.when(text.rlike(f"^{form}$"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A(?:{form})\z"), text.try_cast(kind))
 
 
 def typed_orders(feed: DataFrame) -> DataFrame:
@@ -52,3 +53,44 @@ def merged_orders(orders: DataFrame, latest: DataFrame) -> DataFrame:
     orders, and all other rows as they are."""
     untouched = orders.select(*ORDER_COLUMNS).join(latest.select("order_id"), "order_id", "left_anti")
     return untouched.unionByName(latest.select(*ORDER_COLUMNS))
+
+
+def with_arrival(rows: DataFrame, deliveries: DataFrame, span: int = 10_000) -> DataFrame:
+    """Add when each feed row arrived (received_at): with the delivery that has
+    the highest first_row_no up to its row_no, null if there is none.
+
+    A delivery holds the rows up to the next one's first. Both sides meet in
+    stretches of ``span`` row numbers, so no task gets all of either.
+    """
+    starts = deliveries.select("first_row_no", "received_at", F.lit(0).alias("all"), (-F.col("first_row_no")).alias("down"))
+    ends = with_previous(starts, ["all"], ["down"], "first_row_no", "next_row_no")
+    last = rows.agg(F.max("row_no")).first()[0] or 0
+    end = F.coalesce(F.col("next_row_no"), F.greatest(F.lit(last), "first_row_no") + 1)
+    held = ends.withColumn("end", end).select("first_row_no", "end", "received_at", F.explode(F.sequence(
+        F.floor(F.col("first_row_no") / span), F.floor((F.col("end") - 1) / span))).alias("stretch"))
+    met = (F.floor(F.col("row_no") / span) == F.col("stretch")) & (F.col("row_no") >= F.col("first_row_no")) & (F.col("row_no") < F.col("end"))
+    return rows.join(held, met, "left").select(*rows.columns, "received_at")
+
+
+def order_states(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every state that a typed feed gives an order, and from when to when it
+    held. A row that equals an earlier one is a repeat, not a state."""
+    states = with_arrival(accepted.groupBy(*ORDER_COLUMNS).agg(F.min("row_no").alias("row_no")), deliveries)
+    later = Window.partitionBy("order_id").orderBy("row_no")
+    return states.select("row_no", *ORDER_COLUMNS, F.col("received_at").alias("valid_from"),
+                         F.lead("received_at").over(later).alias("valid_to"), F.lead("row_no").over(later).isNull().alias("is_current"))
+
+
+def feed_quality(typed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per day of arrival: rows received, rejected and repeated, and the column
+    that is most often at fault."""
+    firsts = typed.where("accepted").groupBy(*ORDER_COLUMNS).agg(F.min("row_no").alias("row_no")).select("row_no", F.lit(True).alias("new"))
+    rows = with_arrival(typed.select("row_no", "accepted", F.split("faults", ",").alias("faults")), deliveries).join(firsts, "row_no", "left")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    days = rows.groupBy(day.alias("day")).agg(
+        F.count("*").alias("received"), F.count_if(~F.col("accepted")).alias("rejected"),
+        F.count_if(F.col("accepted") & F.col("new").isNull()).alias("repeated"),
+        *[F.count_if(F.array_contains("faults", c)).alias(f"bad_{c}") for c in ORDER_COLUMNS])
+    most = F.greatest(*[f"bad_{c}" for c in ORDER_COLUMNS])
+    top = F.coalesce(*[F.when((F.col(f"bad_{c}") == most) & (most > 0), F.lit(c)) for c in ORDER_COLUMNS])
+    return days.select("day", "received", "rejected", "repeated", top.alias("top_fault"), most.alias("top_fault_rows"))

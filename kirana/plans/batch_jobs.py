@@ -75,7 +75,7 @@ def replay_batches(spark: SparkSession, data_dir: str, out: str):
 
     Writes under ``out``: the incoming orders and items, the violations of
     order-independent rules, the decision rounds (a rerun into the same
-    folder keeps the decisions made and goes on with the other batches), the
+    folder keeps decisions up to the first batch that differs), the
     decisions with each batch's place in the arrival order, and the orders,
     lines and stock that accepted batches change. The store after any single
     batch is ``operators.batches.store_after`` over these. Returns
@@ -112,9 +112,9 @@ def _store_version(spark: SparkSession, data_dir: str) -> str:
 
 
 def order_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all batches in arrival order; a rerun goes on after the last one
-    applied to the same store."""
-    out = output_dir(spark, "batch-replay", f"{data_dir} {_store_version(spark, data_dir)}")
+    """Apply all batches in arrival order; a rerun on the same store goes on
+    from the first batch that is new, changed or gone."""
+    out = output_dir(spark, "order-replay", f"{data_dir} {_store_version(spark, data_dir)}")
     decisions, items, _ = replay_batches(spark, data_dir, out)
     return b.stock_changes(decisions, items, t.products(spark, data_dir))
 

@@ -156,3 +156,12 @@ def listing_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are listed again under another id in nearly the same words."""
     return lookalikes.lookalikes(t.listings(spark, data_dir))
+
+
+def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns with missing values, null or NaN, with their number and share."""
+    listings = t.listings(spark, data_dir)
+    # a NaN is filled like a null
+    values = listings.select(*[F.nanvl(c, F.lit(None).cast(kind)).alias(c) if kind in ("double", "float") else F.col(c)
+                               for c, kind in listings.dtypes if c != ORDER])
+    return profiling.missing_report(values).toDF("column_name", "missing_count", "missing_pct")

@@ -58,3 +58,17 @@ def merge_duplicate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each account, also through chains of other accounts."""
     return accounts.linked_accounts(t.buyers(spark, data_dir))
+
+
+def order_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that the feed gave an order, written as a table."""
+    typed = feeds.typed_orders(t.read_table(spark, data_dir, "order_feed"))
+    out = output_dir(spark, "order-feed-history", data_dir)
+    feeds.order_states(typed.where("accepted"), t.read_table(spark, data_dir, "feed_deliveries")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def order_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What arrived on each day of the feed, and what was wrong with it."""
+    typed = feeds.typed_orders(t.read_table(spark, data_dir, "order_feed"))
+    return feeds.feed_quality(typed, t.read_table(spark, data_dir, "feed_deliveries"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.operators import baskets, prices, sales
+from kirana.operators import baskets, prices, sales, summaries
+from kirana.session import output_dir
 from kirana.sources import tables as t
 
 
@@ -184,3 +185,11 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.sales_subtotals(t.buyers(spark, data_dir), t.order_headers(spark, data_dir))
+
+
+def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active buyers and order values of the last 30 days for every day. The
+    daily summaries are written, so other periods need no orders either."""
+    out = output_dir(spark, "daily-summaries", data_dir)
+    summaries.daily_summaries(t.order_headers(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return summaries.rolling_figures(spark.read.parquet(out))

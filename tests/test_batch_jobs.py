@@ -1,6 +1,7 @@
 """Order batch jobs: validated alone against SQL, replayed against a sequential fold."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kirana.plans import batch_jobs
 from kirana.plans.sql import reference_sql
@@ -195,6 +196,22 @@ def test_resumed_replay_decides_batches_that_came_since(spark, tmp_path, monkeyp
     assert dict(store["products"].select("product_id", "stock_qty").collect()) == {10: 0, 11: 0}
 
 
+def test_replay_of_changed_batches_equals_a_fresh_one(spark, tmp_path, monkeypatch):
+    d = made_up_store(spark, tmp_path)
+    every = spark.read.parquet(f"{d}/order_batches.parquet")
+    earlier = F.col("received_at") - F.expr("interval 400 days")
+    versions = [every, every.withColumn("status", F.lit("Lost")), every, every.where("batch_id != 1"),
+                every.withColumn("received_at", F.when(F.col("batch_id") == 3, earlier).otherwise(F.col("received_at")))]
+    outcomes = []
+    for k, rows in enumerate(versions):
+        monkeypatch.setattr(batch_jobs.t, "order_batches", lambda *_, rows=rows: rows)
+        again, fresh = ({r.batch_id: r.accepted for r in batch_jobs.replay_batches(spark, d, f"{d}/{out}")[0].collect()}
+                        for out in ("again", f"fresh{k}"))
+        assert again == fresh
+        outcomes.append(again)
+    assert any(outcomes[0].values()) and not any(outcomes[1].values()) and outcomes[2] == outcomes[0]
+
+
 def test_unreadable_state_is_not_an_empty_one(spark, tmp_path):
     from kirana.sources.tables import read_if_there
     assert read_if_there(spark, str(tmp_path / "none")) is None

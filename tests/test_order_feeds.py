@@ -2,12 +2,13 @@
 
 import pytest
 
-from kirana.plans import order_feeds, sales_reports
+from kirana.plans import listing_reports, order_feeds, sales_reports
 from kirana.plans.sql import reference_sql
 
 from .compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = [order_feeds.order_feed_load, order_feeds.order_feed_merge, order_feeds.merge_duplicate_buyers,
+        order_feeds.order_feed_history, order_feeds.order_feed_quality, listing_reports.missing_report,
         sales_reports.products_bought_together, sales_reports.stock_cover, sales_reports.state_revenue_share]
 
 
@@ -35,3 +36,10 @@ def test_feed_values_by_hand(spark):
     last = latest_states(typed.where("accepted")).collect()
     # rows 4 and 6 repeat row 1, so row 5 is the latest state
     assert [(r.order_id, r.status, str(r.total_amount)) for r in last] == [(7, "Delivered", "1.00")]
+
+
+def test_line_breaks_are_not_spaces(spark):
+    from kirana.operators.feeds import typed_orders
+    row = (1, "7\n", "1\n", "2025-01-02\n", "Shipped\n", "10.5\n")
+    df = spark.createDataFrame([row], "row_no long, order_id string, customer_id string, order_date string, status string, total_amount string")
+    assert typed_orders(df).first().faults == "order_id,customer_id,order_date,status,total_amount"
