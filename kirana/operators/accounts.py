@@ -24,6 +24,21 @@ def account_owners(buyers: DataFrame) -> DataFrame:
                     "email", "join_date", "is_premium"))
 
 
+def one_row_per_person(buyers: DataFrame) -> DataFrame:
+    """Buyers with one row per person, as ``account_owners`` tells them apart.
+
+    A person has the lowest customer_id of their accounts, the email without
+    case and outer spaces, the earliest join_date, is_premium if any account is,
+    and all else from the account with that customer_id.
+    """
+    email = F.nullif(F.lower(F.trim("email")), F.lit(""))
+    merged = {"email", "join_date", "is_premium"}
+    people = buyers.withColumn("email", email).groupBy("email", F.when(email.isNull(), F.col("customer_id")).alias("alone")).agg(
+        F.min_by(F.struct(*[c for c in buyers.columns if c not in merged]), "customer_id").alias("first"),
+        F.min("join_date").alias("join_date"), F.max("is_premium").alias("is_premium"))
+    return people.select("first.*", *merged).select(*buyers.columns)
+
+
 def moved_orders(orders: DataFrame, owners: DataFrame) -> DataFrame:
     """Orders with the owner's id in place of a merged account's. Only merged
     accounts take part in the join."""

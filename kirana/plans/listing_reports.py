@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kirana.functions.text import clean_price, parse_number, strip_space
 from kirana.operators import cleaning, lookalikes, profiling
+from kirana.operators.drift import column_drift
 from kirana.operators.quantiles import approx_quantiles, numeric_columns
 from kirana.plans.listing_loads import combined_listing_load
 from kirana.session import output_dir
@@ -165,3 +167,24 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     values = listings.select(*[F.nanvl(c, F.lit(None).cast(kind)).alias(c) if kind in ("double", "float") else F.col(c)
                                for c, kind in listings.dtypes if c != ORDER])
     return profiling.missing_report(values).toDF("column_name", "missing_count", "missing_pct")
+
+
+def compared_values(listings: DataFrame) -> DataFrame:
+    """The columns to compare between exports: numbers, also where they are
+    given as text, and exact texts. A column that is lacking is null."""
+    def number(name: str):
+        if name not in listings.columns:
+            return F.lit(None).cast("double")
+        if listings.schema[name].dataType.typeName() != "string":
+            return F.col(name).cast("double")
+        return clean_price(name) if name == "final_price" else parse_number(strip_space(name))
+
+    return listings.select(
+        *[number(c).alias(c) for c in ("initial_price", "final_price", "discount", "rating", "ratings_count")],
+        *[(F.col(c) if c in listings.columns else F.lit(None)).cast("string").alias(c) for c in ("category", "brand")])
+
+
+def export_drift(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Which columns of the ``listings`` table differ most from those of the
+    new combined export files under ``root``."""
+    return column_drift(compared_values(t.listings(spark, data_dir)), compared_values(combined_listing_load(spark, root)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import accounts, feeds
+from kirana.plans.store_jobs import load_store, store_tables
 from kirana.session import output_dir
 from kirana.sources import tables as t
 
@@ -72,3 +73,29 @@ def order_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What arrived on each day of the feed, and what was wrong with it."""
     typed = feeds.typed_orders(t.read_table(spark, data_dir, "order_feed"))
     return feeds.feed_quality(typed, t.read_table(spark, data_dir, "feed_deliveries"))
+
+
+def order_raw_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw order data to one clean store, in three steps: orders are
+    brought up to date from the feed, accounts of one person become one buyer
+    who gets all their orders, and the store's rules are applied.
+
+    Writes ``accounts`` (which buyer each account went to), the tables as they
+    went into the last step, and ``store`` with kept and rejected rows (see
+    ``store_jobs.load_store``). A rerun replaces all of them. Returns the
+    number of rows in, kept and rejected per table.
+    """
+    out = output_dir(spark, "raw-to-store", data_dir)
+    raw = store_tables(spark, data_dir)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    typed = feeds.typed_orders(t.read_table(spark, data_dir, "order_feed"))
+    latest = written(feeds.latest_states(typed.where("accepted")), "latest")
+    owners = written(accounts.account_owners(raw["buyers"]).select("customer_id", "owner_id"), "accounts")
+    orders = accounts.moved_orders(feeds.merged_orders(raw["order_headers"], latest), owners)
+    merged = {"buyers": written(accounts.one_row_per_person(raw["buyers"]), "buyers"),
+              "order_headers": written(orders, "order_headers")}
+    return load_store(raw | merged, f"{out}/store")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.operators import baskets, prices, sales, summaries
+from kirana.operators import baskets, order_gaps, prices, sales, summaries
 from kirana.session import output_dir
 from kirana.sources import tables as t
 
@@ -193,3 +193,8 @@ def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "daily-summaries", data_dir)
     summaries.daily_summaries(t.order_headers(spark, data_dir)).write.mode("overwrite").parquet(out)
     return summaries.rolling_figures(spark.read.parquet(out))
+
+
+def order_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For orders whose recorded total is off, the fewest lines that explain it."""
+    return order_gaps.order_gap_causes(t.order_headers(spark, data_dir), t.order_lines(spark, data_dir))

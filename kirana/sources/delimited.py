@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 # Notes on splits are sent to all tasks up to this number (a few MB); beyond
 # it, lines are shuffled to meet their split's note.
 MAX_SENT_SPLITS = 20_000
+# A longer record comes from a quote that is never closed; its file is left out.
+MAX_RECORD_BYTES = 16 << 20
 
 
 def read_fields(text: str, sep: str, quote: str, inside: bool = False) -> tuple[list[str], bool]:
@@ -117,61 +119,71 @@ def tag_lines(text: DataFrame, root: str, exclude: str | None = None) -> DataFra
 
 def split_notes(raw: DataFrame, sep: str, quote: str) -> DataFrame:
     """One row per split: its lines and bytes, and for a start outside (0) and
-    inside (1) a quoted field whether it ends inside one (``open``) and on
-    which of its lines the last record begins (``last``, -1: before it)."""
+    inside (1) a quoted field whether it ends inside one (``open``), on which
+    of its lines the last record begins (``last``, -1: before it), and how many
+    bytes it has of the last (``tail``) and of its longest record."""
     def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         notes: dict = {}
         for batch in batches:
             names, sizes, blocks, lines = (batch.column(c).to_pylist() for c in (
                 "file_name", "file_size", "block", "text"))
             for name, size, block, line in zip(names, sizes, blocks, lines):
-                n = notes.setdefault((name, block), [size, 0, 0, False, 0, True, -1])
-                for k, inside in ((3, False), (5, True)):
+                n = notes.setdefault((name, block), [size, 0, 0, False, 0, 0, 0, True, -1, 0, 0])
+                length = len(line.encode()) + 1
+                for k in (3, 7):
                     was_open = n[k]
                     if not was_open:
-                        n[k + 1] = n[1]
+                        n[k + 1], n[k + 2] = n[1], 0
                     n[k] = read_fields(line, sep, quote, was_open)[1] if quote in line else was_open
+                    n[k + 2] += length
+                    n[k + 3] = max(n[k + 3], n[k + 2])
                 n[1] += 1
-                n[2] += len(line.encode()) + 1
+                n[2] += length
         rows = [(*key, *n) for key, n in notes.items()]
         yield pa.RecordBatch.from_pylist([dict(zip(names_of, r)) for r in rows], schema)
 
     schema = pa.schema([("file_name", pa.string()), ("block", pa.int64()), ("file_size", pa.int64()),
-                        ("lines", pa.int64()), ("bytes", pa.int64()), ("open0", pa.bool_()), ("last0", pa.int64()),
-                        ("open1", pa.bool_()), ("last1", pa.int64())])
+                        ("lines", pa.int64()), ("bytes", pa.int64()), *[(f"{what}{k}", kind) for k in "01" for what, kind in (
+                            ("open", pa.bool_()), ("last", pa.int64()), ("tail", pa.int64()), ("longest", pa.int64()))]])
     names_of = schema.names
     return raw.select("file_name", "file_size", "block", "text").mapInArrow(
         noted, "file_name string, block long, file_size long, lines long, bytes long, "
-               "open0 boolean, last0 long, open1 boolean, last1 long")
+               "open0 boolean, last0 long, tail0 long, longest0 long, open1 boolean, last1 long, tail1 long, longest1 long")
 
 
-def placed_splits(notes: DataFrame) -> DataFrame:
+def placed_splits(notes: DataFrame, longest: int = MAX_RECORD_BYTES) -> DataFrame:
     """For each split (file_name, block): ``before``, the number of lines
     before it; ``begun``, the line on which a record begins that reaches into
     it (0 if none); and ``complete``, whether the file could be read to its end
-    (for a compressed file this can't be told, and it counts as complete)."""
+    (for a compressed file this can't be told, and it counts as complete) and
+    no split has or passes on more than ``longest`` bytes of one record."""
     def placed(splits: pd.DataFrame) -> pd.DataFrame:
-        rows, before, begun = [], 0, 0
+        rows, before, begun, held = [], 0, 0, 0
         # the last line may lack its line feed, and a byte order mark isn't passed on
         complete = splits["bytes"].sum() >= splits["file_size"].iloc[0] - 3
         for s in splits.sort_values("block").itertuples():
-            rows.append((s.file_name, s.block, before, begun, complete))
-            is_open, last = (s.open1, s.last1) if begun else (s.open0, s.last0)
+            rows.append((s.file_name, s.block, before, begun))
+            is_open, last, tail, most = ((s.open1, s.last1, s.tail1, s.longest1) if begun
+                                         else (s.open0, s.last0, s.tail0, s.longest0))
+            held = tail + (held if last < 0 else 0) if is_open else 0
+            complete = complete and max(most, held) <= longest
             begun = 0 if not is_open else before + last + 1 if last >= 0 else begun
             before += s.lines
-        return pd.DataFrame(rows, columns=["file_name", "block", "before", "begun", "complete"])
+        return pd.DataFrame(rows, columns=["file_name", "block", "before", "begun"]).assign(complete=complete)
 
     return notes.groupBy("file_name").applyInPandas(
         placed, "file_name string, block long, before long, begun long, complete boolean")
 
 
-def csv_records(raw: DataFrame, sep: str, quote: str = '"') -> tuple[DataFrame, DataFrame]:
+def csv_records(raw: DataFrame, sep: str, quote: str = '"',
+                longest: int = MAX_RECORD_BYTES) -> tuple[DataFrame, DataFrame]:
     """Cut lines into records: (file_name, line_no of the first line, fields),
     and the splits that they come from. Blank lines are skipped, and so are
-    files that could only be read in part."""
+    files that could only be read in part or have a record of over ``longest``
+    bytes, as an unclosed quote makes it."""
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
-    splits = placed_splits(split_notes(raw, sep, quote)).checkpoint()
+    splits = placed_splits(split_notes(raw, sep, quote), longest).checkpoint()
     usable = splits.where("complete").drop("complete")
     if splits.count() <= MAX_SENT_SPLITS:
         placed = raw.join(F.broadcast(usable), ["file_name", "block"])
@@ -276,7 +288,8 @@ class Export:
 
     def report(self) -> LoadReport:
         """Files read, records kept, columns, records dropped as too long, and
-        files left out because they broke off (up to 100 names)."""
+        files left out because they broke off or a quote was never closed (up
+        to 100 names)."""
         row = self.body.agg(F.count_distinct("file_name").alias("files"),
                             F.count(F.when(~F.col("too_long"), 1)).alias("rows"),
                             F.count(F.when(F.col("too_long"), 1)).alias("dropped")).first()

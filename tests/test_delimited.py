@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kirana.sources.delimited import load_delimited, parse_lines, read_fields
+from kirana.sources.delimited import csv_records, load_delimited, parse_lines, read_fields
 
 
 def with_csv_module(text, sep):
@@ -67,3 +67,15 @@ def test_files_that_broke_off_are_left_out(spark):
     report = export.report()
     assert [r.fields for r in export.body.collect()] == [["x", "123"]]
     assert (report.files, report.rows, report.broken_files) == (1, 1, ["half"])
+
+
+@pytest.mark.parametrize("blocks", [1, 40])
+def test_files_with_a_quote_that_is_never_closed_are_left_out(spark, blocks):
+    """Made-up files, read as one split and as many."""
+    texts = {"good": ["id,n", '1,"two', 'lines"'] + ["2,x"] * 200, "open": ["id,n", '1,"never closed'] + ["2,x"] * 200}
+    rows = [(name, sum(len(x) + 1 for x in lines), i * blocks // len(lines), i, line)
+            for name, lines in texts.items() for i, line in enumerate(lines)]
+    raw = spark.createDataFrame(rows, "file_name string, file_size long, block long, seq long, text string").coalesce(1)
+    records, splits = csv_records(raw, ",", longest=100)
+    assert {r[0] for r in splits.where("not complete").collect()} == {"open"}
+    assert records.count() == 202 and {r[0] for r in records.select("file_name").collect()} == {"good"}

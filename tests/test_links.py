@@ -64,3 +64,17 @@ def test_previous_value_in_a_group_of_many_ranges(spark):
     assert len(rows) == got.count()
     for r in got.collect():
         assert r.before == (None if r.n == 0 or (r.n - 1) % 7 == 0 else (r.n - 1) * 10)
+
+
+def test_pairs_in_the_largest_baskets(spark):
+    """Made-up baskets, of which some are far larger than the others."""
+    from itertools import combinations
+    import random
+    from kirana.operators.baskets import bought_together
+    rng = random.Random(5)
+    baskets = [set(rng.sample(range(60), rng.randint(1, 6))) for _ in range(150)] + [set(range(60 - i)) for i in range(6)]
+    lines = spark.createDataFrame([(o, p) for o, basket in enumerate(baskets) for p in basket], "order_id long, product_id long")
+    products = spark.createDataFrame([(p, f"p{p}") for p in range(59)], "product_id long, product_name string")
+    got = {(r.product_a, r.product_b): r.baskets_both for r in bought_together(lines, products, least=5).collect()}
+    both = {pair: sum(set(pair) <= b for b in baskets) for pair in combinations(range(59), 2)}
+    assert got == {pair: n for pair, n in both.items() if n >= 5}

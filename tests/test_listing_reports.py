@@ -1,11 +1,14 @@
 """Listing reports match their reference SQL on the small and the odd tables."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
 from kirana.operators.quantiles import exact_quantiles
 from kirana.plans import listing_reports
 from kirana.plans.sql import reference_sql
+from kirana.sources import tables as t
 
 from .compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -141,3 +144,22 @@ def test_raw_files_to_clean_export_by_hand(spark, tmp_path):
         5.0: (5, "D", "jeans", 300.0, 30.0, 2.0, 1.0, "Unknown", 250.0)}
     assert all(1 <= r.quantity <= 5 and r.total_amount == r.final_price_clean * r.quantity for r in rows.values())
     assert (tmp_path / "out" / "csv").exists()
+
+
+def test_written_csv_reads_back(spark, odd_dir, tmp_path):
+    listings = t.listings(spark, odd_dir)
+    cleaned, report, exported = listing_reports.export_clean_listings(listings, str(tmp_path))
+    parts = sorted((tmp_path / "csv").glob("*.csv"))
+    rows = []
+    for part in parts:
+        with part.open(encoding="utf-8", newline="") as f:
+            rows += csv.DictReader(f)
+    want = {str(r.row_no): r for r in cleaned.collect()}
+    assert len(rows) == len(want) == exported.rows == report.rows_out
+    assert report.rows_in == listings.count()
+    assert report.rows_in - report.removed_as_copies - report.removed_as_repeated_keys == len(rows)
+    assert exported.bytes_written == sum(p.stat().st_size for p in parts)
+    assert exported.columns == len(cleaned.columns) == len(rows[0])
+    for row in rows:
+        r = want[row["row_no"]]
+        assert row["title"] == (r.title or "") and float(row["final_price_clean"]) == r.final_price_clean

@@ -7,7 +7,7 @@ from kirana.plans.sql import reference_sql
 
 from .compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
-JOBS = [order_feeds.order_feed_load, order_feeds.order_feed_merge, order_feeds.merge_duplicate_buyers,
+JOBS = [order_feeds.order_raw_to_store, order_feeds.order_feed_load, order_feeds.order_feed_merge, order_feeds.merge_duplicate_buyers,
         order_feeds.order_feed_history, order_feeds.order_feed_quality, listing_reports.missing_report,
         sales_reports.products_bought_together, sales_reports.stock_cover, sales_reports.state_revenue_share]
 
