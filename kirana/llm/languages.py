@@ -10,7 +10,6 @@ and the most probable language of all of a text's words wins.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import types as T
 from kirana.llm.words import _BYTE_NAMES, Spans, Words, slices
 from kirana.sources.tables import read_table
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Longer words are read in parts, each with a probability of its own.
 PART = 40
 UNKNOWN = "und"
@@ -179,7 +177,7 @@ def with_languages(docs: DataFrame, learn: Column, model: str | None = None, sam
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text")
-            said = np.array([bool(names and t.is_valid and LETTER.search(t.as_py())) for t in texts])
+            said = np.array([bool(names) and any(map(str.isalpha, t.as_py() or "")) for t in texts])
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             if said.any():
                 words = Words(texts)

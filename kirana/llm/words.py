@@ -9,6 +9,7 @@ depends neither on the table nor on how many long texts lie side by side.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 COUNTED_WORDS = 2_000_000
+#: Sums of powers can't tell some regular patterns of this many bytes apart.
+LONG_WORD = 256
 SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -70,6 +73,9 @@ class Words:
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(ends)
         self.edges = np.searchsorted(self.starts, texts)
         self.hashes = Spans(_BYTE_NAMES[self.data]).name(self.starts, self.ends)
+        for k in np.flatnonzero(self.ends - self.starts >= LONG_WORD):
+            digest = blake2b(self.data[self.starts[k]:self.ends[k]].tobytes(), digest_size=8).digest()
+            self.hashes[k] = int.from_bytes(digest, "little")
 
     def __len__(self) -> int:
         return len(self.starts)

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kirana.llm.recompression import without_repeats
+from kirana.llm.words import Words
 
 SCHEMA = "doc_id long, text string, kept string, n_words string"
 
@@ -68,3 +70,11 @@ def test_empty_table(spark):
 def test_short_windows(spark, window):
     rows = [(1, "a b c d a b"), (2, "x c d a y"), (3, "c")]
     assert dict(run(spark, rows, window)) == plain(rows, window)
+
+
+def test_regular_words_have_hashes_of_their_own():
+    """Made-up words of two letters in Thue-Morse order and the reverse."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    words = Words(pa.array([f"{one} {other} {one}"]))
+    assert words.hashes[0] == words.hashes[2] != words.hashes[1]
