@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.leaks import with_leaks
+from kirana.llm.leaks import SHORTEST, with_leaks
 from kirana.llm.mixing import mixed_to_weights
 from kirana.llm.near_copies import near_copy_groups
 from kirana.llm.quality import with_verdicts
@@ -55,9 +55,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. Items of under
+    ``SHORTEST`` bytes are no evidence, as they occur in any text."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return with_own_columns(docs, lambda own: with_leaks(own, benchmark).where("size(leaks) = 0"), "text")
+    return with_own_columns(docs, lambda own: with_leaks(own, benchmark, SHORTEST).where("size(leaks) = 0"), "text")
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
