@@ -50,7 +50,7 @@ def test_held_out_texts(spark):
     makers = {"en": ["the", "ing", "house", "er", "tion"], "fr": ["le", "eau", "maison", "tre", "ment"]}
     rows = [(i, " ".join("".join(rng.choices(makers[lang], k=2)) for _ in range(12)), lang)
             for i in range(200) for lang in [("en", "fr")[i % 2]]]
-    odd = [(1000, None, "en"), (1001, "12 34 !", "fr"), (1002, "", None), (1003, rows[0][1], None)]
+    odd = [(1000, None, "en"), (1001, "12 34 ! ½ ² Ⅷ", "fr"), (1002, "", None), (1003, rows[0][1], None)]
     df = spark.createDataFrame([(*r, "x") for r in rows + odd], "doc_id long, text string, lang string, score string")
     got = {r.doc_id: r for r in with_languages(df, fold(4) != 2, model=public_model()).collect()}
     assert len(got) == len(rows) + len(odd)
