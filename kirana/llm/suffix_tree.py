@@ -2,10 +2,13 @@
 suffix tree over bytes.
 
 A state of the tree is a context of up to ``DEPTH`` symbols. A longer context
-is kept only if it is common and what follows it differs enough from what
-follows its own ending. Each symbol of a text is then predicted from the
-longest kept context before it. Next to this score stands that of single
-words with add-one smoothing, for which all words of the corpus are counted.
+is kept if what follows it differs enough from what follows its own ending to
+pay for a state, however small its share of the corpus. Each symbol of a text
+is then predicted from the longest kept context before it. Within words,
+contexts have no greatest length: every word of the corpus is also predicted
+as a whole, from how often it was met, and the tree spells the new ones. So
+the model grows with the corpus. Next to this score stands that of single
+words with add-one smoothing.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.languages import fold
@@ -26,12 +29,14 @@ from kirana.sources.tables import read_table
 DEPTH = 4
 #: The end of a text, the most common bytes, and one symbol for all others.
 ALPHABET = 40
-#: Contexts and words are common from this share of all; so there are at most
-#: 1/share of them, however large the corpus.
-COMMON_CONTEXT = 2e-5
+#: Words from this share of all are looked up in memory, at most 1/share of
+#: them; all others are looked up by a join.
 COMMON_WORD = 1e-6
-#: Bits per symbol of the corpus that a longer context has to save.
-LEAST_GAIN = 1e-7
+#: Bits that a longer context has to save over the corpus, and how often it
+#: has to occur for that.
+LEAST_GAIN, LEAST_SEEN = 80.0, 16
+#: Contexts weighed at a time.
+WEIGHED = 50_000
 #: How many observations the shorter context's prediction counts for.
 PRIOR = 4.0
 
@@ -88,12 +93,18 @@ class SuffixTree:
     state: np.ndarray
     scores: np.ndarray
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        """The logarithm (base 10) of each text's probability."""
+    def steps(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm (base 10) of the probability of each byte of all
+        texts and then of each text's end, and the text that each belongs to."""
         symbols, owner, context = self.alphabet.read(column)
-        each = self.scores[self.state[context], symbols]
+        each = self.scores[self.state[context], symbols].astype(np.float64)
         bytes_in = text_bytes(column)[0]
         each[:len(bytes_in)] += self.alphabet.share[bytes_in]
+        return each, owner
+
+    def score(self, column: pa.Array) -> np.ndarray:
+        """The logarithm (base 10) of each text's probability."""
+        each, owner = self.steps(column)
         return np.bincount(owner, each, len(column))
 
 
@@ -110,36 +121,36 @@ def learn_tree(texts: DataFrame) -> SuffixTree:
             yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["gram", "n"])
 
     grams = texts.mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    total = grams.agg(F.sum("n")).first()[0] or 0
     state = np.zeros(ALPHABET**DEPTH, np.int32)
-    rows, known = [], {(): 0}
+    rows = np.full((1, ALPHABET), 1 / ALPHABET, np.float32)
     for depth in range(DEPTH + 1):
         size = ALPHABET**depth
         of_depth = grams.groupBy((F.col("gram") % (size * ALPHABET)).alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.floor(F.col("gram") / ALPHABET)
-        common = of_depth.groupBy(context.alias("context")).agg(
-            F.collect_list(F.struct((F.col("gram") % ALPHABET).alias("symbol"), "n")).alias("next"),
-            F.sum("n").alias("n")).where(F.col("n") >= COMMON_CONTEXT * total)
-        found = common.toPandas()
+        seen = F.sum("n").over(Window.partitionBy(F.floor(F.col("gram") / ALPHABET)))
+        found = of_depth.withColumn("seen", seen).where(F.col("seen") >= (LEAST_SEEN if depth else 0)).select(
+            "gram", "n").toPandas()
+        contexts, place = np.unique(found["gram"].to_numpy(np.int64) // ALPHABET, return_inverse=True)
+        symbols, times = found["gram"].to_numpy(np.int64) % ALPHABET, found["n"].to_numpy(np.float64)
         if depth == 0:
-            count = np.zeros(ALPHABET)
-            for _, following, _ in found.itertuples(index=False):
-                for symbol, n in following:
-                    count[symbol] = n
-            rows.append((count + 1) / (count.sum() + ALPHABET))
+            count = np.bincount(symbols, times, ALPHABET)
+            rows[0] = (count + 1) / (count.sum() + ALPHABET)
             continue
         spread = state.reshape(-1, size)
-        shorter = spread[0].copy()
-        for context, following, n in found.itertuples(index=False):
-            count = np.zeros(ALPHABET)
-            for symbol, times in following:
-                count[symbol] = times
-            before = rows[shorter[context]]
-            chances = (count + PRIOR * before) / (n + PRIOR)
-            if n / total * np.sum(chances * np.log2(chances / before)) >= LEAST_GAIN:
-                spread[:, context] = len(rows)
-                rows.append(chances)
-    return SuffixTree(alphabet, state, np.log10(np.array(rows)))
+        shorter, order = spread[0].copy(), np.argsort(place, kind="stable")
+        place, symbols, times = place[order], symbols[order], times[order]
+        kept = [rows]
+        for start in range(0, len(contexts), WEIGHED):
+            some = contexts[start:start + WEIGHED]
+            a, b = np.searchsorted(place, [start, start + len(some)])
+            count = np.bincount((place[a:b] - start) * ALPHABET + symbols[a:b], times[a:b],
+                                len(some) * ALPHABET).reshape(-1, ALPHABET)
+            before, n = rows[shorter[some]], count.sum(axis=1)
+            chances = (count + PRIOR * before) / (n + PRIOR)[:, None]
+            pays = n * np.sum(chances * np.log2(chances / before), axis=1) >= LEAST_GAIN
+            spread[:, some[pays]] = sum(map(len, kept)) + np.arange(pays.sum())
+            kept.append(chances[pays].astype(np.float32))
+        rows = np.concatenate(kept)
+    return SuffixTree(alphabet, state, np.log10(rows))
 
 
 def with_scores(docs: DataFrame, learn: Column) -> DataFrame:
@@ -148,8 +159,8 @@ def with_scores(docs: DataFrame, learn: Column) -> DataFrame:
     Takes doc_id and text. Learns from the rows that fulfil ``learn``. A
     text's tokens are its words and one end; A to Z are read as a to z.
     Returns doc_id, n_tokens, n_known (tokens met in learning), train_tokens,
-    base_score (add-one smoothed words) and score (the tree), both sums of
-    logarithms to the base 10. A null text is an empty one. Documents that
+    base_score (add-one smoothed words) and score (the tree with whole words),
+    both sums of logarithms to the base 10. A null text is an empty one. Documents that
     share an id are scored as one: their figures add up. Other columns are
     ignored.
     """
@@ -167,6 +178,9 @@ def with_scores(docs: DataFrame, learn: Column) -> DataFrame:
     order = np.argsort(hashes)
     hashes, gains = np.r_[hashes[order], np.uint64(2**64 - 1)], np.r_[np.log10(common["n"].to_numpy()[order] + 1.0), 0.0]
     end_gain = float(np.log10(ends + 1))
+    # how often a new word is to be expected follows from the number of different ones
+    met_words, new = np.r_[common["n"].to_numpy(np.float64)[order], 0.0], float(max(kinds, 1))
+    whole = float(np.log10(n + new))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text, and one for each of its words that isn't common."""
@@ -179,6 +193,12 @@ def with_scores(docs: DataFrame, learn: Column) -> DataFrame:
             base = np.bincount(texts[common], gains[place[common]], size) + end_gain
             tokens = np.diff(words.edges) + 1
             known = np.bincount(texts[common], minlength=size) + (ends > 0)
+            each, owner = tree.steps(column)
+            sums = np.r_[0.0, np.cumsum(each)]
+            spelled = sums[words.ends] - sums[words.starts]
+            of_words = np.log10(met_words[place[common]] + new * 10**spelled[common]) - spelled[common]
+            score = (np.bincount(owner, each, size) + np.bincount(texts[common], of_words, size)
+                     - whole * np.bincount(texts, minlength=size))
             rare, rare_texts = words.hashes[~common], texts[~common]
             rows, zeros = np.r_[np.arange(size), rare_texts], np.zeros(len(rare))
             yield pa.RecordBatch.from_arrays([
@@ -186,7 +206,7 @@ def with_scores(docs: DataFrame, learn: Column) -> DataFrame:
                 pa.array(np.r_[np.arange(size, dtype=np.uint64), rare].view(np.int64)),
                 pa.array(np.r_[np.zeros(size), zeros + 1].astype(np.int32)),
                 pa.array(np.r_[tokens, zeros].astype(np.int32)), pa.array(np.r_[known, zeros].astype(np.int32)),
-                pa.array(np.r_[base - tokens * floor, zeros]), pa.array(np.r_[tree.score(column), zeros])],
+                pa.array(np.r_[base - tokens * floor, zeros]), pa.array(np.r_[score, spelled[~common]])],
                 ["doc_id", "word", "times", "tokens", "known", "base", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -198,7 +218,8 @@ def with_scores(docs: DataFrame, learn: Column) -> DataFrame:
         F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + met).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         F.sum(F.col("base") + met * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base_score"),
-        F.sum("score").alias("score"))
+        F.sum(F.when(F.col("times") == 0, F.col("score")).when(F.col("n").isNull(), F.lit(float(np.log10(new))))
+              .otherwise(F.log10(F.col("n") + new * F.pow(F.lit(10.0), "score")) - F.col("score"))).alias("score"))
 
 
 def score_report(spark: SparkSession, data_dir: str) -> DataFrame:

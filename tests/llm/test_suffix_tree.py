@@ -56,3 +56,23 @@ def test_nothing_to_learn_from(spark):
     assert (got[1].n_tokens, got[1].n_known, got[1].train_tokens, got[1].base_score) == (3, 0, 0, 0.0)
     assert math.isfinite(got[1].score)
     assert with_scores(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # 300 short texts among 20 million letters: a share of 1 in 70,000
+    common = spark.range(400).select(F.repeat(F.lit("abcdefghij "), 4600).alias("text"))
+    tree = learn_tree(common.unionAll(spark.range(300).select(F.lit("zyzx").alias("text"))))
+    met, new = tree.score(pa.array(["zyzx", "xzzy"]))
+    assert met > new + 5
+
+
+def test_whole_words_count(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdef", k=12)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=100)), "x") for i in range(300)]
+    shuffled = " ".join("".join(rng.sample(w, 12)) for w in rows[0][1].split())
+    df = spark.createDataFrame([*rows, (900, rows[0][1], "x"), (901, shuffled, "x")], SCHEMA)
+    got = {r.doc_id: r.score for r in with_scores(df, F.col("doc_id") < 900).collect()}
+    assert math.isclose(got[900], got[0])
+    # one of 3,000 words, and a space after 12 letters, cost less than 12 letters of six kinds
+    assert got[900] > -100 * (math.log10(3000) + math.log10(13) + 0.1) > got[901]
