@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.operators.running import with_previous
@@ -25,21 +27,52 @@ def price_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
         change.alias("change_pct"))
 
 
+TRAITS = ["month_start", "status", "state"]
+#: All ways to combine the traits.
+WAYS = [[c for i, c in enumerate(TRAITS) if way >> i & 1] for way in range(8)]
+
+
+def _subtotal_of(way: list[str], cell: Callable[[str], Column]) -> Column:
+    """The subtotal that a cell, a value of each trait, counts for."""
+    return F.struct(F.lit(",".join(way)).alias("grouped_by"), *[
+        (cell(c) if c in way else F.lit(None).cast("date" if c == "month_start" else "string")).alias(c) for c in TRAITS])
+
+
+def _met_in_subtotals(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """How many distinct keys each subtotal has, as ``name``.
+
+    The cells of a key are gathered first. A key in a single cell, like most
+    orders, is counted there and only the counts go on to the subtotals.
+    """
+    cells = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*TRAITS)).alias("cells"))
+
+    def subtotals(way: list[str]) -> Column:
+        return F.array_distinct(F.transform("cells", lambda x: _subtotal_of(way, lambda c: x[c])))
+
+    several = F.flatten(F.array(*[subtotals(way) for way in WAYS]))
+    only = F.transform("cells", lambda x: F.struct(F.lit("cell").alias("grouped_by"), *[x[c].alias(c) for c in TRAITS]))
+    counts = cells.select(F.explode(F.when(F.size("cells") == 1, only).otherwise(several)).alias("s")).groupBy("s").agg(
+        F.count("*").alias(name)).select("s.*", name)
+    spread = F.when(F.col("grouped_by") == "cell", F.array(*[_subtotal_of(way, F.col) for way in WAYS])).otherwise(
+        F.array(F.struct("grouped_by", *TRAITS)))
+    return counts.select(F.explode(spread).alias("s"), name).select("s.*", name)
+
+
 def sales_subtotals(buyers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders, buyers and revenue by month, status and buyer's state, for each
     of the eight ways to combine these.
 
-    ``grouped_by`` names the traits that a row is for. All eight come from one
-    pass over the orders, and tasks drop repeated orders and buyers of a group
-    before they send them on.
+    ``grouped_by`` names the traits that a row is for. Revenue is added up by
+    all three traits before it goes on to the subtotals. Orders and buyers are
+    gathered once each, not once for each way.
     """
     each = orders.withColumn("month_start", F.trunc("order_date", "month").cast("date")).join(
         buyers.select("customer_id", "state"), "customer_id", "left")
-    traits = ["month_start", "status", "state"]
-    ways = [[c for i, c in enumerate(traits) if way >> i & 1] for way in range(8)]
-    grouped = each.groupingSets([[F.col(c) for c in way] for way in ways], *traits).agg(
-        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in traits]).alias("grouped_by"),
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("buyers"),
-        F.sum(F.col("total_amount").cast("decimal(38,2)")).alias("revenue"))
+    revenue = each.groupBy(*TRAITS).agg(F.sum(F.col("total_amount").cast("decimal(38,2)")).alias("revenue")).select(
+        F.explode(F.array(*[_subtotal_of(way, F.col) for way in WAYS])).alias("s"), "revenue").select("s.*", "revenue")
+    parts = revenue.unionByName(_met_in_subtotals(each, "order_id", "orders"), allowMissingColumns=True).unionByName(
+        _met_in_subtotals(each, "customer_id", "buyers"), allowMissingColumns=True)
     # without orders there is no grand total either
-    return grouped.where("orders > 0").select("grouped_by", *traits, "orders", "buyers", "revenue")
+    return parts.groupBy("grouped_by", *TRAITS).agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.coalesce(F.sum("buyers"), F.lit(0)).alias("buyers"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue")).where("orders > 0")

@@ -1,7 +1,11 @@
 """Each sales report matches its reference SQL on the small and the odd tables."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from kirana.operators import prices
 from kirana.plans import sales_reports
 from kirana.plans.sql import reference_sql
 
@@ -48,3 +52,17 @@ def test_monthly_active_buyers_close_to_exact(spark, request, which):
             assert approx == buyers
         within += abs(approx - buyers) <= 0.05 * buyers
     assert within >= 0.95 * len(exact)
+
+
+def test_subtotals_read_each_order_once(spark):
+    day = dt.date(2024, 1, 5)
+    orders = [(1, 7, day, "Pending", Decimal(10)), (1, 7, day, "Delivered", Decimal(10)), (2, 7, dt.date(2024, 2, 1), None, None), (3, 9, None, "Pending", Decimal(5))]
+    got = prices.sales_subtotals(
+        spark.createDataFrame([(7, "Ashri")], "customer_id long, state string"),
+        spark.createDataFrame(orders, "order_id long, customer_id long, order_date date, status string, total_amount decimal(12,2)"))
+    found = {(r.grouped_by, r.month_start, r.status, r.state): (r.orders, r.buyers, r.revenue) for r in got.collect()}
+    assert found["", None, None, None] == (3, 2, 25)
+    assert found["status", None, "Pending", None] == (2, 2, 15)
+    assert found["status", None, None, None] == (1, 1, None)
+    assert found["month_start,state", dt.date(2024, 1, 1), None, "Ashri"] == (1, 1, 20)
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()
