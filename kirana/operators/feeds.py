@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.operators.quality import ORDER_STATUSES
-from kirana.operators.running import with_previous
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 
@@ -59,17 +58,31 @@ def with_arrival(rows: DataFrame, deliveries: DataFrame, span: int = 10_000) ->
     """Add when each feed row arrived (received_at): with the delivery that has
     the highest first_row_no up to its row_no, null if there is none.
 
-    A delivery holds the rows up to the next one's first. Both sides meet in
-    stretches of ``span`` row numbers, so no task gets all of either.
+    Rows and deliveries stand side by side in stretches of ``span`` row numbers,
+    and each row takes the last delivery before it. Only the last delivery of a
+    stretch goes on to later ones, so gaps between row numbers cost nothing.
     """
-    starts = deliveries.select("first_row_no", "received_at", F.lit(0).alias("all"), (-F.col("first_row_no")).alias("down"))
-    ends = with_previous(starts, ["all"], ["down"], "first_row_no", "next_row_no")
-    last = rows.agg(F.max("row_no")).first()[0] or 0
-    end = F.coalesce(F.col("next_row_no"), F.greatest(F.lit(last), "first_row_no") + 1)
-    held = ends.withColumn("end", end).select("first_row_no", "end", "received_at", F.explode(F.sequence(
-        F.floor(F.col("first_row_no") / span), F.floor((F.col("end") - 1) / span))).alias("stretch"))
-    met = (F.floor(F.col("row_no") / span) == F.col("stretch")) & (F.col("row_no") >= F.col("first_row_no")) & (F.col("row_no") < F.col("end"))
-    return rows.join(held, met, "left").select(*rows.columns, "received_at")
+    def stretch(number: str) -> Column:
+        return F.floor(F.col(number) / span)
+
+    deliveries = deliveries.where("first_row_no is not null")
+    lasts = deliveries.groupBy(stretch("first_row_no").alias("stretch")).agg(
+        F.max(F.struct("first_row_no", "received_at")).alias("last"))
+    stretches = rows.select(stretch("row_no").alias("stretch")).where("stretch is not null").distinct()
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (stretches.join(lasts, "stretch", "full")
+               .select("stretch", F.last("last", ignorenulls=True).over(earlier).alias("brought")).where("brought is not null"))
+    kind = rows.select(F.struct(*rows.columns).alias("row")).schema["row"].dataType
+    brought = F.struct("first_row_no", "received_at")
+    both = (rows.select(stretch("row_no").alias("stretch"), F.col("row_no").alias("at"), F.struct(*rows.columns).alias("row"),
+                        F.lit(None).cast(deliveries.select(brought.alias("b")).schema["b"].dataType).alias("brought"))
+            .unionByName(deliveries.select(stretch("first_row_no").alias("stretch"), F.col("first_row_no").alias("at"),
+                                           F.lit(None).cast(kind).alias("row"), brought.alias("brought")))
+            .unionByName(carried.select("stretch", (F.col("stretch") * span - 1).alias("at"), F.lit(None).cast(kind).alias("row"), "brought")))
+    # deliveries come before the row of the same number
+    before = Window.partitionBy("stretch").orderBy("at", F.col("brought").isNull(), "brought").rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn("brought", F.last("brought", ignorenulls=True).over(before)).where("row is not null").select(
+        "row.*", "brought.received_at")
 
 
 def order_states(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Order feed, buyer merging and basket reports against their reference SQL."""
 
+import datetime as dt
+
 import pytest
 
+from kirana.operators import feeds
 from kirana.plans import listing_reports, order_feeds, sales_reports
 from kirana.plans.sql import reference_sql
 
@@ -43,3 +46,13 @@ def test_line_breaks_are_not_spaces(spark):
     row = (1, "7\n", "1\n", "2025-01-02\n", "Shipped\n", "10.5\n")
     df = spark.createDataFrame([row], "row_no long, order_id string, customer_id string, order_date string, status string, total_amount string")
     assert typed_orders(df).first().faults == "order_id,customer_id,order_date,status,total_amount"
+
+
+def test_gaps_between_row_numbers(spark):
+    start = dt.datetime(2024, 5, 1)
+    rows = [(n,) for n in (3, 10, 11, 25_000, 8 * 10**15, 8 * 10**15 + 20_000)]
+    sent = [(5, start), (11, start + dt.timedelta(1)), (8 * 10**15 - 5, None), (8 * 10**15 + 1, start + dt.timedelta(2))]
+    got = feeds.with_arrival(spark.createDataFrame(rows, "row_no long"),
+                             spark.createDataFrame(sent, "first_row_no long, received_at timestamp"))
+    days = {r.row_no: r.received_at and (r.received_at - start).days for r in got.collect()}
+    assert days == {3: None, 10: 0, 11: 1, 25_000: 1, 8 * 10**15: None, 8 * 10**15 + 20_000: 2}
