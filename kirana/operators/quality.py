@@ -10,7 +10,7 @@ store's declared rules are evaluated as DataFrame jobs:
   whose recorded total differs from their lines.
 
 Row-level rules (required columns, checks, lengths) are one projection.
-Key rules are aggregates joined back on the key, and references are joins
+Key rules count the rows of each key, and references are joins
 against the parent's distinct keys, so every rule is a shuffle on one key
 and nothing is collected.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.money import line_net
@@ -110,8 +110,8 @@ def with_rule_failures(df: DataFrame, rules: TableRules,
 
     ``parents`` maps a parent table name to the rows a reference must hit.
     """
-    out = df.withColumn("_rules", row_rule_failures(rules))
-    out = out.join(_repeated(df, rules.key, "_pk"), rules.key, "left")
+    same_key = F.count(F.lit(1)).over(Window.partitionBy(rules.key))
+    out = df.withColumn("_rules", row_rule_failures(rules)).withColumn("_pk", F.col(rules.key).isNotNull() & (same_key > 1))
     extra = [F.when(F.col("_pk"), F.lit("primary_key"))]
     drop = ["_pk"]
     for i, column in enumerate(rules.unique):
@@ -158,17 +158,21 @@ def checked_rows(df: DataFrame, rules: TableRules,
     ``parents``, which should hold the parents' kept rows. A row is kept when
     ``_rules`` is empty.
     """
-    raw = df.select(*rules.columns).distinct()
-    typed = raw.select(F.struct(*rules.columns).alias("given"), *[
-        F.col(f.name).try_cast(f.dataType).alias(f.name) for f in STORE_SCHEMAS[rules.name].fields])
-    unfit = {c: F.col(f"given.{c}").isNotNull() & F.col(c).isNull() for c in rules.columns}
-    wrong = F.filter(F.array(*[F.when(test, F.lit(f"type:{c}")) for c, test in unfit.items()]),
-                     lambda r: r.isNotNull())
+    # equal rows have equal keys, so one shuffle by key serves both tests
+    raw = df.select(*rules.columns).repartition(rules.key).distinct()
+    declared = {f.name: f.dataType for f in STORE_SCHEMAS[rules.name].fields}
+    # a value of another type goes along as it came; the others would be there twice
+    cast = [c for c in rules.columns if raw.schema[c].dataType != declared[c]]
+    typed = raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in declared.items()],
+                       *[F.col(c).alias(f"_given_{c}") for c in cast])
+    wrong = F.filter(F.array(*[F.when(F.col(f"_given_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"type:{c}")) for c in cast])
+                     .cast("array<string>"), lambda r: r.isNotNull())
     # a value that doesn't fit is there, so it doesn't count as missing
     there = F.transform(wrong, lambda r: F.replace(r, F.lit("type:"), F.lit("required:")))
     checked = with_rule_failures(typed, rules, parents).withColumn(
         "_rules", F.concat(wrong, F.array_except("_rules", there)))
-    return checked.withColumn("given", F.when(F.size("_rules") > 0, F.col("given")))
+    given = F.struct(*[F.col(f"_given_{c}" if c in cast else c).alias(c) for c in rules.columns])
+    return checked.select(F.when(F.size("_rules") > 0, given).alias("given"), *declared, "_rules")
 
 
 def row_counts(tables: dict[str, DataFrame], prefix: str = "rows:") -> DataFrame:

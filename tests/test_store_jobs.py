@@ -1,5 +1,7 @@
 """Order-store integrity jobs match their reference SQL."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,15 @@ def test_layout_keeps_empty_and_missing_statuses_apart(spark, tmp_path):
     back = read_orders_layout(spark, str(tmp_path))
     assert sorted(back.select("order_id", "status").collect()) == rows
     assert [r.order_id for r in back.where("status = ''").collect()] == [1]
+
+
+def test_rows_are_shuffled_once_for_key_tests(spark, tmp_path):
+    rows = [(key, name, "x", "c", Decimal(1), 1) for key, name in ((1, "A"), (1, "A"), (2, "B"), (2, "C"), (None, "D"))]
+    spark.createDataFrame(rows, "product_id long, product_name string, category string, brand string, "
+                                "unit_price decimal(10,2), stock_qty int").write.parquet(str(tmp_path / "p"))
+    checked = quality.checked_rows(spark.read.parquet(str(tmp_path / "p")), quality.PRODUCT_RULES, {})
+    got = sorted((r.product_name, r._rules, r.given and r.given.product_name) for r in checked.collect())
+    assert got == [("A", [], None), ("B", ["primary_key"], "B"), ("C", ["primary_key"], "C"),
+                   ("D", ["required:product_id"], "D")]
+    plan = checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
