@@ -15,12 +15,21 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words in a meeting place, if that makes no more than so many places for a set.
 FEW, MOST_PLACES = 4, 200
+#: If all needed words make no more places than this, sets meet by all of them,
+#: and only similar ones meet.
+EXACT_PLACES = 20
+#: Words are put in order by how often words of their kind occur, of so many
+#: kinds. Any order gives all pairs; this one needs no join.
+WORD_KINDS = 1 << 16
+#: Sets placed at a time.
+PLACED = 500
 
 
 def common_needed(one: int, other: int, share: Fraction) -> int:
@@ -38,7 +47,8 @@ def meeting_places(words: list, share: Fraction) -> Iterator[tuple[int, int, tup
             continue
         # both sets choose by the larger one, so that they choose alike
         spare = max(size, other) - need
-        few = next((k for k in range(min(FEW, need), 1, -1) if math.comb(spare + k, k) <= MOST_PLACES), 1)
+        few = need if math.comb(spare + need, need) <= EXACT_PLACES else next(
+            (k for k in range(min(FEW, need), 1, -1) if math.comb(spare + k, k) <= MOST_PLACES), 1)
         for chosen in itertools.combinations(words[:size - need + few], few):
             yield size, other, chosen
 
@@ -50,17 +60,19 @@ def similar_sets(sets: DataFrame, share: Fraction) -> DataFrame:
     ``sets`` has an id and words, an array without repeats and nulls. No two
     sets may be equal; group equal ones first.
     """
-    each = sets.select("id", F.explode("words").alias("word"))
-    counts = each.groupBy("word").agg(F.count("*").alias("n"))
-    ordered = each.join(counts, "word").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
+    kind = F.pmod(F.xxhash64("word"), F.lit(WORD_KINDS))
+    often = np.zeros(WORD_KINDS, np.int64)
+    for k, n in sets.select(F.explode("words").alias("word")).groupBy(kind).count().collect():
+        often[k] = n
 
     def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [(key, size, other, "\0".join(chosen)) for key, words in zip(frame["id"], frame["words"])
-                    for size, other, chosen in meeting_places(list(words), share)]
+        for frame in (f[a:a + PLACED] for f in frames for a in range(0, len(f), PLACED)):
+            rows = [(key, size, other, "\0".join(chosen)) for key, words, kinds in zip(frame["id"], frame["words"], frame["kinds"])
+                    for size, other, chosen in meeting_places([w for _, w in sorted(zip(often[kinds].tolist(), words))], share)]
             yield pd.DataFrame(rows, columns=["id", "size", "size_met", "place"])
 
-    places = ordered.select("id", F.col("ranked.word").alias("words")).mapInPandas(
+    kinds = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_KINDS)))
+    places = sets.select("id", "words", kinds.alias("kinds")).mapInPandas(
         placed, "id long, size int, size_met int, place string")
     places = places.select("id", "size", "size_met", F.xxhash64("place").alias("place"))
     smaller = places.where("size <= size_met").toDF("one", "low", "high", "place")

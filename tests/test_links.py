@@ -7,7 +7,7 @@ import pytest
 
 from kirana.operators.linking import connected
 from kirana.operators.running import with_previous
-from kirana.operators.similar_sets import similar_sets
+from kirana.operators.similar_sets import meeting_places, similar_sets
 from kirana.plans import listing_reports, order_feeds, sales_reports
 from kirana.plans.sql import reference_sql
 
@@ -78,3 +78,12 @@ def test_pairs_in_the_largest_baskets(spark):
     got = {(r.product_a, r.product_b): r.baskets_both for r in bought_together(lines, products, least=5).collect()}
     both = {pair: sum(set(pair) <= b for b in baskets) for pair in combinations(range(59), 2)}
     assert got == {pair: n for pair, n in both.items() if n >= 5}
+
+
+def test_only_similar_titles_meet():
+    share = Fraction(4, 5)
+    six = {(size, other, words) for size, other, words in meeting_places(list("abcdef"), share)}
+    seven = {(other, size, words) for size, other, words in meeting_places(list("abcdxyz"), share)}
+    larger = {(other, size, words) for size, other, words in meeting_places(list("abcdefz"), share)}
+    assert six and not six & seven
+    assert len(six & larger) == 1
