@@ -11,7 +11,7 @@ store's declared rules are evaluated as DataFrame jobs:
 
 Row-level rules (required columns, checks, lengths) are one projection.
 Key rules count the rows of each key, and references are joins
-against the parent's distinct keys, so every rule is a shuffle on one key
+against the parent's keys, so every rule is a shuffle on one key
 and nothing is collected.
 """
 
@@ -91,13 +91,6 @@ def row_rule_failures(rules: TableRules) -> Column:
     return F.filter(F.array(*failures), lambda r: r.isNotNull())
 
 
-def _repeated(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Values of ``column`` on two or more rows, with a flag column ``name``."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            .select(column, F.lit(True).alias(name)))
-
-
 def _present(parent: DataFrame, parent_key: str, column: str, name: str) -> DataFrame:
     """Distinct parent keys renamed to ``column`` with a flag ``name``."""
     return (parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
@@ -105,28 +98,45 @@ def _present(parent: DataFrame, parent_key: str, column: str, name: str) -> Data
 
 
 def with_rule_failures(df: DataFrame, rules: TableRules,
-                       parents: dict[str, DataFrame]) -> DataFrame:
+                       parents: dict[str, DataFrame], distinct: bool = False) -> DataFrame:
     """``df`` plus ``_rules``: every rule each row breaks.
 
     ``parents`` maps a parent table name to the rows a reference must hit.
+    With ``distinct``, exact repeated rows collapse to one first.
+
+    Whole rows are shuffled once, by key, and once more for each other unique
+    column. For a reference only the key and the referring column go to the
+    parent, and only those that find none come back to their row.
     """
-    same_key = F.count(F.lit(1)).over(Window.partitionBy(rules.key))
-    out = df.withColumn("_rules", row_rule_failures(rules)).withColumn("_pk", F.col(rules.key).isNotNull() & (same_key > 1))
-    extra = [F.when(F.col("_pk"), F.lit("primary_key"))]
-    drop = ["_pk"]
-    for i, column in enumerate(rules.unique):
-        flag = f"_uq{i}"
-        out = out.join(_repeated(df, column, flag), column, "left")
-        extra.append(F.when(F.col(flag), F.lit(f"unique:{column}")))
-        drop.append(flag)
+    key = F.col(rules.key)
+    # rows without a key stand under a number made of their values, so that a join finds them as well
+    number = F.pmod(F.xxhash64(*df.columns), F.lit(2**31 - 1)).cast(df.schema[rules.key].dataType)
+    place = F.coalesce(key, number)
+    keyed = df.withColumn("_keyless", key.isNull()).withColumn(rules.key, place)
+    out = keyed.repartition(rules.key)
+    if distinct:
+        row = [rules.key, "_keyless", *[c for c in df.columns if c != rules.key]]
+        out = (out.withColumn("_copy", F.row_number().over(Window.partitionBy(*row).orderBy(rules.key)))
+               .where("_copy = 1").drop("_copy"))
+    same_key = F.count(F.lit(1)).over(Window.partitionBy(rules.key, "_keyless"))
+    out = out.withColumn("_pk", ~F.col("_keyless") & (same_key > 1))
+    broken = [F.when(F.col("_pk"), F.lit("primary_key"))]
+    lost = []
     for i, (column, (parent, parent_key)) in enumerate(rules.references.items()):
-        flag = f"_fk{i}"
-        out = out.join(_present(parents[parent], parent_key, column, flag), column, "left")
-        extra.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
-                            F.lit(f"foreign_key:{column}")))
-        drop.append(flag)
-    all_rules = F.concat(F.col("_rules"), F.filter(F.array(*extra), lambda r: r.isNotNull()))
-    return out.withColumn("_rules", all_rules).drop(*drop).select(*df.columns, "_rules")
+        there = parents[parent].select(F.col(parent_key).alias(column))
+        missing = (keyed.select(rules.key, column).where(F.col(column).isNotNull()).join(there, column, "left_anti")
+                   .groupBy(rules.key).agg(F.collect_set(column).alias(f"_fk{i}")))
+        # joined by key alone and without sorting, so that the rows stay where and as they are
+        out = out.join(missing.hint("shuffle_hash"), rules.key, "left")
+        lost.append(F.when(F.array_contains(f"_fk{i}", F.col(column)), F.lit(f"foreign_key:{column}")))
+    for i, column in enumerate(rules.unique):
+        # rows without a value are no group; their keys spread them
+        group = Window.partitionBy(column, F.when(F.col(column).isNull(), F.col(rules.key)))
+        out = out.withColumn(f"_uq{i}", F.col(column).isNotNull() & (F.count(F.lit(1)).over(group) > 1))
+        broken.append(F.when(F.col(f"_uq{i}"), F.lit(f"unique:{column}")))
+    out = out.withColumn(rules.key, F.when(~F.col("_keyless"), F.col(rules.key)))
+    across = F.filter(F.array(*broken, *lost), lambda r: r.isNotNull())
+    return out.select(*df.columns, F.concat(row_rule_failures(rules), across).alias("_rules"))
 
 
 def audit(tables: dict[str, DataFrame], rules: list[TableRules] = STORE_RULES) -> DataFrame:
@@ -158,8 +168,7 @@ def checked_rows(df: DataFrame, rules: TableRules,
     ``parents``, which should hold the parents' kept rows. A row is kept when
     ``_rules`` is empty.
     """
-    # equal rows have equal keys, so one shuffle by key serves both tests
-    raw = df.select(*rules.columns).repartition(rules.key).distinct()
+    raw = df.select(*rules.columns)
     declared = {f.name: f.dataType for f in STORE_SCHEMAS[rules.name].fields}
     # a value of another type goes along as it came; the others would be there twice
     cast = [c for c in rules.columns if raw.schema[c].dataType != declared[c]]
@@ -169,7 +178,7 @@ def checked_rows(df: DataFrame, rules: TableRules,
                      .cast("array<string>"), lambda r: r.isNotNull())
     # a value that doesn't fit is there, so it doesn't count as missing
     there = F.transform(wrong, lambda r: F.replace(r, F.lit("type:"), F.lit("required:")))
-    checked = with_rule_failures(typed, rules, parents).withColumn(
+    checked = with_rule_failures(typed, rules, parents, distinct=True).withColumn(
         "_rules", F.concat(wrong, F.array_except("_rules", there)))
     given = F.struct(*[F.col(f"_given_{c}" if c in cast else c).alias(c) for c in rules.columns])
     return checked.select(F.when(F.size("_rules") > 0, given).alias("given"), *declared, "_rules")

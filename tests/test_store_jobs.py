@@ -1,5 +1,6 @@
 """Order-store integrity jobs match their reference SQL."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -116,3 +117,29 @@ def test_rows_are_shuffled_once_for_key_tests(spark, tmp_path):
                    ("D", ["required:product_id"], "D")]
     plan = checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_references_are_checked_without_moving_whole_rows(spark, tmp_path, capsys):
+    rows = [(1, 10, 20), (1, 10, 20), (2, 11, 20), (3, 10, 20), (3, 11, 21), (None, 11, 20), (None, 10, 21), (4, None, 20)]
+    lines = spark.createDataFrame([(*r, 1, Decimal(5), None) for r in rows], "item_id long, order_id long, product_id long, "
+                                  "quantity int, unit_price decimal(10,2), discount_pct decimal(5,2)")
+    for name, df in {"lines": lines, "orders": spark.createDataFrame([(10,)], "order_id long"),
+                     "products": spark.createDataFrame([(20,)], "product_id long")}.items():
+        df.write.parquet(str(tmp_path / name))
+    lines, orders, products = (spark.read.parquet(str(tmp_path / n)) for n in ("lines", "orders", "products"))
+    checked = quality.checked_rows(lines, quality.LINE_RULES, {"order_headers": orders, "products": products})
+    got = {(r.item_id, r.order_id, r.product_id): set(r._rules) for r in checked.collect()}
+    order, product = "foreign_key:order_id", "foreign_key:product_id"
+    assert checked.count() == 7 and got == {
+        (1, 10, 20): set(), (2, 11, 20): {order}, (3, 10, 20): {"primary_key"}, (3, 11, 21): {"primary_key", order, product},
+        (None, 11, 20): {"required:item_id", order}, (None, 10, 21): {"required:item_id", product}, (4, None, 20): {"required:order_id"}}
+    capsys.readouterr()
+    # parents too large to be sent to every task
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.checked_rows(lines, quality.LINE_RULES, {"order_headers": orders, "products": products}).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out, re.MULTILINE)
+    assert len([columns for columns in moved if "quantity#" in columns]) == 1
