@@ -38,12 +38,21 @@ def typed_orders(feed: DataFrame) -> DataFrame:
     return typed.withColumn("accepted", faults == "").withColumn("faults", faults)
 
 
+def first_sent(accepted: DataFrame) -> DataFrame:
+    """Each different row of a typed feed once, with the row_no of its first delivery.
+
+    Rows are spread by order before they are compared. Most differ, so comparing
+    them where they are read would only hold a whole input split in one task's memory.
+    """
+    return accepted.select(*ORDER_COLUMNS, "row_no").repartition("order_id").groupBy(*ORDER_COLUMNS).agg(
+        F.min("row_no").alias("row_no"))
+
+
 def latest_states(accepted: DataFrame) -> DataFrame:
     """The latest state of each order of a typed feed. A row that equals an
     earlier one is a repeat delivery and doesn't count as later."""
-    first_sent = accepted.groupBy(*ORDER_COLUMNS).agg(F.min("row_no").alias("row_no"))
     others = [c for c in ORDER_COLUMNS if c != "order_id"]
-    latest = first_sent.groupBy("order_id").agg(F.max(F.struct("row_no", *others)).alias("last"))
+    latest = first_sent(accepted).groupBy("order_id").agg(F.max(F.struct("row_no", *others)).alias("last"))
     return latest.select("order_id", *[F.col(f"last.{c}").alias(c) for c in others])
 
 
@@ -88,7 +97,7 @@ def with_arrival(rows: DataFrame, deliveries: DataFrame, span: int = 10_000) ->
 def order_states(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every state that a typed feed gives an order, and from when to when it
     held. A row that equals an earlier one is a repeat, not a state."""
-    states = with_arrival(accepted.groupBy(*ORDER_COLUMNS).agg(F.min("row_no").alias("row_no")), deliveries)
+    states = with_arrival(first_sent(accepted), deliveries)
     later = Window.partitionBy("order_id").orderBy("row_no")
     return states.select("row_no", *ORDER_COLUMNS, F.col("received_at").alias("valid_from"),
                          F.lead("received_at").over(later).alias("valid_to"), F.lead("row_no").over(later).isNull().alias("is_current"))
@@ -97,7 +106,7 @@ def order_states(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
 def feed_quality(typed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per day of arrival: rows received, rejected and repeated, and the column
     that is most often at fault."""
-    firsts = typed.where("accepted").groupBy(*ORDER_COLUMNS).agg(F.min("row_no").alias("row_no")).select("row_no", F.lit(True).alias("new"))
+    firsts = first_sent(typed.where("accepted")).select("row_no", F.lit(True).alias("new"))
     rows = with_arrival(typed.select("row_no", "accepted", F.split("faults", ",").alias("faults")), deliveries).join(firsts, "row_no", "left")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     days = rows.groupBy(day.alias("day")).agg(

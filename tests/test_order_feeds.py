@@ -56,3 +56,13 @@ def test_gaps_between_row_numbers(spark):
                              spark.createDataFrame(sent, "first_row_no long, received_at timestamp"))
     days = {r.row_no: r.received_at and (r.received_at - start).days for r in got.collect()}
     assert days == {3: None, 10: 0, 11: 1, 25_000: 1, 8 * 10**15: None, 8 * 10**15 + 20_000: 2}
+
+
+def test_feed_rows_are_spread_before_they_are_compared(spark):
+    accepted = spark.range(9).selectExpr("id as row_no", "id % 3 as order_id", "1L as customer_id", "date'2025-01-02' as order_date",
+                                         "'Shipped' as status", "cast(1 as decimal(12,2)) as total_amount")
+    latest = feeds.latest_states(accepted)
+    assert latest.count() == 3
+    steps = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()[::-1]
+    first = {step: next(i for i, line in enumerate(steps) if step in line) for step in ("Exchange", "HashAggregate")}
+    assert first["Exchange"] < first["HashAggregate"]
