@@ -21,7 +21,9 @@ decides at least one batch, and in practice a handful of rounds decide
 all of them. Each round is a running sum per product (range-partitioned,
 so a best-selling product is spread over many tasks) and a window per id
 (ids repeat rarely), and its decisions are written to the work folder, which both cuts
-the lineage and lets a restarted run continue from the last round.
+the lineage and lets a restarted run continue from the last round. Rounds only
+look at what batches compete for: products whose stock doesn't cover all of
+them, and ids that several of them bring.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from kirana.operators.changes import append_rows, decrement_stock
 from kirana.operators.quality import ORDER_STATUSES
 from kirana.operators.running import running_totals
 from kirana.session import ensure_checkpoint_dir
-from kirana.sources.tables import read_if_there
+from kirana.sources.tables import one_row, read_if_there
 
 ACCEPT, REJECT = "accepted", "rejected"
 
@@ -143,13 +145,14 @@ def static_violations(orders: DataFrame, items: DataFrame, buyers: DataFrame,
                       .agg(F.array(F.lit("item_id_repeated")).alias("_rules"), F.count("*").alias("_n"))
                       .where("_n > 1").select("batch_id", "key", "_rules"))
 
-    usage = units_per_product(items).join(products.select("product_id", "stock_qty"),
-                                          "product_id", "inner")
+    stock = products.select("product_id", "stock_qty")
     if check_stock:
-        short = ~F.coalesce(F.col("stock_qty") - F.col("units") >= 0, F.lit(False))
+        short = (units_per_product(items).join(stock, "product_id")
+                 .where(~F.coalesce(F.col("stock_qty") - F.col("units") >= 0, F.lit(False))))
     else:
-        short = F.col("stock_qty").isNull()
-    stock_rules = usage.where(short).select(
+        unknown = stock.where(F.col("stock_qty").isNull())
+        short = items.select("batch_id", "product_id").join(unknown, "product_id", "left_semi").distinct()
+    stock_rules = short.select(
         "batch_id", F.col("product_id").cast("bigint").alias("key"),
         F.array(F.lit("stock")).alias("_rules"))
 
@@ -201,8 +204,7 @@ def _batch_ids(orders: DataFrame, items: DataFrame) -> DataFrame:
     """(batch_id, kind, id): order and item ids each batch would add."""
     return (orders.select("batch_id", F.lit("order").alias("kind"), F.col("order_id").alias("id"))
             .unionByName(items.select("batch_id", F.lit("item").alias("kind"),
-                                      F.col("item_id").alias("id")))
-            .distinct())
+                                      F.col("item_id").alias("id"))))
 
 
 def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
@@ -217,36 +219,63 @@ def decide_in_order(orders: DataFrame, items: DataFrame, static_bad: DataFrame,
     """
     spark: SparkSession = orders.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = orders.select("batch_id", "batch_start").distinct()
-    usage = (units_per_product(items)
-             .join(stock.select("product_id", "stock_qty"), "product_id", "inner")
-             .join(keys, "batch_id"))
-    usage = usage.checkpoint(eager=True)
-    ids = _batch_ids(orders, items).join(keys, "batch_id").checkpoint(eager=True)
-
     start_round, saved = _last_round(spark, work) if resume else (0, None)
-    bad = static_bad.select("batch_id").distinct().withColumn("_bad", F.lit(True))
-    state = (keys.join(bad, "batch_id", "left")
-             .withColumn("state", F.when(F.col("_bad"), F.lit(REJECT))).join(_contents(orders, items), "batch_id")
-             .withColumn("contents", F.xxhash64("contents", "_bad")))
+    state = _before_first_round(orders, items, static_bad)
     if saved is not None:
         state = _with_standing_decisions(state, saved)
         start_round += 1
     state = _save_round(state.select("batch_id", "batch_start", "contents", "state"), work, start_round)
 
     rnd = start_round
-    while state.where(F.col("state").isNull()).limit(1).count() > 0:
+    if _any_open(state):
+        live = state.where(F.col("state").isNull() | (F.col("state") == F.lit(ACCEPT))).select("batch_id", "batch_start")
+        usage = _contested_usage(items, stock, live).checkpoint(eager=True)
+        ids = _contested_ids(orders, items, live).checkpoint(eager=True)
+    while _any_open(state):
         rnd += 1
         state = _save_round(_one_round(state, usage, ids), work, rnd)
     return Replay(state.select("batch_id", "batch_start",
                                (F.col("state") == F.lit(ACCEPT)).alias("accepted")), rnd)
 
 
-def _contents(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """A number for all rows of each batch; other rows give another number."""
-    rows = [df.select("batch_id", F.xxhash64(F.lit(kind), *df.columns).cast("decimal(38,0)").alias("row"))
-            for kind, df in (("order", orders), ("item", items))]
-    return rows[0].unionAll(rows[1]).groupBy("batch_id").agg(F.sum("row").alias("contents"))
+def _any_open(state: DataFrame) -> bool:
+    return not state.where(F.col("state").isNull()).isEmpty()
+
+
+def _before_first_round(orders: DataFrame, items: DataFrame, static_bad: DataFrame) -> DataFrame:
+    """One row per batch, rejected if in ``static_bad``. ``contents`` is a number
+    for all rows of the batch and that verdict; others give another number."""
+    def numbered(df: DataFrame, kind: str) -> Column:
+        return F.xxhash64(F.lit(kind), *df.columns).alias("row")
+
+    rows = (orders.select("batch_id", "batch_start", F.lit(True).alias("_there"), numbered(orders, "order"))
+            .unionByName(items.select("batch_id", numbered(items, "item")), allowMissingColumns=True)
+            .unionByName(static_bad.select("batch_id", F.lit(True).alias("_bad")), allowMissingColumns=True))
+    batches = rows.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
+        F.min("batch_start").alias("batch_start"), F.max("_there").alias("_there"), F.max("_bad").alias("_bad"),
+        F.sum(F.shiftright("row", 32)).alias("_high"), F.sum(F.col("row").bitwiseAND(0xFFFFFFFF)).alias("_low"))
+    return batches.where("_there").select("batch_id", "batch_start", F.xxhash64("_high", "_low", "_bad").alias("contents"),
+                                          F.when(F.col("_bad"), F.lit(REJECT)).alias("state"))
+
+
+def _contested_usage(items: DataFrame, stock: DataFrame, live: DataFrame) -> DataFrame:
+    """Units per ``live`` batch and product, for products whose stock doesn't cover
+    all batches. Any other product has enough for each batch, in any order."""
+    scarce = (items.groupBy("product_id").agg(F.sum(F.greatest("quantity", F.lit(0))).alias("_wanted"))
+              .join(stock, "product_id").groupBy("product_id")
+              .agg(F.sum("_wanted").alias("_wanted"), F.min("stock_qty").alias("_stock"))
+              .where(F.col("_wanted") > F.col("_stock")))
+    return (units_per_product(items.join(scarce, "product_id", "left_semi")).join(live, "batch_id")
+            .join(stock.select("product_id", "stock_qty"), "product_id"))
+
+
+def _contested_ids(orders: DataFrame, items: DataFrame, live: DataFrame) -> DataFrame:
+    """Order and item ids of the ``live`` batches that more than one batch would add."""
+    ids = _batch_ids(orders, items)
+    shared = (ids.groupBy(F.col("kind").alias("_kind"), F.col("id").alias("_id"))
+              .agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_last")).where("_first < _last"))
+    same = (F.col("kind") == F.col("_kind")) & F.col("id").eqNullSafe(F.col("_id"))
+    return ids.join(shared, same, "left_semi").distinct().join(live, "batch_id")
 
 
 def _with_standing_decisions(state: DataFrame, saved: DataFrame) -> DataFrame:
@@ -305,8 +334,7 @@ def _save_round(state: DataFrame, work: str, rnd: int) -> DataFrame:
     spark = state.sparkSession
     path = f"{work}/rounds/round={rnd:06d}"
     state.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
-        f"{work}/rounds/_done/round={rnd:06d}")
+    one_row(spark, done=F.lit(True)).write.mode("overwrite").parquet(f"{work}/rounds/_done/round={rnd:06d}")
     return spark.read.parquet(path)
 
 

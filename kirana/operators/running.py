@@ -34,10 +34,11 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str],
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # without a given number, adaptive execution joins neighbouring small ranges
+    parts = [partitions] if partitions else []
     amounts = {f"_v_{n}": F.coalesce(v.cast("bigint"), F.lit(0)) for n, v in values.items()}
     # the ranges come from a sample, so they are fixed on disk before use
-    ranged = (df.withColumns(amounts).repartitionByRange(parts, *keys, *order)
+    ranged = (df.withColumns(amounts).repartitionByRange(*parts, *[F.col(c) for c in (*keys, *order)])
               .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
     inside = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kirana.operators import batches as b
-from kirana.sources.tables import read_if_there
+from kirana.sources.tables import no_rows, one_row, read_if_there
 
 LINE_TYPE = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()),
@@ -89,7 +89,7 @@ class BatchStreamState:
     def _read(self, name: str, epochs: list[int], schema: str) -> DataFrame:
         paths = [f"{self.dir}/{name}/epoch={e}" for e in epochs]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def decisions(self, epochs: list[int] | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ class BatchStreamState:
 
     def _pending_and_watermark(self, epochs):
         if not epochs:
-            return self.spark.createDataFrame([], BATCH_SCHEMA), None
+            return no_rows(self.spark, BATCH_SCHEMA), None
         last = epochs[-1]
         pending = self.spark.read.schema(BATCH_SCHEMA).parquet(f"{self.dir}/pending/epoch={last}")
         mark = self.spark.read.parquet(f"{self.dir}/watermark/epoch={last}").first()
@@ -149,9 +149,9 @@ class BatchStreamState:
             self._decide(ready_rows, done, epoch, "flush" if final else f"epoch-{stream_epoch}")
         self._carry_totals(done, epoch)
         waiting.write.mode("overwrite").parquet(f"{self.dir}/pending/epoch={epoch}")
-        self.spark.createDataFrame([(watermark,)], "watermark timestamp").write.mode(
+        one_row(self.spark, watermark=F.lit(watermark).cast("timestamp")).write.mode(
             "overwrite").parquet(f"{self.dir}/watermark/epoch={epoch}")
-        self.spark.createDataFrame([(stream_epoch,)], "stream_epoch long").write.mode(
+        one_row(self.spark, stream_epoch=F.lit(stream_epoch).cast("long")).write.mode(
             "overwrite").parquet(f"{self.dir}/_commits/step={epoch}")
 
     def _carry_totals(self, done: list[int], epoch: int) -> None:
@@ -166,7 +166,7 @@ class BatchStreamState:
         """Write the empty outputs of a step that released no batch."""
         for name, schema in (("decisions", DECISION_SCHEMA), ("orders", ORDER_SCHEMA),
                              ("items", ITEM_SCHEMA), ("taken", TAKEN_SCHEMA)):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+            no_rows(self.spark, schema).write.mode("overwrite").parquet(
                 f"{self.dir}/{name}/epoch={epoch}")
 
     def _decide(self, ready_rows: DataFrame, done: list[int], epoch: int, cause: str) -> None:
@@ -203,7 +203,7 @@ class BatchStreamState:
 
     def flush(self) -> None:
         """Decide every pending batch (the input is complete)."""
-        self.step(self.spark.createDataFrame([], BATCH_SCHEMA), None, final=True)
+        self.step(no_rows(self.spark, BATCH_SCHEMA), None, final=True)
 
 
 def start_batch_stream(state: BatchStreamState, source_dir: str, checkpoint: str,

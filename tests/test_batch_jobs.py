@@ -268,3 +268,28 @@ def test_batch_stream_state_survives_a_failed_step(spark, tmp_path):
     got = {r["batch_id"]: r["accepted"] for r in state.decisions().collect()}
     want, _ = sequential_replay(d)
     assert got == want
+
+
+def test_rounds_leave_out_what_no_batches_compete_for(spark, tmp_path):
+    """Made-up batches: product 1 has enough for all, product 2 hasn't, and two batches bring order 7."""
+    import datetime as dt
+    from kirana.operators import batches as b
+    orders = spark.createDataFrame([(k, dt.datetime(2024, 12, k), o) for k, o in ((1, 7), (2, 8), (3, 7), (4, 9))],
+                                   "batch_id long, batch_start timestamp, order_id long")
+    items = spark.createDataFrame([(1, 11, 1, 3), (2, 12, 1, 4), (2, 13, 2, 3), (3, None, 1, 1), (4, None, 2, 3)],
+                                  "batch_id long, item_id long, product_id long, quantity int")
+    stock = spark.createDataFrame([(1, 8), (2, 5)], "product_id long, stock_qty int")
+    live = orders.select("batch_id", "batch_start")
+    assert sorted((r.batch_id, r.product_id, r.units) for r in b._contested_usage(items, stock, live).collect()) == [
+        (2, 2, 3), (4, 2, 3)]
+    assert sorted((r.batch_id, r.kind, r.id) for r in b._contested_ids(orders, items, live).collect()) == [
+        (1, "order", 7), (3, "item", None), (3, "order", 7), (4, "item", None)]
+    replay = b.decide_in_order(orders, items, orders.where("false"), stock, str(tmp_path))
+    assert {r.batch_id: r.accepted for r in replay.decisions.collect()} == {1: True, 2: True, 3: False, 4: False}
+
+
+def test_running_totals_take_no_more_tasks_than_their_rows_need(spark):
+    from kirana.operators.running import running_totals
+    ranged = running_totals(spark.range(100).withColumn("k", F.lit(1)), ["k"], ["id"], {"before": F.lit(1)})
+    assert all(r.id == r.before for r in ranged.collect())
+    assert ranged.rdd.getNumPartitions() == 1
