listing_lookalikes: tell titles apart by a few bits before fetching their words

Symptom: listing_lookalikes spilled to disk while it compared pairs of titles.
Evidence: Over 2.3 million listings (30 times sf0.1, local[8], 3 GB heap) 13.2 million pairs met, nearly all from a family of long titles that share most words. The words of both titles were fetched and sorted for each pair; that join alone spilled 1153 MB.
Fix: Each title carries a 64-bit number in which each word flips one bit. Two titles whose numbers differ in more bits than similar titles can differ in words are left out where they meet. No similar pair is lost, and the words are still compared for the others.
Effect: at 1 GB of input CPU 1572 -> 932 s, shuffle 4.21 -> 2.71 GB, spill 3.84 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 91 -> 14 s, peak JVM execution memory of a task 2538 -> 625 MB; at 6 GB of input CPU 3167 -> 2291 s, shuffle 14.22 -> 12.18 GB, spill 10.11 -> 0.07 GB, read 0.78 -> 0.78 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 1084 -> 994 MB; with hot keys, at 1 GB of input CPU 1563 -> 807 s, shuffle 4.21 -> 2.71 GB, spill 4.24 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 82 -> 10 s, peak JVM execution memory of a task 2538 -> 625 MB.

@@ -6,6 +6,12 @@ common words. If the words of each set stand in one order, rare ones first,
 then two sets with ``need`` common words share ``few`` words among the first
 ``size - need + few`` of each. So sets meet only where they have ``few`` rare
 words in common and sizes that fit, never because of one common word.
+
+In a family of long sets that share most words, nearly all would still meet.
+So each set carries a number in which each word flips one bit. Words that two
+sets share cancel out between their numbers, so these differ in no more bits
+than the sets do in words. Sets whose numbers differ too much to be similar are
+left out where they meet, before their words are fetched.
 """
 
 from __future__ import annotations
@@ -53,13 +59,8 @@ def meeting_places(words: list, share: Fraction) -> Iterator[tuple[int, int, tup
             yield size, other, chosen
 
 
-def similar_sets(sets: DataFrame, share: Fraction) -> DataFrame:
-    """All pairs (one, other) of ids whose words are similar but not equal;
-    each pair occurs in both directions.
-
-    ``sets`` has an id and words, an array without repeats and nulls. No two
-    sets may be equal; group equal ones first.
-    """
+def sets_that_meet(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs (one, other) of ids, each once, with all similar sets among them."""
     kind = F.pmod(F.xxhash64("word"), F.lit(WORD_KINDS))
     often = np.zeros(WORD_KINDS, np.int64)
     for k, n in sets.select(F.explode("words").alias("word")).groupBy(kind).count().collect():
@@ -67,17 +68,34 @@ def similar_sets(sets: DataFrame, share: Fraction) -> DataFrame:
 
     def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in (f[a:a + PLACED] for f in frames for a in range(0, len(f), PLACED)):
-            rows = [(key, size, other, "\0".join(chosen)) for key, words, kinds in zip(frame["id"], frame["words"], frame["kinds"])
+            rows = [(key, bits, size, other, "\0".join(chosen))
+                    for key, words, kinds, bits in zip(frame["id"], frame["words"], frame["kinds"], frame["bits"])
                     for size, other, chosen in meeting_places([w for _, w in sorted(zip(often[kinds].tolist(), words))], share)]
-            yield pd.DataFrame(rows, columns=["id", "size", "size_met", "place"])
+            yield pd.DataFrame(rows, columns=["id", "bits", "size", "size_met", "place"])
 
     kinds = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_KINDS)))
-    places = sets.select("id", "words", kinds.alias("kinds")).mapInPandas(
-        placed, "id long, size int, size_met int, place string")
-    places = places.select("id", "size", "size_met", F.xxhash64("place").alias("place"))
-    smaller = places.where("size <= size_met").toDF("one", "low", "high", "place")
-    larger = places.where("size >= size_met").toDF("other", "high", "low", "place")
-    met = smaller.join(larger, ["place", "low", "high"]).where("low < high or one < other").select("one", "other").distinct()
+    bits = F.aggregate("kinds", F.lit(0).cast("long"), lambda bits, kind: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), (kind % 64).cast("int"))))
+    places = sets.select("id", "words", kinds.alias("kinds")).withColumn("bits", bits).mapInPandas(
+        placed, "id long, bits long, size int, size_met int, place string")
+    places = places.select("id", "bits", "size", "size_met", F.xxhash64("place").alias("place"))
+    smaller = places.where("size <= size_met").toDF("one", "one_bits", "low", "high", "place")
+    larger = places.where("size >= size_met").toDF("other", "other_bits", "high", "low", "place")
+    # no more than the words that only one of the two has, of which similar sets have few
+    differ = F.bit_count(F.col("one_bits").bitwiseXOR(F.col("other_bits")))
+    close = differ * (share.denominator + share.numerator) <= (F.col("low") + F.col("high")) * (share.denominator - share.numerator)
+    return (smaller.join(larger, ["place", "low", "high"]).where("low < high or one < other").where(close)
+            .select("one", "other").distinct())
+
+
+def similar_sets(sets: DataFrame, share: Fraction) -> DataFrame:
+    """All pairs (one, other) of ids whose words are similar but not equal;
+    each pair occurs in both directions.
+
+    ``sets`` has an id and words, an array without repeats and nulls. No two
+    sets may be equal; group equal ones first.
+    """
+    met = sets_that_meet(sets, share)
     common = F.size(F.array_intersect("words", "other_words"))
     either = F.size("words") + F.size("other_words") - common
     pairs = (met.join(sets.select(F.col("id").alias("one"), "words"), "one")

@@ -7,7 +7,7 @@ import pytest
 
 from kirana.operators.linking import connected
 from kirana.operators.running import with_previous
-from kirana.operators.similar_sets import meeting_places, similar_sets
+from kirana.operators.similar_sets import meeting_places, sets_that_meet, similar_sets
 from kirana.plans import listing_reports, order_feeds, sales_reports
 from kirana.plans.sql import reference_sql
 
@@ -48,6 +48,18 @@ def test_a_common_word_makes_no_pairs(spark):
     assert sorted(map(tuple, got.select("one", "other").collect())) == [(7, 2000), (2000, 7)]
 
 
+def test_few_sets_of_a_family_are_compared(spark):
+    """150 made-up titles with 14 words in common and 4 that are frequent elsewhere."""
+    rng, shared = random.Random(4), [f"shared{i}" for i in range(14)]
+    family = [[*shared, *rng.sample([f"frequent{i}" for i in range(60)], 4)] for _ in range(150)]
+    sets = [*enumerate([*family, *[[f"frequent{i % 60}", f"own{i}"] for i in range(9000)]])]
+    similar = {(i, j) for j, b in enumerate(family) for i, a in enumerate(family[:j]) if len({*a} & {*b}) * 5 >= len({*a, *b}) * 4}
+    met = {tuple(sorted(pair)) for pair in sets_that_meet(
+        spark.createDataFrame(sets, "id long, words array<string>"), Fraction(4, 5)).collect()}
+    assert len(similar) > 100 and similar <= met
+    assert len(met) < 2500  # of 11,175 pairs
+
+
 def test_chains_and_stars_are_connected(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(300, 200), (250, 300), (400, 400)]
     rng = random.Random(2)
