@@ -11,31 +11,36 @@ def bought_together(lines: DataFrame, products: DataFrame, least: int = 5) -> Da
     over chance. A basket is an order's set of products.
 
     Products in fewer baskets than that can't be part of a pair, so they
-    leave before baskets are paired with themselves. The ``least - 1`` largest
-    baskets aren't: a pair that counts is also in another one, so only pairs
-    found there are looked up in them.
+    leave before baskets are paired with themselves. The ``least - 1`` orders
+    with most lines aren't: a pair that counts is also in another one, so only
+    pairs found there are looked up in them.
+
+    Lines without an order are one more basket, which makes no pairs.
     """
-    baskets = lines.select("order_id", "product_id").distinct()
-    n = baskets.select("order_id").distinct().count()
-    known = (baskets.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least)
+    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
+    total = sizes.agg(F.count_if(F.col("size") > 0).alias("n"))  # with its size, so that orders are shuffled once for both
+    largest = F.broadcast(sizes.orderBy(F.desc("size"), "order_id").limit(least - 1).select(
+        "order_id", F.lit(True).alias("large")))  # least - 1 rows
+    baskets = lines.where("order_id is not null").select("order_id", "product_id").distinct()
+    unordered = lines.where("order_id is null").select("product_id").distinct()
+    known = (baskets.select("product_id").unionAll(unordered)
+             .groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least)
              .join(products.select("product_id", "product_name"), "product_id"))
-    members = baskets.join(known.select("product_id"), "product_id", "left_semi")
-    largest = members.groupBy("order_id").count().orderBy(F.desc("count"), "order_id").limit(least - 1)
-    sized = members.join(F.broadcast(largest.select("order_id", F.lit(True).alias("large"))), "order_id", "left")  # least - 1 rows
-    usual, large = sized.where("large is null").drop("large"), sized.where("large").drop("large")
+    usual = (baskets.join(known.select("product_id"), "product_id", "left_semi")
+             .join(largest, "order_id", "left").where("large is null").drop("large"))
     found = (usual.withColumnRenamed("product_id", "product_a")
              .join(usual.withColumnRenamed("product_id", "product_b"), "order_id")
              .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("n")))
-    held = large.groupBy("product_id").agg(F.collect_set("order_id").alias("held"))
+    held = lines.join(largest, "order_id").groupBy("product_id").agg(F.collect_set("order_id").alias("held"))
     for side in ("a", "b"):
         found = found.join(held.toDF(f"product_{side}", f"held_{side}"), f"product_{side}", "left")
     both = F.col("n") + F.coalesce(F.size(F.array_intersect("held_a", "held_b")), F.lit(0))
     pairs = found.select("product_a", "product_b", both.alias("baskets_both")).where(F.col("baskets_both") >= least)
     for side in ("a", "b"):
         pairs = pairs.join(known.toDF(f"product_{side}", f"baskets_{side}", f"name_{side}"), f"product_{side}")
-    lift = F.col("baskets_both") * F.lit(float(n)) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("product_a", "product_b", "name_a", "name_b", "baskets_a", "baskets_b",
-                        "baskets_both", lift.alias("lift"))
+    lift = F.col("baskets_both") * F.col("n").cast("double") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.join(F.broadcast(total)).select(  # one row
+        "product_a", "product_b", "name_a", "name_b", "baskets_a", "baskets_b", "baskets_both", lift.alias("lift"))
 
 
 def stock_cover(products: DataFrame, orders: DataFrame, lines: DataFrame, days: int = 90) -> DataFrame:

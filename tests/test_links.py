@@ -92,6 +92,20 @@ def test_pairs_in_the_largest_baskets(spark):
     assert got == {pair: n for pair, n in both.items() if n >= 5}
 
 
+def test_lines_without_an_order_are_one_basket(spark):
+    from kirana.operators.baskets import bought_together
+    rows = [(o, p) for o in range(6) for p in (1, 2, 2)] + [(None, 1), (None, 2), (None, 1), (7, None), (8, 3)]
+    products = spark.createDataFrame([(p, f"p{p}") for p in (1, 2, 3)], "product_id long, product_name string")
+    (pair,) = bought_together(spark.createDataFrame(rows, "order_id long, product_id long"), products).collect()
+    assert (pair.product_a, pair.product_b, pair.baskets_a, pair.baskets_b, pair.baskets_both) == (1, 2, 7, 7, 6)
+    assert pair.lift == 6 * 9 / 49
+
+
+def test_baskets_are_shuffled_few_times(spark, small_dir):
+    plan = sales_reports.products_bought_together(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") <= 22
+
+
 def test_only_similar_titles_meet():
     share = Fraction(4, 5)
     six = {(size, other, words) for size, other, words in meeting_places(list("abcdef"), share)}
