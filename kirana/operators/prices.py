product_price_changes: pass one row from range to range instead of joining all sales

Symptom: product_price_changes shuffled far more than it read.
Evidence: Over 50 times sf0.1 the sales were shuffled five times: to drop copies of lines, to find their dates, into ranges, to compare neighbours in a range, and once more to meet the last price of earlier ranges.
Fix: The ranges follow product and date, so only the last row of a range can come just before a row of a later one. That is one row per range, which is broadcast. Copies of a line are neighbours with the same price and make no change, so they needn't be dropped first.
Effect: at 1 GB of input CPU 709 -> 457 s, shuffle 4.79 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 504 -> 604 MB; at 6 GB of input CPU 3184 -> 1804 s, shuffle 29.44 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 692 -> 528 s, shuffle 4.53 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -15,11 +15,11 @@ def price_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Sales are the distinct lines with a price above 0 whose order has a date,
     in order of date, order, item and price. An order that was loaded with
-    several dates counts from the earliest.
+    several dates counts from the earliest. Copies of a line follow each other
+    in that order and have the same price, so they make no change of their own.
     """
     dates = orders.where("order_date is not null").groupBy("order_id").agg(F.min("order_date").alias("order_date"))
-    sales = (lines.where("unit_price > 0").select("product_id", "order_id", "item_id", "unit_price").distinct()
-             .join(dates, "order_id"))
+    sales = lines.where("unit_price > 0").select("product_id", "order_id", "item_id", "unit_price").join(dates, "order_id")
     compared = with_previous(sales, ["product_id"], ["order_date", "order_id", "item_id", "unit_price"], "unit_price", "old_price")
     change = 100 * (F.col("unit_price") - F.col("old_price")).cast("double") / F.col("old_price").cast("double")
     return compared.where("unit_price != old_price").select(

@@ -60,8 +60,9 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str,
     """Add ``name``, the ``value`` of the row just before in ``order`` among
     those with the same ``keys``; null for the first one.
 
-    Like ``running_totals``, this splits a large group over many ranges. Only
-    the last value of each group in a range goes on to the ranges after it.
+    Like ``running_totals``, this splits a large group over many ranges. As
+    the ranges follow the keys and the order, only the last row of a range can
+    come just before a row of a later one.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -70,11 +71,12 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str,
     ranged = (df.repartitionByRange(parts, *keys, *order)
               .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
     held = F.struct(F.col(value).alias("value"))  # so that a null value isn't taken for a missing row
+    group = F.struct(*keys)
     inside = Window.partitionBy("_range", *keys).orderBy(*order)
-    lasts = ranged.groupBy("_range", *keys).agg(F.max_by(held, F.struct(*order)).alias("_last"))
-    carried = lasts.select(
-        F.col("_range").alias("_of_range"), *[F.col(k).alias(f"_of_{k}") for k in keys],
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range")).alias("_carried"))
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], F.col("_range") == F.col("_of_range"))
+    last = F.max_by(F.struct(group.alias("group"), held.alias("held")), F.struct(*keys, *order))
+    carried = ranged.groupBy("_range").agg(last.alias("_last")).select(
+        F.col("_range").alias("_of_range"), F.lag("_last").over(Window.orderBy("_range")).alias("_carried"))
     local = ranged.withColumn("_before", F.lag(held).over(inside))
-    return local.join(carried, same).select(*df.columns, F.coalesce("_before", "_carried")["value"].alias(name))
+    before = F.coalesce("_before", F.when(F.col("_carried.group").eqNullSafe(group), F.col("_carried.held")))
+    return (local.join(F.broadcast(carried), F.col("_range") == F.col("_of_range"))  # one row per range
+            .select(*df.columns, before["value"].alias(name)))

@@ -78,6 +78,29 @@ def test_previous_value_in_a_group_of_many_ranges(spark):
         assert r.before == (None if r.n == 0 or (r.n - 1) % 7 == 0 else (r.n - 1) * 10)
 
 
+def test_ranges_are_joined_without_a_shuffle(spark):
+    """However large the rows are, only one row of each range goes to the others."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = with_previous(spark.range(100).selectExpr("id % 3 AS k", "id AS n"), ["k"], ["n"], "n", "before")
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_copies_of_a_line_change_no_price(spark):
+    from kirana.operators.prices import price_changes
+    orders = spark.sql("SELECT * FROM VALUES (1L, DATE'2024-01-01'), (2L, DATE'2024-01-02'), (2L, DATE'2024-01-05'), (3L, NULL), "
+                       "(4L, DATE'2024-01-03') AS t(order_id, order_date)")
+    lines = spark.sql("SELECT product_id, order_id, item_id, CAST(price AS DECIMAL(10,2)) AS unit_price FROM VALUES "
+                      "(7L, 1L, 1L, 5), (7L, 1L, 1L, 5), (7L, 2L, 2L, 6), (7L, 2L, 2L, 6), (7L, 2L, 2L, 6), (7L, 3L, 3L, 9), "
+                      "(7L, 4L, 4L, 5), (NULL, 1L, 5L, 1), (NULL, 4L, 6L, 2), (NULL, 4L, 6L, 2), (8L, 4L, 7L, NULL), (8L, 4L, 8L, 3) "
+                      "AS t(product_id, order_id, item_id, price)")
+    got = {(r.product_id, r.order_id, int(r.old_price), int(r.new_price)) for r in price_changes(orders, lines).collect()}
+    assert got == {(7, 2, 5, 6), (7, 4, 6, 5), (None, 4, 1, 2)} and price_changes(orders, lines).count() == 3
+
+
 def test_pairs_in_the_largest_baskets(spark):
     """Made-up baskets, of which some are far larger than the others."""
     from itertools import combinations
